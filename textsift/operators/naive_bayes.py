@@ -300,6 +300,18 @@ def bucket_array(tokens: Column, num_features: int) -> Column:
     return _bucket_array_udf(num_features)(tokens)
 
 
+def bucket_counts(docs: DataFrame, id_col: str, num_features: int = DEFAULT_WIDTH, text_col: str = "text",
+                  settings: TextSettings | None = None) -> DataFrame:
+    """Token counts per document and hash bucket: id, bucket, tf (as ``HashingTF`` counts them)."""
+    settings = settings or TextSettings()
+    toks = docs.select(F.col(id_col), bucket_array(_tokens(F.col(text_col), settings), num_features).alias("_b"))
+    return (
+        toks.select(id_col, F.explode("_b").alias("bucket"))
+        .groupBy(id_col, "bucket")
+        .agg(F.count("*").cast("double").alias("tf"))
+    )
+
+
 @dataclass
 class TfidfModel:
     """A saved hashed TF-IDF Naive Bayes model: a bucket table plus class priors."""
@@ -358,12 +370,7 @@ class TfidfModel:
 
     def bucket_rows(self, docs: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
         """Bucket counts per document: id, bucket, tf (documents without tokens give no rows)."""
-        toks = docs.select(F.col(id_col), bucket_array(_tokens(F.col(text_col), self.text), self.num_features).alias("_b"))
-        return (
-            toks.select(id_col, F.explode("_b").alias("bucket"))
-            .groupBy(id_col, "bucket")
-            .agg(F.count("*").cast("double").alias("tf"))
-        )
+        return bucket_counts(docs, id_col, self.num_features, text_col, self.text)
 
     def weights(self, docs: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
         """TF-IDF weights per document and filled bucket: id, bucket, weight (unseen buckets use ln(N + 1))."""

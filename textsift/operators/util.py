@@ -24,3 +24,21 @@ def scalar_row(df: DataFrame) -> dict:
     if len(row) != 1:
         raise ValueError(f"expected one aggregate row, got {len(row)}")
     return row[0].asDict()
+
+
+def top_k(df: DataFrame, group: str, order: list, k: int, rank_col: str = "rank", salt_buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, ranked 1..k.
+
+    Stage one ranks inside (group, salt) slices and keeps k rows of each;
+    stage two ranks those survivors, at most ``salt_buckets * k`` rows per
+    group. The global top k is always among the survivors, so the result is
+    exact while no task sees more than one slice of a large group. ``order``
+    must be a total order (break ties on a unique column).
+    """
+    from pyspark.sql import Window
+
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
+    first = Window.partitionBy(group, "_salt").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_salt")
+    final = Window.partitionBy(group).orderBy(*order)
+    return survivors.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
