@@ -76,7 +76,7 @@ def html_to_text(html: Column | str) -> Column:
         t = F.replace(t, F.lit(entity), F.lit(char))
     t = _decode_numeric_entities(t)
     t = F.replace(t, F.lit("&amp;"), F.lit("&"))
-    return F.trim(F.regexp_replace(t, r"\s+", " "))
+    return F.trim(F.regexp_replace(t, r"(?U)\s+", " "))
 
 
 def _decode_numeric_entities(t: Column) -> Column:

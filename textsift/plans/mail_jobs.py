@@ -228,3 +228,12 @@ def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose valid label records disagree: msg_id, n_spam, n_ham, decided_label."""
     t = tables(spark, root)
     return L.label_conflicts(t.mail_labels, t.categories, t.mail_files)
+
+
+def tokenize_with_segmenter(spark: SparkSession, root: str, min_docs: int = 3) -> DataFrame:
+    """Subject terms with Han runs cut into multi-character words learned from all subjects: msg_id, tokens."""
+    from textsift.operators import segmenter
+
+    s = M.subjects(tables(spark, root).mail_files).select("msg_id", F.col("subject").alias("text"))
+    words = segmenter.learn_words(s, min_docs=min_docs)
+    return segmenter.segment(s, words)

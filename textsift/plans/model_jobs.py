@@ -153,7 +153,24 @@ def load_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _comparison(run) -> DataFrame:
-    scored = run.scored_test()
+    """Score the test fold with each loaded model, timing each, and compare the stored scores.
+
+    The scores and a timing table (model, n_train, n_test, train_seconds,
+    test_seconds) are written to the run folder.
+    """
+    spark = run.examples.sparkSession
+    timings = []
+    for name in MODELS:
+        started = time.perf_counter()
+        path = f"{run.folder}/scores/model={name}"
+        run.score(name, run.test, keep=["msg_id", "label"]).write.mode("overwrite").parquet(path)
+        test_seconds = time.perf_counter() - started
+        model = run.model(name)
+        timings.append((name, model.n_docs[0] + model.n_docs[1], model.train_seconds, test_seconds))
+    spark.createDataFrame(
+        timings, "model string, n_train long, train_seconds double, test_seconds double"
+    ).write.mode("overwrite").parquet(f"{run.folder}/timings")
+    scored = spark.read.parquet(f"{run.folder}/scores")
     return E.confusion(scored, ["model"]).select(
         "model", *[F.col(c).cast("long") for c in ("n", "tp", "fp", "fn", "tn")], "accuracy", "precision", "recall"
     )

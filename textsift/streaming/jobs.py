@@ -239,10 +239,12 @@ def run_label_upsert(spark: SparkSession, source: str, categories: DataFrame, ma
             known.withColumn("_known", F.lit(True)), "msg_id", "left"
         )
         bad = classified.where(F.col("label").isNull() | F.col("_known").isNull()).select(
+            F.sha2(F.to_json(F.struct("msg_id", "category", "labeled_at", "labeler")), 256).alias("record_key"),
             "msg_id", "category", "labeled_at", "labeler",
             F.when(F.col("label").isNull(), "invalid_category").otherwise("orphan").alias("reason"),
         )
-        _write_batch(bad, f"{work}/quarantine", batch_id)
+        # Keyed by the whole record, so a repeat arriving in a later batch is quarantined once.
+        _upsert(spark, f"{work}/quarantine", f"{work}/staging/quarantine", batch_id, bad, "record_key", [], partitions)
         valid = classified.where(F.col("label").isNotNull() & F.col("_known").isNotNull()).select(
             "msg_id", "category", "labeled_at", "labeler", "label", "category_name"
         )
