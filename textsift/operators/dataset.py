@@ -9,7 +9,6 @@ from textsift.functions import text as T
 from textsift.functions.hashing import fold_bucket
 from textsift.operators import labels as L
 from textsift.operators import mail as M
-from textsift.operators.util import bounded_broadcast
 
 SPLIT_SEED = 42
 TRAIN_PCT = 70
@@ -100,10 +99,7 @@ def attach_labels(class_lines: DataFrame, categories: DataFrame) -> DataFrame:
     Lines whose trimmed, lower-cased category names no category, or whose text
     is NULL, are dropped.
     """
-    cats = bounded_broadcast(
-        categories.select(F.col("category").alias("category_name"), "label", "positive"),
-        L.CATEGORY_TABLE_MAX_ROWS,
-    )
+    cats = categories.select(F.col("category").alias("category_name"), "label", "positive")
     lines = read_labeled_lines(class_lines).where(F.col("text").isNotNull())
     joined = lines.join(cats, L.category_key(lines["category"]) == cats["category_name"], "inner")
     return joined.select(

@@ -6,8 +6,8 @@ greatest ``labeled_at`` decide; if they disagree the message gets no label.
 Identical repeated records count once.
 
 Everything is one partial aggregation keyed by ``msg_id`` (records of one
-message are few), plus a join with the two-row category table, which is
-broadcast after its size is checked.
+message are few), plus a join with the small category table, which Spark
+broadcasts because its file statistics put it under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsift.operators.util import bounded_broadcast
-
-CATEGORY_TABLE_MAX_ROWS = 10_000
 
 
 def category_key(col):
@@ -27,10 +24,7 @@ def category_key(col):
 
 def classify_records(mail_labels: DataFrame, categories: DataFrame) -> DataFrame:
     """Distinct label records with the matched ``label`` and ``category_name`` (NULL when invalid)."""
-    cats = bounded_broadcast(
-        categories.select(F.col("category").alias("category_name"), F.col("label")),
-        CATEGORY_TABLE_MAX_ROWS,
-    )
+    cats = categories.select(F.col("category").alias("category_name"), F.col("label"))
     records = mail_labels.dropDuplicates()
     return records.join(cats, category_key(records["category"]) == cats["category_name"], "left")
 

@@ -84,15 +84,31 @@ def _keep(docs: DataFrame, key: str, text_col: str, keep: list[str] | None) -> l
     return cols if key in cols else [key, *cols]
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _write_settings(spark: SparkSession, path: str, settings: dict) -> None:
-    spark.createDataFrame([(json.dumps(settings, sort_keys=True),)], "settings string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{path}/settings")
+    """Write the model settings as one small JSON file through the Hadoop file system (no Spark job)."""
+    p, fs = _fs_path(spark, f"{path}/settings.json")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(settings, sort_keys=True).encode("utf-8")))
+    finally:
+        out.close()
 
 
 def _read_settings(spark: SparkSession, path: str) -> dict:
-    rows = spark.read.text(f"{path}/settings").collect()
-    return json.loads(rows[0][0])
+    p, fs = _fs_path(spark, f"{path}/settings.json")
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(data)
 
 
 # ---------------------------------------------------------------- dictionary model
@@ -115,8 +131,21 @@ class DictionaryModel:
 
     @property
     def terms(self) -> DataFrame:
-        """term, term_count_0/1, doc_count_0/1, log_theta_0/1 — one row per vocabulary term."""
-        return self.spark.read.parquet(f"{self.path}/terms")
+        """term, term_count_0/1, doc_count_0/1, log_theta_0/1 — one row per vocabulary term.
+
+        The saved table holds the counts (sufficient statistics); log_theta is
+        derived from them with the class token totals of the settings.
+        """
+        v = self.vocabulary_size
+        denom = {c: math.log(self.token_total[c] + self.alpha * v) for c in (0, 1)}
+        counts = self.spark.read.parquet(f"{self.path}/stats").where(F.col("term").isNotNull())
+        return counts.select(
+            "*",
+            *[
+                (F.log(F.col(f"term_count_{c}") + F.lit(self.alpha)) - F.lit(denom[c])).alias(f"log_theta_{c}")
+                for c in (0, 1)
+            ],
+        )
 
     def rows(self) -> DataFrame:
         """One row per vocabulary term and label: term, label, term_count, doc_count, log_theta, log_prior."""
@@ -186,13 +215,21 @@ def term_counts(docs: DataFrame, text_col: str = "text", label_col: str = "label
     Occurrences and per-document presence are exploded side by side and summed
     in one partial aggregation keyed by term.
     """
+    return _term_stats(docs, text_col, label_col, settings).where(F.col("term").isNotNull())
+
+
+def _term_stats(docs: DataFrame, text_col: str, label_col: str, settings: TextSettings | None) -> DataFrame:
+    """term_counts plus one row with a NULL term whose doc counts are the class sizes."""
     settings = settings or TextSettings()
     toks = docs.select(F.col(label_col).alias("_label"), _tokens(F.col(text_col), settings).alias("_tokens"))
     occ = toks.select("_label", F.explode("_tokens").alias("term"), F.lit(1).alias("_occ"), F.lit(0).alias("_doc"))
     pres = toks.select(
         "_label", F.explode(F.array_distinct("_tokens")).alias("term"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc")
     )
-    both = occ.unionByName(pres)
+    # Every document also counts once under a NULL term: the class sizes come
+    # out of the same aggregation, pre-summed on every mapper.
+    per_doc = toks.select("_label", F.lit(None).cast("string").alias("term"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc"))
+    both = occ.unionByName(pres).unionByName(per_doc)
 
     def class_sum(value: str, c: int) -> Column:
         return F.sum(F.when(F.col("_label") == c, F.col(value)).otherwise(0)).cast("long")
@@ -205,16 +242,6 @@ def term_counts(docs: DataFrame, text_col: str = "text", label_col: str = "label
     )
 
 
-def class_counts(docs: DataFrame, label_col: str = "label") -> dict:
-    row = scalar_row(
-        docs.agg(
-            F.count_if(F.col(label_col) == 0).alias("n0"),
-            F.count_if(F.col(label_col) == 1).alias("n1"),
-        )
-    )
-    return {0: int(row["n0"]), 1: int(row["n1"])}
-
-
 def log_priors(n_docs: dict, alpha: float) -> dict:
     n = n_docs[0] + n_docs[1]
     return {c: math.log((n_docs[c] + alpha) / (n + 2 * alpha)) for c in (0, 1)}
@@ -233,32 +260,28 @@ def train_dictionary(
 
     The vocabulary is the terms found in at least ``min_df`` documents of both
     classes together; other terms count for nothing in training or scoring.
-    Both classes must be present.
+    Both classes must be present. Two Spark jobs: the aggregation (written as
+    the model's count table) and the totals read back from it.
     """
     spark = docs.sparkSession
     settings = settings or TextSettings()
     started = time.perf_counter()
-    n_docs = class_counts(docs, label_col)
-    _check_two_classes(n_docs[0], n_docs[1])
-    counts = term_counts(docs, text_col, label_col, settings)
-    vocab = counts.where(F.col("doc_count_0") + F.col("doc_count_1") >= min_df)
-    vocab.write.mode("overwrite").parquet(f"{path}/counts")
-    saved = spark.read.parquet(f"{path}/counts")
-    stats = scalar_row(
+    stats = _term_stats(docs, text_col, label_col, settings)
+    kept = stats.where(F.col("term").isNull() | (F.col("doc_count_0") + F.col("doc_count_1") >= min_df))
+    kept.write.mode("overwrite").parquet(f"{path}/stats")
+    saved = spark.read.parquet(f"{path}/stats")
+    totals = scalar_row(
         saved.agg(
-            F.coalesce(F.sum("term_count_0"), F.lit(0)).alias("t0"),
-            F.coalesce(F.sum("term_count_1"), F.lit(0)).alias("t1"),
-            F.count("*").alias("v"),
+            F.coalesce(F.sum(F.when(F.col("term").isNotNull(), F.col("term_count_0"))), F.lit(0)).alias("t0"),
+            F.coalesce(F.sum(F.when(F.col("term").isNotNull(), F.col("term_count_1"))), F.lit(0)).alias("t1"),
+            F.count("term").alias("v"),
+            F.coalesce(F.sum(F.when(F.col("term").isNull(), F.col("doc_count_0"))), F.lit(0)).alias("n0"),
+            F.coalesce(F.sum(F.when(F.col("term").isNull(), F.col("doc_count_1"))), F.lit(0)).alias("n1"),
         )
     )
-    t0, t1, v = int(stats["t0"]), int(stats["t1"]), int(stats["v"])
-    denom0 = math.log(t0 + alpha * v) if t0 + alpha * v > 0 else 0.0
-    denom1 = math.log(t1 + alpha * v) if t1 + alpha * v > 0 else 0.0
-    saved.select(
-        "*",
-        (F.log(F.col("term_count_0") + F.lit(alpha)) - F.lit(denom0)).alias("log_theta_0"),
-        (F.log(F.col("term_count_1") + F.lit(alpha)) - F.lit(denom1)).alias("log_theta_1"),
-    ).write.mode("overwrite").parquet(f"{path}/terms")
+    n_docs = {0: int(totals["n0"]), 1: int(totals["n1"])}
+    _check_two_classes(n_docs[0], n_docs[1])
+    t0, t1, v = int(totals["t0"]), int(totals["t1"]), int(totals["v"])
     priors = log_priors(n_docs, alpha)
     elapsed = time.perf_counter() - started
     _write_settings(
@@ -341,8 +364,26 @@ class TfidfModel:
 
     @property
     def buckets(self) -> DataFrame:
-        """bucket, df, idf, weight_sum_0/1, log_theta_0/1 — one row per bucket with df > 0."""
-        return self.spark.read.parquet(f"{self.path}/buckets")
+        """bucket, df, idf, weight_sum_0/1, log_theta_0/1 — one row per bucket with df > 0.
+
+        The saved table holds per-bucket document frequencies and class token
+        counts; IDF, weight sums and log_theta follow from them and the totals
+        of the settings.
+        """
+        stats = self.spark.read.parquet(f"{self.path}/stats").where(F.col("bucket").isNotNull())
+        idf = F.log(F.lit(float(self.n_train + 1)) / (F.col("df") + F.lit(1.0)))
+        denom = {c: math.log(self.weight_total[c] + self.alpha * self.num_features) for c in (0, 1)}
+        with_idf = stats.select("bucket", "df", idf.alias("idf"), "count_0", "count_1")
+        weighted = with_idf.select(
+            "bucket", "df", "idf", *[(F.col("idf") * F.col(f"count_{c}")).alias(f"weight_sum_{c}") for c in (0, 1)]
+        )
+        return weighted.select(
+            "*",
+            *[
+                (F.log(F.col(f"weight_sum_{c}") + F.lit(self.alpha)) - F.lit(denom[c])).alias(f"log_theta_{c}")
+                for c in (0, 1)
+            ],
+        )
 
     def rows(self) -> DataFrame:
         """One row per filled bucket and label: bucket, label, df, idf, weight_sum, log_theta, log_prior."""
@@ -425,7 +466,8 @@ def bucket_stats(docs: DataFrame, num_features: int, text_col: str = "text", lab
                  settings: TextSettings | None = None) -> DataFrame:
     """Per filled bucket: df (documents) and count_0/1 (token occurrences per class).
 
-    One partial aggregation; the result has at most ``num_features`` rows.
+    One partial aggregation; the result has at most ``num_features`` rows plus
+    one row with a NULL bucket whose ``df_0``/``df_1`` are the class sizes.
     """
     settings = settings or TextSettings()
     b = docs.select(
@@ -436,12 +478,17 @@ def bucket_stats(docs: DataFrame, num_features: int, text_col: str = "text", lab
     pres = b.select(
         "_label", F.explode(F.array_distinct("_b")).alias("bucket"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc")
     )
+    per_doc = b.select("_label", F.lit(None).cast("int").alias("bucket"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc"))
 
-    def class_sum(c: int) -> Column:
-        return F.sum(F.when(F.col("_label") == c, F.col("_occ")).otherwise(0)).cast("long")
+    def class_sum(value: str, c: int) -> Column:
+        return F.sum(F.when(F.col("_label") == c, F.col(value)).otherwise(0)).cast("long")
 
-    return occ.unionByName(pres).groupBy("bucket").agg(
-        F.sum("_doc").cast("long").alias("df"), class_sum(0).alias("count_0"), class_sum(1).alias("count_1")
+    return occ.unionByName(pres).unionByName(per_doc).groupBy("bucket").agg(
+        F.sum("_doc").cast("long").alias("df"),
+        class_sum("_occ", 0).alias("count_0"),
+        class_sum("_occ", 1).alias("count_1"),
+        class_sum("_doc", 0).alias("df_0"),
+        class_sum("_doc", 1).alias("df_1"),
     )
 
 
@@ -456,40 +503,32 @@ def train_tfidf(
 ) -> TfidfModel:
     """Train the hashed TF-IDF model on labeled documents and save it at ``path``.
 
-    Since a bucket's IDF is the same in every document, the class weight sum of
-    bucket j is idf_j times its class token count, so one aggregation yields
-    df, IDF and the class weight sums together.
+    A bucket's IDF is the same in every document, so its class weight sum is
+    idf_j times its class token count, and the class weight total is
+    ln(N + 1) * A_c - B_c with A_c the class token total and
+    B_c = sum_j ln(df_j + 1) * count_cj. Two Spark jobs: the aggregation
+    (written as the model table) and the totals read back from it.
     """
     spark = docs.sparkSession
     settings = settings or TextSettings()
     started = time.perf_counter()
-    n_docs = class_counts(docs, label_col)
-    _check_two_classes(n_docs[0], n_docs[1])
-    n = n_docs[0] + n_docs[1]
-    stats = bucket_stats(docs, num_features, text_col, label_col, settings)
-    idf = F.log(F.lit(float(n + 1)) / (F.col("df") + F.lit(1.0)))
-    stats.select(
-        F.col("bucket").cast("int").alias("bucket"),
-        "df",
-        idf.alias("idf"),
-        (idf * F.col("count_0")).alias("weight_sum_0"),
-        (idf * F.col("count_1")).alias("weight_sum_1"),
-    ).write.mode("overwrite").parquet(f"{path}/weights")
-    saved = spark.read.parquet(f"{path}/weights")
+    bucket_stats(docs, num_features, text_col, label_col, settings).write.mode("overwrite").parquet(f"{path}/stats")
+    saved = spark.read.parquet(f"{path}/stats")
+    filled = F.col("bucket").isNotNull()
     totals = scalar_row(
         saved.agg(
-            F.coalesce(F.sum("weight_sum_0"), F.lit(0.0)).alias("w0"),
-            F.coalesce(F.sum("weight_sum_1"), F.lit(0.0)).alias("w1"),
+            *[F.coalesce(F.sum(F.when(filled, F.col(f"count_{c}"))), F.lit(0)).alias(f"a{c}") for c in (0, 1)],
+            *[
+                F.coalesce(F.sum(F.when(filled, F.log(F.col("df") + 1.0) * F.col(f"count_{c}"))), F.lit(0.0)).alias(f"b{c}")
+                for c in (0, 1)
+            ],
+            *[F.coalesce(F.sum(F.when(~filled, F.col(f"df_{c}"))), F.lit(0)).alias(f"n{c}") for c in (0, 1)],
         )
     )
-    w0, w1 = float(totals["w0"]), float(totals["w1"])
-    d0 = math.log(w0 + alpha * num_features)
-    d1 = math.log(w1 + alpha * num_features)
-    saved.select(
-        "*",
-        (F.log(F.col("weight_sum_0") + F.lit(alpha)) - F.lit(d0)).alias("log_theta_0"),
-        (F.log(F.col("weight_sum_1") + F.lit(alpha)) - F.lit(d1)).alias("log_theta_1"),
-    ).write.mode("overwrite").parquet(f"{path}/buckets")
+    n_docs = {c: int(totals[f"n{c}"]) for c in (0, 1)}
+    _check_two_classes(n_docs[0], n_docs[1])
+    n = n_docs[0] + n_docs[1]
+    weight_total = {c: math.log(n + 1) * float(totals[f"a{c}"]) - float(totals[f"b{c}"]) for c in (0, 1)}
     priors = log_priors(n_docs, alpha)
     elapsed = time.perf_counter() - started
     _write_settings(
@@ -503,9 +542,9 @@ def train_tfidf(
             "binary": False,
             "n_docs": n_docs,
             "log_prior": priors,
-            "weight_total": {0: w0, 1: w1},
+            "weight_total": weight_total,
             "text": asdict(settings),
             "train_seconds": elapsed,
         },
     )
-    return TfidfModel(spark, path, alpha, num_features, n_docs, priors, {0: w0, 1: w1}, settings, elapsed)
+    return TfidfModel(spark, path, alpha, num_features, n_docs, priors, weight_total, settings, elapsed)

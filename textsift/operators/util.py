@@ -6,18 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side whose size is checked first.
-
-    The rows are counted (a cheap job on a small table); above ``max_rows`` the
-    DataFrame is returned without the hint and Spark plans a shuffle join, which
-    adaptive execution can still turn into a broadcast when it measures the side
-    as small.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def scalar_row(df: DataFrame) -> dict:
     """The single row of a global aggregate, as a dict (a handful of numbers)."""
     row = df.collect()

@@ -131,25 +131,26 @@ def _labeled_messages(spark: SparkSession, root: str, columns: list[str]) -> Dat
 
 
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per split: files, distinct messages, empty messages, bytes, labeled and spam messages."""
+    """Per split: files, distinct messages, empty messages, bytes, labeled and spam messages.
+
+    One pass over the listing: repeated listings collapse per msg_id (keeping
+    their number for the file count) before the label join.
+    """
     t = tables(spark, root)
-    files = t.mail_files.groupBy("split").agg(F.count("*").alias("n_files"))
-    msgs = _labeled_messages(spark, root, ["msg_id", "split", "length"])
-    per_split = msgs.groupBy("split").agg(
+    msgs = t.mail_files.groupBy("msg_id").agg(
+        F.first("split").alias("split"), F.first("length").alias("length"), F.count("*").alias("copies")
+    )
+    decided = L.decided_labels(t.mail_labels, t.categories).select("msg_id", "label")
+    per_split = msgs.join(decided, "msg_id", "left").groupBy("split").agg(
+        F.sum("copies").alias("n_files"),
         F.count("*").alias("n_messages"),
         F.count_if(F.col("length") == 0).alias("n_empty"),
         F.sum("length").alias("total_bytes"),
         F.count_if(F.col("label").isNotNull()).alias("n_labeled"),
         F.count_if(F.col("label") == 1).alias("n_spam"),
     )
-    return files.join(per_split, "split", "left").select(
-        "split",
-        F.col("n_files").cast("long"),
-        F.coalesce(F.col("n_messages"), F.lit(0)).cast("long").alias("n_messages"),
-        F.coalesce(F.col("n_empty"), F.lit(0)).cast("long").alias("n_empty"),
-        F.coalesce(F.col("total_bytes"), F.lit(0)).cast("long").alias("total_bytes"),
-        F.coalesce(F.col("n_labeled"), F.lit(0)).cast("long").alias("n_labeled"),
-        F.coalesce(F.col("n_spam"), F.lit(0)).cast("long").alias("n_spam"),
+    return per_split.select(
+        "split", *[F.col(c).cast("long") for c in ("n_files", "n_messages", "n_empty", "total_bytes", "n_labeled", "n_spam")]
     )
 
 
