@@ -81,3 +81,14 @@ def test_decode_subject_value_rules():
     assert decoding.decode_subject_value("=?nope?B?YQ==?=") == "=?nope?B?YQ==?="
     assert decoding.decode_subject_value("plain  text") == "plain  text"
     assert decoding.decode_subject_value(None) is None
+
+
+def test_invalid_byte_before_empty_line(spark):
+    """A Latin-1 byte right before the empty line must not hide it (made-up message)."""
+    from textsift.operators import mail as M
+
+    df = spark.createDataFrame([(1, 9, bytearray(b"Subject: caf\xe9\n\nbody"))], "msg_id long, length long, content binary")
+    row = df.select(M.quarantine_reason(F.col("length"), F.col("content")).alias("r")).collect()[0]
+    assert row.r is None
+    views = mime.with_views(df).collect()[0]
+    assert views.subject == "caf�" and views.body == "body"

@@ -151,3 +151,25 @@ def test_min_df_drops_rare_terms(spark, tmp_path):
     m = train_dictionary(docs, str(tmp_path / "m"), min_df=2)
     assert sorted(r.term for r in m.terms.collect()) == ["a", "d"]
     assert m.token_total == {0: 3, 1: 2}
+
+
+def test_min_doc_freq_matches_mllib(spark, corpus, tmp_path):
+    train, test = corpus
+    m = train_tfidf(train, str(tmp_path / "t"), min_doc_freq=2)
+    tok = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False)
+    pipe = Pipeline(stages=[tok, HashingTF(inputCol="tokens", outputCol="tf", numFeatures=500000),
+                            IDF(inputCol="tf", outputCol="features", minDocFreq=2), NaiveBayes(smoothing=1.0)])
+    fitted = pipe.fit(train.withColumn("label", F.col("label").cast("double")))
+    ml = {r.doc_id: r.raw for r in fitted.transform(test).select("doc_id", vector_to_array("rawPrediction").alias("raw")).collect()}
+    mine = {r.doc_id: r for r in m.score(test, "doc_id").collect()}
+    for doc_id, raw in ml.items():
+        assert mine[doc_id].ham_score == pytest.approx(raw[0], abs=1e-9)
+        assert mine[doc_id].spam_score == pytest.approx(raw[1], abs=1e-9)
+
+
+def test_binary_bucket_counts(spark):
+    from textsift.operators.naive_bayes import bucket_counts
+
+    docs = spark.createDataFrame([(1, "free free money")], "doc_id long, text string")
+    assert sorted(r.tf for r in bucket_counts(docs, "doc_id").collect()) == [1.0, 2.0]
+    assert sorted(r.tf for r in bucket_counts(docs, "doc_id", binary=True).collect()) == [1.0, 1.0]

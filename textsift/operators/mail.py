@@ -16,17 +16,15 @@ from textsift.functions import mime
 MESSAGE_COLUMNS = ["msg_id", "split", "path", "envelope_from", "received_at", "length", "content"]
 
 
-def _raw_string(content: Column) -> Column:
-    # Line breaks are single ASCII bytes that never occur inside a multi-byte
-    # UTF-8 sequence, so searching for the empty line works on unvalidated bytes.
-    return content.cast("string")
-
-
 def quarantine_reason(length: Column, content: Column) -> Column:
-    """'empty' for a zero-length file, 'no_body' when no empty line ends the headers, else NULL."""
+    """'empty' for a zero-length file, 'no_body' when no empty line ends the headers, else NULL.
+
+    The search runs on the validated text: on raw bytes an invalid lead byte
+    could swallow the line break that follows it.
+    """
     return (
         F.when(length == 0, F.lit("empty"))
-        .when(~mime.has_body(_raw_string(content)), F.lit("no_body"))
+        .when(~mime.has_body(mime.utf8_text(content)), F.lit("no_body"))
         .otherwise(F.lit(None).cast("string"))
     )
 
@@ -58,14 +56,32 @@ def mail_views(mail_files: DataFrame) -> DataFrame:
     return views.select("msg_id", "split", "subject", "body", "text").dropDuplicates(["msg_id"])
 
 
-def subjects(mail_files: DataFrame) -> DataFrame:
-    """Raw Subject value of every distinct message: msg_id, split, subject."""
+def subjects(mail_files: DataFrame, decode: bool = False) -> DataFrame:
+    """Subject of every distinct message: msg_id, split, subject.
+
+    As written by default; with ``decode`` unfolded and with encoded words decoded.
+    """
     parts = mime.with_parts(mail_files.select("msg_id", "split", "content"))
-    return parts.select("msg_id", "split", mime.subject("_headers").alias("subject")).dropDuplicates(["msg_id"])
+    out = parts.select("msg_id", "split", mime.subject("_headers").alias("subject")).dropDuplicates(["msg_id"])
+    if decode:
+        from textsift.functions.decoding import decoded_subject
+
+        out = out.withColumn("subject", decoded_subject("subject"))
+    return out
+
 
+def bodies(mail_files: DataFrame, decode: bool = False) -> DataFrame:
+    """Body of every distinct message: msg_id, split, body.
+
+    As written by default (first part of a multipart); with ``decode`` the first
+    text leaf with transfer encoding and charset undone.
+    """
+    if decode:
+        from textsift.functions.decoding import decoded_body
 
-def bodies(mail_files: DataFrame) -> DataFrame:
-    """Body as written of every distinct message: msg_id, split, body."""
+        files = mail_files.select("msg_id", "split", "content").dropDuplicates(["msg_id"])
+        flagged = files.withColumn("_has_body", mime.has_body(mime.utf8_text("content")))
+        return flagged.select("msg_id", "split", decoded_body("content", "_has_body").alias("body"))
     views = mime.with_views(mail_files.select("msg_id", "split", "content"))
     return views.select("msg_id", "split", "body").dropDuplicates(["msg_id"])
 

@@ -324,15 +324,19 @@ def bucket_array(tokens: Column, num_features: int) -> Column:
 
 
 def bucket_counts(docs: DataFrame, id_col: str, num_features: int = DEFAULT_WIDTH, text_col: str = "text",
-                  settings: TextSettings | None = None) -> DataFrame:
-    """Token counts per document and hash bucket: id, bucket, tf (as ``HashingTF`` counts them)."""
+                  settings: TextSettings | None = None, binary: bool = False) -> DataFrame:
+    """Token counts per document and hash bucket: id, bucket, tf (as ``HashingTF`` counts them).
+
+    With ``binary`` every filled bucket counts 1.0, as ``HashingTF(binary=True)``.
+    """
     settings = settings or TextSettings()
     toks = docs.select(F.col(id_col), bucket_array(_tokens(F.col(text_col), settings), num_features).alias("_b"))
-    return (
+    counted = (
         toks.select(id_col, F.explode("_b").alias("bucket"))
         .groupBy(id_col, "bucket")
         .agg(F.count("*").cast("double").alias("tf"))
     )
+    return counted.withColumn("tf", F.lit(1.0)) if binary else counted
 
 
 @dataclass
@@ -348,6 +352,7 @@ class TfidfModel:
     weight_total: dict
     text: TextSettings
     train_seconds: float = 0.0
+    min_doc_freq: int = 0
 
     @property
     def n_train(self) -> int:
@@ -355,8 +360,8 @@ class TfidfModel:
 
     @property
     def default_idf(self) -> float:
-        """IDF of a bucket no training document fills: ln(N + 1)."""
-        return math.log(self.n_train + 1)
+        """IDF of a bucket no training document fills: ln(N + 1) (0 when min_doc_freq > 0)."""
+        return math.log(self.n_train + 1) if self.min_doc_freq <= 0 else 0.0
 
     def default_log_theta(self, c: int) -> float:
         """log_theta of an empty bucket for class c."""
@@ -371,7 +376,9 @@ class TfidfModel:
         of the settings.
         """
         stats = self.spark.read.parquet(f"{self.path}/stats").where(F.col("bucket").isNotNull())
-        idf = F.log(F.lit(float(self.n_train + 1)) / (F.col("df") + F.lit(1.0)))
+        idf = F.when(
+            F.col("df") >= self.min_doc_freq, F.log(F.lit(float(self.n_train + 1)) / (F.col("df") + F.lit(1.0)))
+        ).otherwise(F.lit(0.0))
         denom = {c: math.log(self.weight_total[c] + self.alpha * self.num_features) for c in (0, 1)}
         with_idf = stats.select("bucket", "df", idf.alias("idf"), "count_0", "count_1")
         weighted = with_idf.select(
@@ -459,6 +466,7 @@ class TfidfModel:
             weight_total={int(k): v for k, v in s["weight_total"].items()},
             text=TextSettings(**s["text"]),
             train_seconds=s.get("train_seconds", 0.0),
+            min_doc_freq=s.get("min_doc_freq", 0),
         )
 
 
@@ -500,6 +508,7 @@ def train_tfidf(
     text_col: str = "text",
     label_col: str = "label",
     settings: TextSettings | None = None,
+    min_doc_freq: int = 0,
 ) -> TfidfModel:
     """Train the hashed TF-IDF model on labeled documents and save it at ``path``.
 
@@ -507,14 +516,16 @@ def train_tfidf(
     idf_j times its class token count, and the class weight total is
     ln(N + 1) * A_c - B_c with A_c the class token total and
     B_c = sum_j ln(df_j + 1) * count_cj. Two Spark jobs: the aggregation
-    (written as the model table) and the totals read back from it.
+    (written as the model table) and the totals read back from it. As in
+    MLlib's ``IDF``, a bucket found in fewer than ``min_doc_freq`` documents
+    gets IDF 0.
     """
     spark = docs.sparkSession
     settings = settings or TextSettings()
     started = time.perf_counter()
     bucket_stats(docs, num_features, text_col, label_col, settings).write.mode("overwrite").parquet(f"{path}/stats")
     saved = spark.read.parquet(f"{path}/stats")
-    filled = F.col("bucket").isNotNull()
+    filled = F.col("bucket").isNotNull() & (F.col("df") >= min_doc_freq)
     totals = scalar_row(
         saved.agg(
             *[F.coalesce(F.sum(F.when(filled, F.col(f"count_{c}"))), F.lit(0)).alias(f"a{c}") for c in (0, 1)],
@@ -522,7 +533,7 @@ def train_tfidf(
                 F.coalesce(F.sum(F.when(filled, F.log(F.col("df") + 1.0) * F.col(f"count_{c}"))), F.lit(0.0)).alias(f"b{c}")
                 for c in (0, 1)
             ],
-            *[F.coalesce(F.sum(F.when(~filled, F.col(f"df_{c}"))), F.lit(0)).alias(f"n{c}") for c in (0, 1)],
+            *[F.coalesce(F.sum(F.when(F.col("bucket").isNull(), F.col(f"df_{c}"))), F.lit(0)).alias(f"n{c}") for c in (0, 1)],
         )
     )
     n_docs = {c: int(totals[f"n{c}"]) for c in (0, 1)}
@@ -538,7 +549,7 @@ def train_tfidf(
             "model": "tfidf",
             "alpha": alpha,
             "num_features": num_features,
-            "min_doc_freq": 0,
+            "min_doc_freq": min_doc_freq,
             "binary": False,
             "n_docs": n_docs,
             "log_prior": priors,
@@ -547,4 +558,4 @@ def train_tfidf(
             "train_seconds": elapsed,
         },
     )
-    return TfidfModel(spark, path, alpha, num_features, n_docs, priors, weight_total, settings, elapsed)
+    return TfidfModel(spark, path, alpha, num_features, n_docs, priors, weight_total, settings, elapsed, min_doc_freq)

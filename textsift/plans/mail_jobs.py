@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.functions import decoding, mime
+from textsift.functions import mime
 from textsift.functions import text as TX
 from textsift.functions.hashing import term_bucket
 from textsift.operators import labels as L
@@ -47,8 +47,7 @@ def extract_subject(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_subject_decoded(spark: SparkSession, root: str) -> DataFrame:
     """Readable subject per message: unfolded, encoded words decoded: msg_id, subject."""
-    raw = M.subjects(tables(spark, root).mail_files)
-    return raw.select("msg_id", decoding.decoded_subject("subject").alias("subject"))
+    return M.subjects(tables(spark, root).mail_files, decode=True).select("msg_id", "subject")
 
 
 def extract_body(spark: SparkSession, root: str) -> DataFrame:
@@ -58,9 +57,7 @@ def extract_body(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_body_decoded(spark: SparkSession, root: str) -> DataFrame:
     """Readable body text per message: first text leaf with encodings undone: msg_id, body."""
-    files = tables(spark, root).mail_files.select("msg_id", "content").dropDuplicates(["msg_id"])
-    flagged = files.withColumn("_has_body", mime.has_body(F.col("content").cast("string")))
-    return flagged.select("msg_id", decoding.decoded_body("content", "_has_body").alias("body"))
+    return M.bodies(tables(spark, root).mail_files, decode=True).select("msg_id", "body")
 
 
 def combine_subject_body(spark: SparkSession, root: str, sep: str = " ") -> DataFrame:
