@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from textsift.operators import dataset as D
 from textsift.sources import corpus as C

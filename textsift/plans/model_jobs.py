@@ -11,6 +11,7 @@ from textsift.functions import text as TX
 from textsift.operators import dataset as D
 from textsift.operators import evaluation as E
 from textsift.operators import mail as M
+from textsift.operators.classify import verdicts
 from textsift.operators.util import top_k
 from textsift.operators.naive_bayes import (
     DEFAULT_WIDTH,
@@ -218,23 +219,6 @@ def classify_messages(run, mail_files: DataFrame) -> DataFrame:
     return verdicts(run.dictionary, run.tfidf, docs)
 
 
-def _verdict(prediction: str):
-    return F.when(F.col(prediction) == 1, F.lit("spam")).otherwise(F.lit("ham"))
-
-
-def verdicts(dictionary: DictionaryModel, tfidf: TfidfModel, docs: DataFrame) -> DataFrame:
-    """msg_id, subject, dictionary/tfidf p_spam and verdicts of documents with msg_id, subject, text."""
-    d = dictionary.score(docs, "msg_id", keep=["msg_id", "subject"])
-    t = tfidf.score(docs, "msg_id", keep=["msg_id"])
-    both = d.select("msg_id", "subject", F.col("p_spam").alias("dictionary_p_spam"), F.col("prediction").alias("dp")).join(
-        t.select("msg_id", F.col("p_spam").alias("tfidf_p_spam"), F.col("prediction").alias("tp")), "msg_id"
-    )
-    return both.select(
-        "msg_id", "subject", "dictionary_p_spam", "tfidf_p_spam",
-        _verdict("dp").alias("dictionary_verdict"), _verdict("tp").alias("tfidf_verdict"),
-    )
-
-
 def evaluate_on_labeled_lines(spark: SparkSession, root: str) -> DataFrame:
     """Both models trained on the 'training' folder of labeled lines and evaluated on its 'test' folder."""
     t = tables(spark, root)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from textsift.functions import text as TX
 from textsift.operators import labels as L
 from textsift.operators import mail as M
+from textsift.operators.classify import verdicts
 from textsift.operators.naive_bayes import DictionaryModel, TfidfModel
 from textsift.sources.tables import SCHEMAS
 
@@ -315,8 +316,6 @@ MAIL_VERDICT_SCHEMA = (
 def run_classify_mail_stream(spark: SparkSession, source: str, model_dirs: dict, work: str,
                              pattern: str | None = None) -> DataFrame:
     """Classify new TEST-split mail as it lands with both saved models, once per message."""
-    from textsift.plans.model_jobs import verdicts
-
     dictionary = DictionaryModel.load(spark, model_dirs["dictionary"])
     tfidf = TfidfModel.load(spark, model_dirs["tfidf"])
     sink = f"{work}/verdicts"
