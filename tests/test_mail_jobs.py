@@ -61,3 +61,67 @@ def test_ingest_is_idempotent(spark, folder, tmp_path):
     files = _files(folder)
     usable = {m for m, r in files.items() if r["length"] > 0 and "no_body" not in defects(r["content"], r["length"])}
     assert {m for m, _, _ in rows1} == usable
+
+
+def test_leak_marker_audit(spark, folder):
+    import re
+
+    import reference_models as R
+    from reference_mail import _split
+
+    labels = R.decided_labels(folder)
+    seen, counts = set(), {}
+    for r in R.read(folder, "mail_files"):
+        if r["split"] != "TRAIN" or r["msg_id"] in seen:
+            continue
+        seen.add(r["msg_id"])
+        s = subject(r["content"])
+        tag = s is not None and "[spam]" in s.lower()
+        headers = _split(r["content"])[0]
+        flag = any(re.fullmatch(r"(?i)x-spam-flag:[ \t]*yes[ \t]*\r?", h) for h in headers)
+        lab = labels.get(r["msg_id"], (None,))[0]
+        c = counts.setdefault(lab, [0, 0, 0, 0])
+        c[0] += 1
+        c[1] += tag
+        c[2] += flag
+        c[3] += tag or flag
+    got = {r.label: [r.n_messages, r.n_subject_tag, r.n_header_flag, r.n_either]
+           for r in mail_jobs.leak_marker_audit(spark, folder).collect()}
+    assert got == counts
+
+
+def test_hash_collisions(spark, folder):
+    import reference_models as R
+
+    terms = set()
+    for r in R.read(folder, "mail_files"):
+        terms.update(R.tokens(R.normalize(subject(r["content"]))))
+    per = {}
+    for t in terms:
+        per.setdefault(R.buckets(t)[0], set()).add(t)
+    expected = {b: sorted(ts) for b, ts in per.items() if len(ts) >= 2}
+    got = {r.bucket: r.terms for r in mail_jobs.hash_collisions(spark, folder).collect()}
+    assert got == expected
+
+
+def test_html_to_text(spark, folder):
+
+    import re
+
+    def strip(t):
+        t = re.sub(r"(?is)<script\b[^>]*>.*?</script\s*>", " ", t)
+        t = re.sub(r"(?is)<style\b[^>]*>.*?</style\s*>", " ", t)
+        t = re.sub(r"(?s)<!--.*?-->", " ", t)
+        t = re.sub(r"(?s)</?[A-Za-z!?][^>]*>", " ", t)
+        for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "),
+                        ("&middot;", "·"), ("&copy;", "©")):
+            t = t.replace(ent, ch)
+        t = re.sub(r"&#([0-9]{1,7});", lambda m: chr(int(m.group(1))), t)
+        t = re.sub(r"&#[xX]([0-9A-Fa-f]{1,6});", lambda m: chr(int(m.group(1), 16)), t)
+        t = t.replace("&amp;", "&")
+        return re.sub(r"\s+", " ", t).strip(" ")
+
+    files = _files(folder)
+    got = {r.msg_id: r.text for r in mail_jobs.html_to_text(spark, folder).collect()}
+    expected = {m: strip(body(r["content"])) for m, r in files.items() if body(r["content"]) is not None}
+    assert got == expected

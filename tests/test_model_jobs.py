@@ -226,3 +226,63 @@ def test_vocabulary_estimate_within_five_percent(spark, sample):
     got = {r.split: r.n_terms_estimate for r in mail_jobs.vocabulary_size_approx(spark, sample["folder"]).collect()}
     for split, terms in exact.items():
         assert abs(got[split] - len(terms)) <= 0.05 * len(terms)
+
+
+def test_review_lists(spark, sample):
+    files = {r["msg_id"]: r for r in R.read(sample["folder"], "mail_files")}
+    d, t = sample["dictionary"], sample["tfidf"]
+    mis = {r.msg_id: r for r in model_jobs.misclassified_messages(spark, sample["folder"]).collect()}
+    expected = {m for m, v in sample["test"].items() if d.score(v[4])[3] != v[0] or t.score(v[4])[3] != v[0]}
+    assert set(mis) == expected
+    for m in expected:
+        assert mis[m].text == sample["test"][m][4]
+    docs = {m: (v[0], v[4]) for m, v in sample["test"].items()}
+    docs.update({m: (None, R.normalize(subject(r["content"]))) for m, r in files.items() if r["split"] == "TEST"})
+    dis = {r.msg_id: r for r in model_jobs.model_disagreements(spark, sample["folder"]).collect()}
+    assert set(dis) == {m for m, (_, text) in docs.items() if d.score(text)[3] != t.score(text)[3]}
+    for m, r in dis.items():
+        assert r.label == docs[m][0]
+        assert r.split == ("TEST" if docs[m][0] is None else "TRAIN")
+
+
+def test_filter_vs_model(spark, sample):
+    latest = {}
+    for r in R.read(sample["folder"], "filter_verdicts"):
+        key = (r["msg_id"], r["filter_name"])
+        rank = (r["checked_at"], r["verdict_id"])
+        if key not in latest or rank > latest[key][0]:
+            latest[key] = (rank, r["verdict"])
+    expected = {}
+    for (m, f), (_, verdict) in latest.items():
+        if verdict is None or m not in sample["test"]:
+            continue
+        label, text = sample["test"][m][0], sample["test"][m][4]
+        pred = sample["tfidf"].score(text)[3]
+        e = expected.setdefault(f, [0, 0, 0, 0])
+        e[0] += 1
+        e[1] += verdict == pred
+        e[2] += verdict == label
+        e[3] += pred == label
+    got = {r.filter_name: [r.n, r.n_agree, r.n_filter_right, r.n_model_right]
+           for r in model_jobs.filter_vs_model_agreement(spark, sample["folder"]).collect()}
+    assert got == expected
+
+
+def test_labeled_lines_evaluation(spark, sample):
+    cats = {r["category"]: r["label"] for r in R.read(sample["folder"], "categories")}
+    rows = []
+    for r in R.read(sample["folder"], "class_lines"):
+        v = r["value"][:-1] if r["value"].endswith("\r") else r["value"]
+        if ", " not in v:
+            continue
+        cat, text = v.split(", ", 1)
+        key = cat.strip(" \t\r\n\x0b\x0c").lower()
+        if key in cats:
+            rows.append((r["file"].split("/")[0], cats[key], R.normalize(text)))
+    train = [(lab, text) for fold, lab, text in rows if fold == "training"]
+    test = [(lab, text) for fold, lab, text in rows if fold == "test"]
+    got = {r.model: r for r in model_jobs.evaluate_on_labeled_lines(spark, sample["folder"]).collect()}
+    for name, cls in (("dictionary", R.Dictionary), ("tfidf", R.Tfidf)):
+        model = cls(train)
+        exp = R.confusion([(lab, model.score(text)[3]) for lab, text in test])
+        assert (got[name].tp, got[name].fp, got[name].fn, got[name].tn) == (exp["tp"], exp["fp"], exp["fn"], exp["tn"])
