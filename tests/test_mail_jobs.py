@@ -105,7 +105,6 @@ def test_hash_collisions(spark, folder):
 
 
 def test_html_to_text(spark, folder):
-
     import re
 
     def strip(t):
