@@ -51,9 +51,14 @@ def with_views(df: DataFrame, content: str = "content") -> DataFrame:
 
 
 def mail_views(mail_files: DataFrame) -> DataFrame:
-    """Subject, body and combined text of every distinct message: msg_id, split, subject, body, text."""
-    views = with_views(mail_files.select("msg_id", "split", "content"))
-    return views.select("msg_id", "split", "subject", "body", "text").dropDuplicates(["msg_id"])
+    """Subject, body and combined text of every distinct message: msg_id, split, subject, body, text.
+
+    Copies are dropped before the combined text is built, so the shuffle moves
+    each body once.
+    """
+    views = mime.with_views(mail_files.select("msg_id", "split", "content"))
+    unique = views.select("msg_id", "split", "subject", "body").dropDuplicates(["msg_id"])
+    return unique.withColumn("text", mime.combine("subject", "body"))
 
 
 def subjects(mail_files: DataFrame, decode: bool = False) -> DataFrame:
