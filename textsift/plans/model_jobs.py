@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.functions import text as TX
@@ -72,14 +72,24 @@ def build_dictionary(spark: SparkSession, root: str, min_df: int = 1) -> DataFra
 
 
 def class_priors(spark: SparkSession, root: str, alpha: float = 1.0) -> DataFrame:
-    """Training documents per class and their smoothed log prior: label, n_docs, log_prior."""
-    counts = _train_docs(spark, root).groupBy("label").agg(F.count("*").alias("n"))
-    labels = spark.createDataFrame([(0,), (1,)], "label long")
-    per = labels.join(counts, "label", "left").select("label", F.coalesce("n", F.lit(0)).cast("long").alias("n_docs"))
-    total = F.sum("n_docs").over(Window.partitionBy(F.lit(1)))
-    return per.select(
-        "label", "n_docs", F.log((F.col("n_docs") + alpha) / (total + 2 * alpha)).alias("log_prior")
+    """Training documents per class and their smoothed log prior: label, n_docs, log_prior.
+
+    One global aggregate row holds both class sizes; it is expanded into one
+    row per label, so a class without documents still gets its row.
+    """
+    sizes = _train_docs(spark, root).agg(
+        F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")
     )
+    total = F.col("n0") + F.col("n1")
+    per_label = [
+        F.struct(
+            F.lit(c).cast("long").alias("label"),
+            F.col(f"n{c}").cast("long").alias("n_docs"),
+            F.log((F.col(f"n{c}") + alpha) / (total + 2 * alpha)).alias("log_prior"),
+        )
+        for c in (0, 1)
+    ]
+    return sizes.select(F.explode(F.array(*per_label)).alias("r")).select("r.*")
 
 
 def train_dictionary_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
