@@ -47,3 +47,24 @@ def test_normalize_laws(spark, texts):
         assert r.n == r.nn
         assert r.n == r.n.strip() and "  " not in r.n
         assert r.t == r.tn
+
+
+def test_caller_segmenter(spark):
+    df = spark.createDataFrame([("A-b c",), (None,)], "s string")
+    got = [r[0] for r in df.select(TX.tokenize_with(lambda t: t.split("-"), "s")).collect()]
+    assert got == [["a", "b c"], [""]]
+
+
+def test_folds_are_disjoint_complete_and_stable(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from textsift.operators.dataset import train_test_split
+    from textsift.sources.tables import read_table
+
+    files = read_table(spark, sf001, "mail_files")
+    a = {r.msg_id: r.fold for r in train_test_split(files).collect()}
+    b = {r.msg_id: r.fold for r in train_test_split(files.repartition(7, F.rand(seed=3))).collect()}
+    train_ids = {r.msg_id for r in files.where("split = 'TRAIN'").select("msg_id").distinct().collect()}
+    assert a == b
+    assert set(a) == train_ids
+    assert set(a.values()) <= {"train", "test"}

@@ -7,8 +7,10 @@ sees text prepared the way it was trained on.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 # Runs of characters that are neither letters nor numbers (Unicode categories L and N).
 NON_WORD_RUN = r"[^\p{L}\p{N}]+"
@@ -116,3 +118,19 @@ def _code_point_to_string(cp: Column) -> Column:
     valid = (cp >= 1) & (cp <= 0x10FFFF) & ~((cp >= 0xD800) & (cp <= 0xDFFF))
     safe = F.when(valid, cp).otherwise(F.lit(0xFFFD))
     return F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")
+
+
+def tokenize_with(segmenter, text: Column | str, lower: bool = True) -> Column:
+    """Terms from a caller's segmenter (a function from a string to a list of strings).
+
+    The function runs in a vectorized pandas UDF on whole Arrow batches; NULL
+    text gives an empty list.
+    """
+    @F.pandas_udf(ArrayType(StringType()))
+    def segment(texts: pd.Series) -> pd.Series:
+        prepared = texts.fillna("")
+        if lower:
+            prepared = prepared.str.lower()
+        return prepared.map(lambda t: list(segmenter(t)))
+
+    return segment(_c(text))
