@@ -124,3 +124,24 @@ def test_html_to_text(spark, folder):
     got = {r.msg_id: r.text for r in mail_jobs.html_to_text(spark, folder).collect()}
     expected = {m: strip(body(r["content"])) for m, r in files.items() if body(r["content"]) is not None}
     assert got == expected
+
+
+def test_sender_domain_spam_rate(spark, folder):
+    import reference_models as R
+
+    labels = R.decided_labels(folder)
+    seen, per = set(), {}
+    for r in R.read(folder, "mail_files"):
+        if r["msg_id"] in seen:
+            continue
+        seen.add(r["msg_id"])
+        sender = r["envelope_from"]
+        if sender is None or "@" not in sender or not sender.rsplit("@", 1)[1]:
+            continue
+        lab = labels.get(r["msg_id"], (None,))[0]
+        e = per.setdefault(sender.rsplit("@", 1)[1].lower(), [0, 0, 0])
+        e[0] += 1
+        e[1] += lab is not None
+        e[2] += lab == 1
+    got = {r.sender_domain: [r.n_messages, r.n_labeled, r.n_spam] for r in mail_jobs.sender_domain_spam_rate(spark, folder).collect()}
+    assert got == per

@@ -286,3 +286,28 @@ def test_labeled_lines_evaluation(spark, sample):
         model = cls(train)
         exp = R.confusion([(lab, model.score(text)[3]) for lab, text in test])
         assert (got[name].tp, got[name].fp, got[name].fn, got[name].tn) == (exp["tp"], exp["fp"], exp["fn"], exp["tn"])
+
+
+def test_score_drift_by_week(spark, sample):
+    import datetime as dt
+
+    files = {}
+    for r in R.read(sample["folder"], "mail_files"):
+        if r["split"] == "TEST" and r["received_at"] is not None:
+            files[r["msg_id"]] = r
+    expected = {}
+    for m, r in files.items():
+        ts = r["received_at"].replace(tzinfo=None)
+        week = dt.datetime.combine(ts.date() - dt.timedelta(days=ts.weekday()), dt.time())
+        text = R.normalize(subject(r["content"]))
+        for name in ("dictionary", "tfidf"):
+            _, _, p, pred = sample[name].score(text)
+            e = expected.setdefault((name, week), [0, 0.0, 0])
+            e[0] += 1
+            e[1] += p
+            e[2] += pred
+    got = {(r.model, r.week): r for r in model_jobs.score_drift_by_week(spark, sample["folder"]).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, total, flagged) in expected.items():
+        assert got[k].n == n and got[k].n_flagged == flagged
+        assert got[k].mean_p_spam == pytest.approx(total / n)

@@ -235,3 +235,27 @@ def tokenize_with_segmenter(spark: SparkSession, root: str, min_docs: int = 3) -
     s = M.subjects(tables(spark, root).mail_files).select("msg_id", F.col("subject").alias("text"))
     words = segmenter.learn_words(s, min_docs=min_docs)
     return segmenter.segment(s, words)
+
+
+def sender_domain_spam_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Message volume and labeled spam share per sender domain (lower-cased part after the last '@').
+
+    Bulk senders rotate the local part of their address, so the domain shows
+    a campaign that per-address counts split up. Messages without a sender
+    or a domain are left out.
+    """
+    msgs = _labeled_messages(spark, root, ["msg_id", "envelope_from"])
+    domain = F.lower(F.substring_index(F.col("envelope_from"), "@", -1))
+    with_domain = msgs.where(F.col("envelope_from").contains("@")).withColumn("sender_domain", domain)
+    agg = with_domain.where(F.col("sender_domain") != "").groupBy("sender_domain").agg(
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col("label").isNotNull()).alias("n_labeled"),
+        F.count_if(F.col("label") == 1).alias("n_spam"),
+    )
+    return agg.select(
+        "sender_domain",
+        F.col("n_messages").cast("long"),
+        F.col("n_labeled").cast("long"),
+        F.col("n_spam").cast("long"),
+        F.when(F.col("n_labeled") > 0, F.col("n_spam") / F.col("n_labeled")).alias("spam_share"),
+    )

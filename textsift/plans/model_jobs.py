@@ -358,3 +358,33 @@ def term_log_odds(spark: SparkSession, root: str, min_docs: int = 5) -> DataFram
         F.col("doc_count_0").cast("long").alias("ham_docs"),
         (F.col("log_theta_1") - F.col("log_theta_0")).alias("log_odds"),
     )
+
+
+def score_drift_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly spam probability of unlabeled TEST mail per model, to see when retraining is due.
+
+    Both models are trained on the 'train' fold; every TEST-split message with
+    a receive time is scored and grouped by the UTC week (Monday) it was
+    received: model, week, n, mean_p_spam, n_flagged (prediction spam).
+    """
+    run = train_models(spark, root, "score_drift_by_week")
+    files = tables(spark, root).mail_files.where(F.col("split") == "TEST")
+    received = files.select("msg_id", "received_at").dropDuplicates(["msg_id"])
+    verdict_rows = classify_messages(run, files).join(received, "msg_id").where(F.col("received_at").isNotNull())
+    per_model = verdict_rows.select(
+        F.date_trunc("week", "received_at").alias("week"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("dictionary").alias("model"), F.col("dictionary_p_spam").alias("p_spam"),
+                         (F.col("dictionary_verdict") == "spam").alias("flagged")),
+                F.struct(F.lit("tfidf").alias("model"), F.col("tfidf_p_spam").alias("p_spam"),
+                         (F.col("tfidf_verdict") == "spam").alias("flagged")),
+            )
+        ).alias("s"),
+    ).select("week", "s.*")
+    agg = per_model.groupBy("model", "week").agg(
+        F.count("*").cast("long").alias("n"),
+        F.avg("p_spam").alias("mean_p_spam"),
+        F.count_if("flagged").cast("long").alias("n_flagged"),
+    )
+    return agg.select("model", "week", "n", "mean_p_spam", "n_flagged")
