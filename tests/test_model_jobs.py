@@ -311,3 +311,13 @@ def test_score_drift_by_week(spark, sample):
     for k, (n, total, flagged) in expected.items():
         assert got[k].n == n and got[k].n_flagged == flagged
         assert got[k].mean_p_spam == pytest.approx(total / n)
+
+
+def test_load_model_matches_scoring(spark, sample):
+    got = {(r.msg_id, r.model): r for r in model_jobs.load_model(spark, sample["folder"]).collect()}
+    assert len(got) == 2 * len(sample["test"])
+    for m, v in sample["test"].items():
+        for name in ("dictionary", "tfidf"):
+            ham, spam, p, pred = sample[name].score(v[4])
+            assert got[(m, name)].spam_score == pytest.approx(spam, rel=1e-9)
+            assert got[(m, name)].prediction == pred

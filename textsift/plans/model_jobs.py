@@ -152,12 +152,18 @@ def save_model(spark: SparkSession, root: str, folder: str | None = None) -> Dat
 
 
 def load_model(spark: SparkSession, root: str) -> DataFrame:
-    """Scores of the test fold by models loaded from their saved folders, without the training data."""
+    """Scores of the test fold by models loaded from their saved folders, in a new session.
+
+    Training runs first and saves both models; a separate session (same
+    cluster, nothing shared but the files) then loads them and scores the
+    stored test fold, as a later scoring job would.
+    """
     run = train_models(spark, root, "load_model")
+    later = spark.newSession()
     model_dir = f"{run.folder}/models"
-    loaded = {"dictionary": DictionaryModel.load(spark, f"{model_dir}/dictionary"),
-              "tfidf": TfidfModel.load(spark, f"{model_dir}/tfidf")}
-    test = run.test.select("msg_id", "text")
+    loaded = {"dictionary": DictionaryModel.load(later, f"{model_dir}/dictionary"),
+              "tfidf": TfidfModel.load(later, f"{model_dir}/tfidf")}
+    test = later.read.parquet(f"{run.folder}/examples").where(F.col("fold") == "test").select("msg_id", "text")
     parts = [loaded[m].score(test, "msg_id", keep=["msg_id"]).withColumn("model", F.lit(m)) for m in MODELS]
     out = parts[0].unionByName(parts[1])
     return out.select("msg_id", "model", "ham_score", "spam_score", "p_spam", "prediction")
