@@ -62,3 +62,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, tmp_path):
     b = DictionaryModel.load(spark, str(tmp_path / "b"))
     assert sorted(a.terms.collect()) == sorted(b.terms.collect())
     assert a.log_prior == b.log_prior
+
+
+def test_test_rows_never_change_the_model(spark, sf001, tmp_path):
+    ex = examples(spark, sf001)
+    changed = ex.withColumn("text", F.when(F.col("fold") == "test", F.lit("zzz qqq")).otherwise(F.col("text")))
+    a = train_tfidf(ex.where("fold = 'train'"), str(tmp_path / "a"))
+    b = train_tfidf(changed.where("fold = 'train'"), str(tmp_path / "b"))
+    assert sorted(a.buckets.collect()) == sorted(b.buckets.collect())
+    assert a.weight_total == b.weight_total

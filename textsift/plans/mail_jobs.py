@@ -214,12 +214,23 @@ def leak_marker_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_labels(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Decided numeric label per message, with invalid and orphan records quarantined."""
+    """Decided numeric label per message, with invalid and orphan records quarantined.
+
+    The classified records are written once; the quarantine and the label
+    table are both read from them.
+    """
     folder = folder or run_folder(spark, "load_labels")
     t = tables(spark, root)
-    labels, quarantine = L.resolve_labels(t.mail_labels, t.categories, t.mail_files)
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return materialize(labels, f"{folder}/labels")
+    known = t.mail_files.select("msg_id").distinct().withColumn("_known", F.lit(True))
+    records = materialize(
+        L.classify_records(t.mail_labels, t.categories).join(known, "msg_id", "left"), f"{folder}/records"
+    )
+    is_valid = F.col("label").isNotNull() & F.col("_known").isNotNull()
+    records.where(~is_valid).select(
+        "msg_id", "category", "labeled_at", "labeler",
+        F.when(F.col("label").isNull(), F.lit("invalid_category")).otherwise(F.lit("orphan")).alias("reason"),
+    ).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return materialize(L.decide(records.where(is_valid)), f"{folder}/labels")
 
 
 def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
