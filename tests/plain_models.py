@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import regex
 
-from reference_mail import subject
+from plain_mail import subject
 from textsift.functions.hashing import murmur3_batch
 
 TOKEN = regex.compile(r"\p{Han}|[^\P{L}\p{Han}]+|\p{N}+")

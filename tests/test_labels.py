@@ -20,9 +20,9 @@ def test_resolution_rules(spark):
             (1, " Spam\t", T1, "import"),       # trimmed, any case
             (1, " Spam\t", T1, "import"),       # exact repeat counts once
             (2, "ham", T1, "import"),
-            (2, "spam", T2, "reviewer-01"),     # relabel: later wins
-            (3, "spam", T2, "reviewer-01"),
-            (3, "ham", T2, "reviewer-02"),      # disagreement at the latest time: no label
+            (2, "spam", T2, "person-01"),     # relabel: later wins
+            (3, "spam", T2, "person-01"),
+            (3, "ham", T2, "person-02"),      # disagreement at the latest time: no label
             (4, None, T1, "import"),            # invalid
             (5, "unsure", T1, "import"),        # invalid
             (6, "   ", T1, "import"),           # blank: invalid

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from reference_mail import body, defects, subject
+from plain_mail import body, defects, subject
 from textsift.plans import mail_jobs
 
 
@@ -66,8 +66,8 @@ def test_ingest_is_idempotent(spark, folder, tmp_path):
 def test_leak_marker_audit(spark, folder):
     import re
 
-    import reference_models as R
-    from reference_mail import _split
+    import plain_models as R
+    from plain_mail import _split
 
     labels = R.decided_labels(folder)
     seen, counts = set(), {}
@@ -91,7 +91,7 @@ def test_leak_marker_audit(spark, folder):
 
 
 def test_hash_collisions(spark, folder):
-    import reference_models as R
+    import plain_models as R
 
     terms = set()
     for r in R.read(folder, "mail_files"):
@@ -127,7 +127,7 @@ def test_html_to_text(spark, folder):
 
 
 def test_sender_domain_spam_rate(spark, folder):
-    import reference_models as R
+    import plain_models as R
 
     labels = R.decided_labels(folder)
     seen, per = set(), {}

@@ -7,8 +7,8 @@ from collections import Counter
 
 import pytest
 
-import reference_models as R
-from reference_mail import body, subject
+import plain_models as R
+from plain_mail import body, subject
 from textsift.plans import mail_jobs, model_jobs, search_jobs
 
 
