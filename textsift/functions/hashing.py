@@ -56,11 +56,6 @@ def _fmix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint32(16))
 
 
-def murmur3_bytes(data: bytes, seed: int = TERM_SEED) -> int:
-    """MurmurHash3 x86-32 of one byte string, as a signed 32-bit integer."""
-    return int(murmur3_batch([data], seed)[0])
-
-
 def murmur3_batch(items: list[bytes], seed: int = TERM_SEED) -> np.ndarray:
     """MurmurHash3 x86-32 of many byte strings at once, as signed 32-bit integers."""
     n = len(items)

@@ -91,7 +91,11 @@ def with_parts(df: DataFrame, content: str = "content", bytes_input: bool = True
 
 
 def has_body(text: Column | str) -> Column:
-    """True when an empty line ends the headers (works on raw, unvalidated text too)."""
+    """True when an empty line ends the headers.
+
+    Pass validated text (``utf8_text``): on raw bytes an invalid lead byte can
+    swallow the line break that follows it.
+    """
     t = _c(text)
     return (
         t.startswith("\n")
@@ -173,13 +177,6 @@ def first_part(body: Column | str, boundary: Column | str) -> Column:
     return F.when(found, F.call_function("regexp_extract", b, pattern, F.lit(1))).otherwise(b)
 
 
-def body_view(headers: Column | str, raw_body: Column | str) -> Column:
-    """Body as written: the raw body, or its first part for a multipart message with a boundary."""
-    raw = _c(raw_body)
-    boundary = multipart_boundary(headers)
-    return F.when(boundary.isNotNull() & raw.isNotNull(), first_part(raw, boundary)).otherwise(raw)
-
-
 def with_views(df: DataFrame, content: str = "content", keep_parts: bool = False) -> DataFrame:
     """Add ``subject`` and ``body`` of raw message bytes (see the module notes)."""
     parts = with_parts(df, content)

@@ -8,7 +8,6 @@ scorers read a small Parquet table instead of re-parsing raw mail.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,10 +88,3 @@ def train_models(
         DictionaryModel.load(spark, f"{folder}/models/dictionary"),
         TfidfModel.load(spark, f"{folder}/models/tfidf"),
     )
-
-
-def timed_count(df: DataFrame) -> tuple[int, float]:
-    """Run a DataFrame to completion; return its row count and the wall-clock seconds it took."""
-    started = time.perf_counter()
-    n = df.count()
-    return n, time.perf_counter() - started
