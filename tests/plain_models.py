@@ -17,7 +17,7 @@ import regex
 from plain_mail import subject
 from textsift.functions.hashing import murmur3_batch
 
-TOKEN = regex.compile(r"\p{Han}|[^\P{L}\p{Han}]+|\p{N}+")
+TOKEN = regex.compile(r"(?=[\p{L}\p{N}])\p{Han}|[^\P{L}\p{Han}]+|\p{N}+")
 
 
 def read(folder: str, table: str) -> list[dict]:

@@ -15,8 +15,10 @@ from pyspark.sql.types import ArrayType, StringType
 # Runs of characters that are neither letters nor numbers (Unicode categories L and N).
 NON_WORD_RUN = r"[^\p{L}\p{N}]+"
 
-# A term: one Han character, a run of other letters, or a run of numbers.
-TOKEN_PATTERN = r"\p{IsHan}|[\p{L}&&[^\p{IsHan}]]+|\p{N}+"
+# A term: one Han character (a letter or number of Han script), a run of other
+# letters, or a run of numbers. Han-script symbols such as radicals separate
+# terms like any other non-letter, so normalizing first never changes the terms.
+TOKEN_PATTERN = r"[\p{IsHan}&&[\p{L}\p{N}]]|[\p{L}&&[^\p{IsHan}]]+|\p{N}+"
 
 
 def _c(col: Column | str) -> Column:

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 # Han runs kept whole, other letters in runs, numbers in runs.
-SEGMENT_PATTERN = r"\p{IsHan}+|[\p{L}&&[^\p{IsHan}]]+|\p{N}+"
-HAN_RUN = r"^\p{IsHan}+$"
+SEGMENT_PATTERN = r"[\p{IsHan}&&[\p{L}\p{N}]]+|[\p{L}&&[^\p{IsHan}]]+|\p{N}+"
+HAN_RUN = r"^[\p{IsHan}&&[\p{L}\p{N}]]+$"
 
 
 def _pieces(text: Column) -> Column:
