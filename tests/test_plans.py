@@ -71,3 +71,38 @@ def test_test_rows_never_change_the_model(spark, sf001, tmp_path):
     b = train_tfidf(changed.where("fold = 'train'"), str(tmp_path / "b"))
     assert sorted(a.buckets.collect()) == sorted(b.buckets.collect())
     assert a.weight_total == b.weight_total
+
+
+def test_hot_term_skew_split(spark, tmp_path):
+    """A term found in every document: the skew-split join gives the same scores."""
+    rows = [(i, i % 3 == 0, "re " + ("free money" if i % 3 == 0 else f"meeting {i % 7}")) for i in range(3000)]
+    docs = spark.createDataFrame([(i, int(s), t) for i, s, t in rows], "msg_id long, label long, text string")
+    train_dictionary(docs.where("msg_id % 10 < 7"), str(tmp_path / "d"))
+    model = DictionaryModel.load(spark, str(tmp_path / "d"))
+    test = docs.where("msg_id % 10 >= 7")
+    expected = {r.msg_id: r.spam_score for r in model.score(test, "msg_id", keep=["msg_id"]).collect()}
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        scored = model.score(test, "msg_id", keep=["msg_id"])
+        got = {r.msg_id: r.spam_score for r in scored.collect()}
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan.split("== Initial Plan ==")[0]
+    assert got.keys() == expected.keys()
+    for k in expected:
+        assert got[k] == pytest.approx(expected[k], rel=1e-12)
