@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -104,29 +104,44 @@ def test_both_classes_required(spark, tmp_path):
 
 
 def test_matches_mllib(spark, corpus, models):
-    """Same scores as MLlib pipelines: CountVectorizer + NaiveBayes, HashingTF + IDF + NaiveBayes."""
+    """Same class scores as the MLlib pipelines built with the same text settings."""
+    from textsift.operators.mllib import dictionary_pipeline, tfidf_pipeline
+
     train, test = corpus
-    tok = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False)
     train_l = train.withColumn("label", F.col("label").cast("double"))
-    pipes = {
-        "dictionary": Pipeline(stages=[tok, CountVectorizer(inputCol="tokens", outputCol="features"),
-                                        NaiveBayes(smoothing=1.0)]),
-        "tfidf": Pipeline(stages=[tok, HashingTF(inputCol="tokens", outputCol="tf", numFeatures=500000),
-                                   IDF(inputCol="tf", outputCol="features"), NaiveBayes(smoothing=1.0)]),
-    }
     ours = {"dictionary": models[0], "tfidf": models[1]}
-    for name, pipe in pipes.items():
+    for name, pipe in (("dictionary", dictionary_pipeline()), ("tfidf", tfidf_pipeline())):
         fitted = pipe.fit(train_l)
         ml = fitted.transform(test).select("doc_id", vector_to_array("rawPrediction").alias("raw"))
         ml_rows = {r.doc_id: r.raw for r in ml.collect()}
         mine = {r.doc_id: r for r in ours[name].score(test, "doc_id").collect()}
         for doc_id, raw in ml_rows.items():
-            if name == "dictionary" and TEXTS[doc_id] in ("", "zebra"):
-                continue  # no known term: both give the priors
             assert mine[doc_id].ham_score == pytest.approx(raw[0], abs=1e-9)
             assert mine[doc_id].spam_score == pytest.approx(raw[1], abs=1e-9)
 
 
+def test_pipelines_on_mail(spark, sf001, tmp_path):
+    """On real examples too, including empty and unknown-term texts."""
+    from textsift.operators.mllib import dictionary_pipeline, tfidf_pipeline
+    from textsift.plans.common import examples
+
+    ex = examples(spark, sf001)
+    train = ex.where("fold = 'train'")
+    test = ex.where("fold = 'test'")
+    tables = {
+        "dictionary": train_dictionary(train, str(tmp_path / "d")),
+        "tfidf": train_tfidf(train, str(tmp_path / "t")),
+    }
+    for name, pipe in (("dictionary", dictionary_pipeline()), ("tfidf", tfidf_pipeline())):
+        fitted = pipe.fit(train.withColumn("label", F.col("label").cast("double")))
+        ml = {r.msg_id: r.raw for r in fitted.transform(test).select("msg_id", vector_to_array("rawPrediction").alias("raw")).collect()}
+        mine = {r.msg_id: r for r in tables[name].score(test, "msg_id", keep=["msg_id"]).collect()}
+        assert ml.keys() == mine.keys()
+        for k, raw in ml.items():
+            assert mine[k].spam_score == pytest.approx(raw[1], rel=1e-9)
+            assert mine[k].ham_score == pytest.approx(raw[0], rel=1e-9)
+
+
 def test_variants_match_single_models(spark, corpus, models):
     train, test = corpus
     tr = train.select(F.lit(1).alias("variant"), "label", "text")
