@@ -321,3 +321,11 @@ def test_load_model_matches_scoring(spark, sample):
             ham, spam, p, pred = sample[name].score(v[4])
             assert got[(m, name)].spam_score == pytest.approx(spam, rel=1e-9)
             assert got[(m, name)].prediction == pred
+
+
+def test_incremental_update_matches_full_training(spark, sample):
+    got = {r.model: r for r in model_jobs.incremental_model_update(spark, sample["folder"]).collect()}
+    for name in ("dictionary", "tfidf"):
+        exp = R.confusion([(v[0], sample[name].score(v[4])[3]) for v in sample["test"].values()])
+        assert (got[name].tp, got[name].fp, got[name].fn, got[name].tn) == (exp["tp"], exp["fp"], exp["fn"], exp["tn"])
+        assert got[name].n_train == sample[name].n[0] + sample[name].n[1]

@@ -188,3 +188,26 @@ def test_binary_bucket_counts(spark):
     docs = spark.createDataFrame([(1, "free free money")], "doc_id long, text string")
     assert sorted(r.tf for r in bucket_counts(docs, "doc_id").collect()) == [1.0, 2.0]
     assert sorted(r.tf for r in bucket_counts(docs, "doc_id", binary=True).collect()) == [1.0, 1.0]
+
+
+def test_update_equals_full_training(spark, sf001, tmp_path):
+    from textsift.operators.naive_bayes import update_dictionary, update_tfidf
+    from textsift.plans.common import examples
+
+    ex = examples(spark, sf001).where("fold = 'train'")
+    first, later = ex.where("bucket < 40"), ex.where("bucket >= 40")
+    for min_df in (1, 2):
+        full = train_dictionary(ex, str(tmp_path / f"full{min_df}"), min_df=min_df)
+        part = train_dictionary(first, str(tmp_path / f"first{min_df}"), min_df=min_df)
+        upd = update_dictionary(part, later, str(tmp_path / f"upd{min_df}"))
+        assert sorted(upd.terms.collect()) == sorted(full.terms.collect())
+        assert (upd.n_docs, upd.vocabulary_size, upd.token_total) == (full.n_docs, full.vocabulary_size, full.token_total)
+    full_t = train_tfidf(ex, str(tmp_path / "full_t"))
+    upd_t = update_tfidf(train_tfidf(first, str(tmp_path / "first_t")), later, str(tmp_path / "upd_t"))
+    a = {r.bucket: r for r in full_t.buckets.collect()}
+    b = {r.bucket: r for r in upd_t.buckets.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert b[k].df == a[k].df
+        assert b[k].log_theta_1 == pytest.approx(a[k].log_theta_1, rel=1e-12)
+    assert upd_t.weight_total[1] == pytest.approx(full_t.weight_total[1], rel=1e-12)

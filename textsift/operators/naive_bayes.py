@@ -138,7 +138,10 @@ class DictionaryModel:
         """
         v = self.vocabulary_size
         denom = {c: math.log(self.token_total[c] + self.alpha * v) for c in (0, 1)}
-        counts = self.spark.read.parquet(f"{self.path}/stats").where(F.col("term").isNotNull())
+        stats = self.spark.read.parquet(f"{self.path}/stats")
+        counts = stats.where(
+            F.col("term").isNotNull() & (F.col("doc_count_0") + F.col("doc_count_1") >= self.min_df)
+        )
         return counts.select(
             "*",
             *[
@@ -261,20 +264,44 @@ def train_dictionary(
     The vocabulary is the terms found in at least ``min_df`` documents of both
     classes together; other terms count for nothing in training or scoring.
     Both classes must be present. Two Spark jobs: the aggregation (written as
-    the model's count table) and the totals read back from it.
+    the model's statistics table, every term kept so the model can be updated
+    exactly) and the totals read back from it.
     """
-    spark = docs.sparkSession
     settings = settings or TextSettings()
     started = time.perf_counter()
-    stats = _term_stats(docs, text_col, label_col, settings)
-    kept = stats.where(F.col("term").isNull() | (F.col("doc_count_0") + F.col("doc_count_1") >= min_df))
-    kept.write.mode("overwrite").parquet(f"{path}/stats")
+    _term_stats(docs, text_col, label_col, settings).write.mode("overwrite").parquet(f"{path}/stats")
+    return _finish_dictionary(docs.sparkSession, path, alpha, min_df, settings, started)
+
+
+def update_dictionary(model: DictionaryModel, docs: DataFrame, path: str, text_col: str = "text",
+                      label_col: str = "label") -> DictionaryModel:
+    """Fold newly labeled documents into a saved dictionary model, saving the result at ``path``.
+
+    Counts are sums, so the saved statistics plus those of the new documents
+    are exactly the statistics of training on all documents together; the
+    update reads the old table and the new documents, never the old documents.
+    """
+    started = time.perf_counter()
+    spark = docs.sparkSession
+    old = spark.read.parquet(f"{model.path}/stats")
+    new = _term_stats(docs, text_col, label_col, model.text)
+    summed = old.unionByName(new).groupBy("term").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("term_count_0", "term_count_1", "doc_count_0", "doc_count_1")]
+    )
+    summed.write.mode("overwrite").parquet(f"{path}/stats")
+    return _finish_dictionary(spark, path, model.alpha, model.min_df, model.text, started)
+
+
+def _finish_dictionary(spark: SparkSession, path: str, alpha: float, min_df: int, settings: TextSettings,
+                       started: float) -> DictionaryModel:
+    """Read the totals of a saved statistics table and write the model settings."""
     saved = spark.read.parquet(f"{path}/stats")
+    in_vocab = F.col("term").isNotNull() & (F.col("doc_count_0") + F.col("doc_count_1") >= min_df)
     totals = scalar_row(
         saved.agg(
-            F.coalesce(F.sum(F.when(F.col("term").isNotNull(), F.col("term_count_0"))), F.lit(0)).alias("t0"),
-            F.coalesce(F.sum(F.when(F.col("term").isNotNull(), F.col("term_count_1"))), F.lit(0)).alias("t1"),
-            F.count("term").alias("v"),
+            F.coalesce(F.sum(F.when(in_vocab, F.col("term_count_0"))), F.lit(0)).alias("t0"),
+            F.coalesce(F.sum(F.when(in_vocab, F.col("term_count_1"))), F.lit(0)).alias("t1"),
+            F.count_if(in_vocab).alias("v"),
             F.coalesce(F.sum(F.when(F.col("term").isNull(), F.col("doc_count_0"))), F.lit(0)).alias("n0"),
             F.coalesce(F.sum(F.when(F.col("term").isNull(), F.col("doc_count_1"))), F.lit(0)).alias("n1"),
         )
@@ -520,10 +547,34 @@ def train_tfidf(
     MLlib's ``IDF``, a bucket found in fewer than ``min_doc_freq`` documents
     gets IDF 0.
     """
-    spark = docs.sparkSession
     settings = settings or TextSettings()
     started = time.perf_counter()
     bucket_stats(docs, num_features, text_col, label_col, settings).write.mode("overwrite").parquet(f"{path}/stats")
+    return _finish_tfidf(docs.sparkSession, path, alpha, num_features, min_doc_freq, settings, started)
+
+
+def update_tfidf(model: TfidfModel, docs: DataFrame, path: str, text_col: str = "text",
+                 label_col: str = "label") -> TfidfModel:
+    """Fold newly labeled documents into a saved TF-IDF model, saving the result at ``path``.
+
+    Document frequencies, class token counts and class sizes are sums, and
+    IDF and weights follow from them, so the result equals training on all
+    documents together.
+    """
+    started = time.perf_counter()
+    spark = docs.sparkSession
+    old = spark.read.parquet(f"{model.path}/stats")
+    new = bucket_stats(docs, model.num_features, text_col, label_col, model.text)
+    summed = old.unionByName(new).groupBy("bucket").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("df", "count_0", "count_1", "df_0", "df_1")]
+    )
+    summed.write.mode("overwrite").parquet(f"{path}/stats")
+    return _finish_tfidf(spark, path, model.alpha, model.num_features, model.min_doc_freq, model.text, started)
+
+
+def _finish_tfidf(spark: SparkSession, path: str, alpha: float, num_features: int, min_doc_freq: int,
+                  settings: TextSettings, started: float) -> TfidfModel:
+    """Read the totals of a saved bucket statistics table and write the model settings."""
     saved = spark.read.parquet(f"{path}/stats")
     filled = F.col("bucket").isNotNull() & (F.col("df") >= min_doc_freq)
     totals = scalar_row(

@@ -394,3 +394,32 @@ def score_drift_by_week(spark: SparkSession, root: str) -> DataFrame:
         F.count_if("flagged").cast("long").alias("n_flagged"),
     )
     return agg.select("model", "week", "n", "mean_p_spam", "n_flagged")
+
+
+def incremental_model_update(spark: SparkSession, root: str, first_pct: int = 50) -> DataFrame:
+    """Fold newly labeled mail into saved models without retraining, then compare them on the test fold.
+
+    Both models are trained and saved on the training rows whose split bucket
+    is below ``first_pct`` (the labels at hand first), then updated with the
+    remaining training rows (labels that arrive later). The saved statistics
+    are sums, so the updated models equal models trained on the whole 'train'
+    fold. Columns: model, n_train, n, tp, fp, fn, tn, accuracy, precision, recall.
+    """
+    from textsift.operators.naive_bayes import update_dictionary, update_tfidf
+
+    folder = run_folder(spark, "incremental_model_update")
+    ex = materialize(examples(spark, root), f"{folder}/examples")
+    train = ex.where(F.col("fold") == "train")
+    first, later = train.where(F.col("bucket") < first_pct), train.where(F.col("bucket") >= first_pct)
+    d = update_dictionary(train_dictionary(first, f"{folder}/v1/dictionary"), later, f"{folder}/v2/dictionary")
+    t = update_tfidf(train_tfidf(first, f"{folder}/v1/tfidf"), later, f"{folder}/v2/tfidf")
+    test = ex.where(F.col("fold") == "test")
+    parts = [m.score(test, "msg_id", keep=["msg_id", "label"]).withColumn("model", F.lit(name)) for name, m in
+             (("dictionary", d), ("tfidf", t))]
+    sizes = spark.createDataFrame(
+        [("dictionary", d.n_docs[0] + d.n_docs[1]), ("tfidf", t.n_docs[0] + t.n_docs[1])], "model string, n_train long"
+    )
+    metrics = E.confusion(parts[0].unionByName(parts[1]), ["model"]).join(sizes, "model")
+    return metrics.select(
+        "model", "n_train", *[F.col(c).cast("long") for c in ("n", "tp", "fp", "fn", "tn")], "accuracy", "precision", "recall"
+    )
