@@ -68,3 +68,21 @@ def test_folds_are_disjoint_complete_and_stable(spark, sf001):
     assert a == b
     assert set(a) == train_ids
     assert set(a.values()) <= {"train", "test"}
+
+
+def test_utc_calendar_in_other_session_zone(spark):
+    import datetime as dt
+
+    from textsift.functions.calendar import utc_date, utc_floor
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 2026-03-01 02:30 UTC is still February in New York.
+        df = spark.sql("SELECT TIMESTAMP '2026-03-01 02:30:00 UTC' AS ts")
+        row = df.select(utc_floor("ts", "month").alias("m"), utc_date("ts").alias("d"),
+                        utc_floor("ts", "month").cast("long").alias("epoch")).collect()[0]
+        assert row.d == dt.date(2026, 3, 1)
+        assert row.epoch == int(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

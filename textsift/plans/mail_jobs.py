@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.functions import mime
+from textsift.functions.calendar import utc_floor
 from textsift.functions import text as TX
 from textsift.functions.hashing import term_bucket
 from textsift.operators import labels as L
@@ -177,7 +178,7 @@ def class_balance_by_month(spark: SparkSession, root: str) -> DataFrame:
     msgs = _labeled_messages(spark, root, ["msg_id", "received_at"]).where(
         F.col("received_at").isNotNull() & F.col("label").isNotNull()
     )
-    agg = msgs.groupBy(F.date_trunc("month", "received_at").alias("receive_month")).agg(
+    agg = msgs.groupBy(utc_floor("received_at", "month").alias("receive_month")).agg(
         F.count("*").alias("n_labeled"), F.count_if(F.col("label") == 1).alias("n_spam")
     )
     return agg.select(

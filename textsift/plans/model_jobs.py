@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.functions import text as TX
+from textsift.functions.calendar import utc_floor
 from textsift.operators import dataset as D
 from textsift.operators import evaluation as E
 from textsift.operators import mail as M
@@ -378,7 +379,7 @@ def score_drift_by_week(spark: SparkSession, root: str) -> DataFrame:
     received = files.select("msg_id", "received_at").dropDuplicates(["msg_id"])
     verdict_rows = classify_messages(run, files).join(received, "msg_id").where(F.col("received_at").isNotNull())
     per_model = verdict_rows.select(
-        F.date_trunc("week", "received_at").alias("week"),
+        utc_floor("received_at", "week").alias("week"),
         F.explode(
             F.array(
                 F.struct(F.lit("dictionary").alias("model"), F.col("dictionary_p_spam").alias("p_spam"),

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.functions import text as TX
+from textsift.functions.calendar import utc_date
 from textsift.operators import labels as L
 from textsift.operators import mail as M
 from textsift.operators.classify import verdicts
@@ -123,7 +124,7 @@ def run_verdict_counts(spark: SparkSession, source: str, model_dir: str, work: s
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         scored = score_requests(batch, model)
-        batch_counts = scored.groupBy("client", F.to_date("submitted_at").alias("submit_day")).agg(
+        batch_counts = scored.groupBy("client", utc_date("submitted_at").alias("submit_day")).agg(
             F.count("*").alias("n_requests"),
             F.count_if(F.col("text") == "").alias("n_blank"),
             F.count_if(F.col("prediction") == 1).alias("n_spam"),
