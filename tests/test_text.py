@@ -86,3 +86,11 @@ def test_utc_calendar_in_other_session_zone(spark):
         assert row.epoch == int(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_model_settings_normalize_like_the_default(spark):
+    from textsift.operators.naive_bayes import TextSettings
+
+    df = spark.createDataFrame([("  Re: FREE,\n money!! ",), (None,)], "s string")
+    rows = df.select(TX.normalize("s").alias("a"), TextSettings().normalize("s").alias("b")).collect()
+    assert all(r.a == r.b for r in rows)

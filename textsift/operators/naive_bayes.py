@@ -45,7 +45,6 @@ from textsift.operators.util import scalar_row
 DEFAULT_WIDTH = 500_000
 # Largest bucket table broadcast to every task; a table of width W has at most W rows.
 BROADCAST_MAX_BUCKETS = 4_000_000
-LABEL_NAMES = {0: "ham", 1: "spam"}
 
 
 @dataclass
@@ -58,6 +57,12 @@ class TextSettings:
     labels: dict = field(default_factory=lambda: {"0": "ham", "1": "spam"})
     positive_label: int = 1
 
+    def normalize(self, text: Column | str) -> Column:
+        """Raw text prepared as the model's training text was (NULL as '', lower case, one-space runs)."""
+        c = F.col(text) if isinstance(text, str) else text
+        lowered = F.lower(F.coalesce(c, F.lit("")))
+        return F.trim(F.regexp_replace(lowered, self.non_word_pattern, " "))
+
 
 def _tokens(text: Column, settings: TextSettings) -> Column:
     return TX.tokenize(text, settings.token_pattern)

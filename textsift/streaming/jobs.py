@@ -25,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.functions import text as TX
 from textsift.functions.calendar import utc_date
 from textsift.operators import labels as L
 from textsift.operators import mail as M
@@ -89,7 +88,9 @@ def unique_requests(requests: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 
 def score_requests(batch: DataFrame, model: TfidfModel | DictionaryModel) -> DataFrame:
     """Score a batch of requests on its normalized subject (NULL as '')."""
-    docs = batch.select("request_id", "submitted_at", "arrived_at", "client", TX.normalize("subject").alias("text"))
+    docs = batch.select(
+        "request_id", "submitted_at", "arrived_at", "client", model.text.normalize("subject").alias("text")
+    )
     return model.score(docs, "request_id", keep=["request_id", "submitted_at", "arrived_at", "client", "text"])
 
 
@@ -323,7 +324,7 @@ def run_classify_mail_stream(spark: SparkSession, source: str, model_dirs: dict,
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         subjects = M.subjects(batch)
-        docs = subjects.select("msg_id", "subject", TX.normalize("subject").alias("text"))
+        docs = subjects.select("msg_id", "subject", tfidf.text.normalize("subject").alias("text"))
         _write_batch(verdicts(dictionary, tfidf, docs), sink, batch_id)
 
     stream = unique_files(read_stream(spark, source, "mail_files", pattern)).where(F.col("split") == "TEST")
