@@ -145,3 +145,19 @@ def test_sender_domain_spam_rate(spark, folder):
         e[2] += lab == 1
     got = {r.sender_domain: [r.n_messages, r.n_labeled, r.n_spam] for r in mail_jobs.sender_domain_spam_rate(spark, folder).collect()}
     assert got == per
+
+
+def test_duplicate_groups_on_campaign_copies(spark):
+    """Made-up listing: one message copied under many ids, a repeated listing, and singletons."""
+    from textsift.operators.mail import duplicate_groups
+
+    rows = [(i, "TRAIN" if i % 2 else "TEST", bytearray(b"Subject: win\n\nbuy now")) for i in range(1, 301)]
+    rows += [(1000, "TRAIN", bytearray(b"Subject: a\n\nx")), (1000, "TRAIN", bytearray(b"Subject: a\n\nx"))]
+    rows += [(2000, "TEST", bytearray(b"Subject: b\n\ny")), (2001, "TEST", bytearray(b"Subject: b\n\ny"))]
+    rows += [(3000, "TRAIN", bytearray(b""))] * 3
+    df = spark.createDataFrame([(m, s, len(c), c) for m, s, c in rows], "msg_id long, split string, length long, content binary")
+    got = {r.first_msg_id: r for r in duplicate_groups(df, salt_buckets=7).collect()}
+    assert set(got) == {1, 2000}
+    assert got[1].n_messages == 300 and got[1].msg_ids == list(range(1, 301))
+    assert (got[1].n_train, got[1].n_test) == (150, 150)
+    assert got[2000].msg_ids == [2000, 2001]
