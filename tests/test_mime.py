@@ -92,3 +92,10 @@ def test_invalid_byte_before_empty_line(spark):
     assert row.r is None
     views = mime.with_views(df).collect()[0]
     assert views.subject == "caf�" and views.body == "body"
+
+
+def test_broken_encoded_words_stay_as_written():
+    assert decoding.decode_subject_value("=?utf-8?Q?a=ZZb?=") == "=?utf-8?Q?a=ZZb?="
+    assert decoding.decode_subject_value("=?utf-8?B?!!!?=") == "=?utf-8?B?!!!?="
+    assert decoding.decode_subject_value("=?utf-8?Q?a_b=21?=") == "a b!"
+    assert decoding.decode_subject_value("=?big5?B?pKQ=?=\r\n =?big5?B?pKQ=?=") == "中中"

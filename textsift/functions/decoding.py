@@ -26,6 +26,8 @@ from pyspark.sql.types import StringType
 _ENCODED_WORD = re.compile(r"=\?([^?\s*]+)(?:\*[^?\s]*)?\?([bBqQ])\?([^?\s]*)\?=")
 _BETWEEN_WORDS = re.compile(r"(=\?[^?\s]+\?[bBqQ]\?[^?\s]*\?=)[ \t\r\n]+(?==\?[^?\s]+\?[bBqQ]\?[^?\s]*\?=)")
 _FOLD = re.compile(r"\r?\n(?=[ \t])")
+# An '=' in Q-encoded data that does not start a two-digit hex escape.
+_BAD_Q_ESCAPE = re.compile(r"=(?![0-9A-Fa-f]{2})")
 
 
 def _charset_ok(charset: str) -> bool:
@@ -45,6 +47,8 @@ def _decode_word(match: re.Match) -> str:
             padded = data + "=" * (-len(data) % 4)
             raw = base64.b64decode(padded, validate=True)
         else:
+            if _BAD_Q_ESCAPE.search(data):
+                return match.group(0)
             raw = quopri.decodestring(data.replace("_", " ").encode("ascii"), header=False)
     except (binascii.Error, ValueError, UnicodeEncodeError):
         return match.group(0)
