@@ -4,7 +4,9 @@
   partitions, turns joins with a side measured small into broadcasts, and
   splits skewed join partitions (hot terms in scoring joins).
 * Timestamps are read and grouped (days, months) in UTC.
-* Arrow carries batches to the pandas UDFs (term hashing, decoding).
+* Arrow carries batches to the pandas UDFs (term hashing, decoding); a batch
+  holds at most 2,000 rows, so whole messages of up to ~100 kB keep a
+  Python worker's batch near 200 MB.
 * ``spark.checkpoint.dir`` must name a folder every executor can reach: jobs
   write their tables, models and stream checkpoints under it.
 """
@@ -19,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
