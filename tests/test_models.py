@@ -211,3 +211,14 @@ def test_update_equals_full_training(spark, sf001, tmp_path):
         assert b[k].df == a[k].df
         assert b[k].log_theta_1 == pytest.approx(a[k].log_theta_1, rel=1e-12)
     assert upd_t.weight_total[1] == pytest.approx(full_t.weight_total[1], rel=1e-12)
+
+
+def test_one_pass_scores_equal_each_model(models, corpus):
+    from textsift.operators.classify import score_both
+
+    _, test = corpus
+    both = {r.doc_id: r for r in score_both(models[0], models[1], test, "doc_id").collect()}
+    for i, (ham, spam, _, _) in enumerate(DICTIONARY):
+        assert both[i].d_ham == pytest.approx(ham, abs=1e-5) and both[i].d_spam == pytest.approx(spam, abs=1e-5)
+    for i, (ham, spam, _, _) in enumerate(TFIDF):
+        assert both[i].t_ham == pytest.approx(ham, abs=1e-5) and both[i].t_spam == pytest.approx(spam, abs=1e-5)

@@ -440,7 +440,8 @@ class TfidfModel:
             "bucket", "r.label", "df", "idf", "r.weight_sum", "r.log_theta", "r.log_prior"
         )
 
-    def _lookup(self) -> DataFrame:
+    def lookup(self) -> DataFrame:
+        """_bucket, _w0, _w1 (idf times log_theta per class), broadcast: at most ``num_features`` rows."""
         table = self.buckets.select(
             F.col("bucket").alias("_bucket"),
             (F.col("idf") * F.col("log_theta_0")).alias("_w0"),
@@ -472,7 +473,7 @@ class TfidfModel:
         keep = _keep(docs, key, text_col, keep)
         toks = docs.select(*keep, bucket_array(_tokens(F.col(text_col), self.text), self.num_features).alias("_b"))
         occ = toks.select(*keep, F.explode_outer("_b").alias("_bucket"))
-        joined = occ.join(self._lookup(), "_bucket", "left")
+        joined = occ.join(self.lookup(), "_bucket", "left")
         unseen0 = self.default_idf * self.default_log_theta(0)
         unseen1 = self.default_idf * self.default_log_theta(1)
         present = F.col("_bucket").isNotNull()

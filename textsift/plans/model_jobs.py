@@ -12,7 +12,7 @@ from textsift.functions.calendar import utc_floor
 from textsift.operators import dataset as D
 from textsift.operators import evaluation as E
 from textsift.operators import mail as M
-from textsift.operators.classify import verdicts
+from textsift.operators.classify import score_both, verdicts
 from textsift.operators.util import top_k
 from textsift.operators.naive_bayes import (
     DEFAULT_WIDTH,
@@ -258,19 +258,26 @@ def evaluate_on_labeled_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _paired_test_scores(run) -> DataFrame:
-    keep = ["msg_id", "label", "text"]
-    d = run.score("dictionary", run.test, keep=keep)
-    t = run.score("tfidf", run.test, keep=["msg_id"])
-    return d.select(
-        *keep, F.col("prediction").alias("dictionary_prediction"), F.col("p_spam").alias("dictionary_p_spam")
-    ).join(t.select("msg_id", F.col("prediction").alias("tfidf_prediction"), F.col("p_spam").alias("tfidf_p_spam")), "msg_id")
+def _prediction(ham: str, spam: str):
+    return F.when(F.col(spam) > F.col(ham), F.lit(1)).otherwise(F.lit(0)).cast("long")
+
+
+def _paired(run, docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Both models' predictions and spam probabilities for documents, from one scoring pass."""
+    both = score_both(run.dictionary, run.tfidf, docs, "msg_id", keep=keep)
+    return both.select(
+        *keep,
+        _prediction("d_ham", "d_spam").alias("dictionary_prediction"),
+        _prediction("t_ham", "t_spam").alias("tfidf_prediction"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("d_ham") - F.col("d_spam")))).alias("dictionary_p_spam"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("t_ham") - F.col("t_spam")))).alias("tfidf_p_spam"),
+    )
 
 
 def misclassified_messages(spark: SparkSession, root: str) -> DataFrame:
     """Test messages that at least one model gets wrong, with both predictions."""
     run = train_models(spark, root, "misclassified_messages")
-    paired = _paired_test_scores(run)
+    paired = _paired(run, run.test, ["msg_id", "label", "text"])
     wrong = (F.col("dictionary_prediction") != F.col("label")) | (F.col("tfidf_prediction") != F.col("label"))
     return paired.where(wrong).select(
         "msg_id", "label", "text", "dictionary_prediction", "tfidf_prediction", "dictionary_p_spam", "tfidf_p_spam"
@@ -284,14 +291,8 @@ def model_disagreements(spark: SparkSession, root: str) -> DataFrame:
     unlabeled = M.subjects(tables(spark, root).mail_files.where(F.col("split") == "TEST")).select(
         "msg_id", "split", F.lit(None).cast("long").alias("label"), TX.normalize("subject").alias("text")
     )
-    docs = test_fold.unionByName(unlabeled)
-    keep = ["msg_id", "split", "label"]
-    d = run.score("dictionary", docs, keep=keep)
-    t = run.score("tfidf", docs, keep=["msg_id"])
-    paired = d.select(*keep, F.col("prediction").alias("dp"), F.col("p_spam").alias("dictionary_p_spam")).join(
-        t.select("msg_id", F.col("prediction").alias("tp"), F.col("p_spam").alias("tfidf_p_spam")), "msg_id"
-    )
-    return paired.where(F.col("dp") != F.col("tp")).select(
+    paired = _paired(run, test_fold.unionByName(unlabeled), ["msg_id", "split", "label"])
+    return paired.where(F.col("dictionary_prediction") != F.col("tfidf_prediction")).select(
         "msg_id", "split", "label", "dictionary_p_spam", "tfidf_p_spam"
     )
 
