@@ -61,10 +61,34 @@ class ModelRun:
         return self.model(name).score(docs, key, "text", keep)
 
     def scored_test(self, keep: list[str] | None = None) -> DataFrame:
-        """Both models' scores on the test fold: model, msg_id, label, ham_score, spam_score, p_spam, prediction."""
+        """Both models' scores on the test fold: keep columns, model, ham_score, spam_score, p_spam, prediction.
+
+        One scoring pass computes both models' scores; the two are then
+        unpivoted into one row per message and model.
+        """
+        from textsift.operators.classify import score_both
+
         keep = keep or ["msg_id", "label"]
-        parts = [self.score(m, self.test, keep=keep).withColumn("model", F.lit(m)) for m in MODELS]
-        return parts[0].unionByName(parts[1])
+        both = score_both(self.dictionary, self.tfidf, self.test, "msg_id", keep=keep)
+        rows = F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("model"), F.col(f"{p}_ham").alias("ham_score"),
+                             F.col(f"{p}_spam").alias("spam_score"))
+                    for name, p in (("dictionary", "d"), ("tfidf", "t"))
+                ]
+            )
+        )
+        long = both.select(*keep, rows.alias("s")).select(*keep, "s.*")
+        ham, spam = F.col("ham_score"), F.col("spam_score")
+        return long.select(
+            *keep,
+            "model",
+            "ham_score",
+            "spam_score",
+            (F.lit(1.0) / (F.lit(1.0) + F.exp(ham - spam))).alias("p_spam"),
+            F.when(spam > ham, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("prediction"),
+        )
 
 
 def train_models(
