@@ -161,3 +161,31 @@ def test_duplicate_groups_on_campaign_copies(spark):
     assert got[1].n_messages == 300 and got[1].msg_ids == list(range(1, 301))
     assert (got[1].n_train, got[1].n_test) == (150, 150)
     assert got[2000].msg_ids == [2000, 2001]
+
+
+def test_subject_campaigns(spark, folder):
+    import re as _re
+
+    import plain_models as R
+
+    labels = R.decided_labels(folder)
+    seen, per = set(), {}
+    for r in R.read(folder, "mail_files"):
+        if r["msg_id"] in seen:
+            continue
+        seen.add(r["msg_id"])
+        norm = R.normalize(subject(r["content"]))
+        if not norm:
+            continue
+        tpl = _re.sub(r"[0-9]+", "#", norm)
+        e = per.setdefault(tpl, [0, set(), 0, 0, 0])
+        lab = labels.get(r["msg_id"], (None,))[0]
+        e[0] += 1
+        e[1].add(norm)
+        e[2] += lab is not None
+        e[3] += lab == 1
+        e[4] += r["split"] == "TEST"
+    expected = {t: [e[0], len(e[1]), e[2], e[3], e[4]] for t, e in per.items() if e[0] >= 2}
+    got = {r.template: [r.n_messages, r.n_subjects, r.n_labeled, r.n_spam, r.n_test]
+           for r in mail_jobs.subject_campaigns(spark, folder).collect()}
+    assert got == expected

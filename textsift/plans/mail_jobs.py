@@ -271,3 +271,42 @@ def sender_domain_spam_rate(spark: SparkSession, root: str) -> DataFrame:
         F.col("n_spam").cast("long"),
         F.when(F.col("n_labeled") > 0, F.col("n_spam") / F.col("n_labeled")).alias("spam_share"),
     )
+
+
+def subject_campaigns(spark: SparkSession, root: str, min_messages: int = 2) -> DataFrame:
+    """Subject templates shared by several messages: campaigns that vary only their numbers.
+
+    A template is the normalized subject with every run of digits replaced by
+    '#', so 'Win 500 now' and 'WIN 750, now!' share 'win # now'. Messages are
+    grouped by template in two partial aggregations (template and subject,
+    then template), so a campaign holding a third of all mail is pre-counted
+    on every mapper. Templates of empty subjects are left out. Columns:
+    template, n_messages, n_subjects (distinct normalized subjects),
+    n_labeled, n_spam, spam_share, n_test.
+    """
+    subjects = M.subjects(tables(spark, root).mail_files).select(
+        "msg_id", "split", TX.normalize("subject").alias("normalized")
+    )
+    t = tables(spark, root)
+    decided = L.decided_labels(t.mail_labels, t.categories).select("msg_id", "label")
+    msgs = subjects.where(F.col("normalized") != "").join(decided, "msg_id", "left").withColumn(
+        "template", F.regexp_replace("normalized", r"[0-9]+", "#")
+    )
+    per_subject = msgs.groupBy("template", "normalized").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("label").isNotNull()).alias("labeled"),
+        F.count_if(F.col("label") == 1).alias("spam"),
+        F.count_if(F.col("split") == "TEST").alias("test"),
+    )
+    per_template = per_subject.groupBy("template").agg(
+        F.sum("n").cast("long").alias("n_messages"),
+        F.count("*").cast("long").alias("n_subjects"),
+        F.sum("labeled").cast("long").alias("n_labeled"),
+        F.sum("spam").cast("long").alias("n_spam"),
+        F.sum("test").cast("long").alias("n_test"),
+    )
+    return per_template.where(F.col("n_messages") >= min_messages).select(
+        "template", "n_messages", "n_subjects", "n_labeled", "n_spam",
+        F.when(F.col("n_labeled") > 0, F.col("n_spam") / F.col("n_labeled")).alias("spam_share"),
+        "n_test",
+    )
