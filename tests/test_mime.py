@@ -31,6 +31,11 @@ CASES = [
     (b"SUBJECT:   spaced\t\r\n\r\n", "spaced\t", ""),
     (b"Subject: caf\xe9 bad\n\nb\xffody", "caf� bad", "b�ody"),
     (b"Content-Type: MULTIPART/mixed;\n boundary=zz\nSubject: t\n\n--zz\r\nA\r\n--zz\r\nB\r\n", "t", "A\r"),
+    # A longer line starting like the delimiter comes first: the exact line is found later.
+    (b"Content-Type: multipart/mixed; boundary=b\nSubject: u\n\n--bX\n--b\nA\n--b--\n", "u", "A"),
+    (b"Content-Type: multipart/mixed; boundary=b\nSubject: v\n\nintro\n--b", "v", ""),
+    (b"Content-Type: multipart/mixed; boundary=b\nSubject: w\n\npreamble only\n", "w", "preamble only\n"),
+    (b"Content-Type: multipart/mixed; boundary=b\nSubject: x\n\n--b\n--b\n", "x", ""),
 ]
 DECODED = {1: ("Re: long topic", "Yes"), 3: ("中", "x"), 4: ("s", "one"), 5: ("s", "win"), 6: ("s", "a=b")}
 

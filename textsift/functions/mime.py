@@ -178,14 +178,52 @@ def first_part(body: Column | str, boundary: Column | str) -> Column:
 
 
 def with_views(df: DataFrame, content: str = "content", keep_parts: bool = False) -> DataFrame:
-    """Add ``subject`` and ``body`` of raw message bytes (see the module notes)."""
+    """Add ``subject`` and ``body`` of raw message bytes (see the module notes).
+
+    The first part of a multipart body is found with substring search on
+    staged columns: the first line starting with ``--boundary`` and, when that
+    line is exactly the delimiter, the next such line. Only when the first
+    such line is something else (a closing or longer line) does the row fall
+    back to the regular expression of ``first_part``, which must be compiled
+    per row because every message has its own boundary.
+    """
     parts = with_parts(df, content)
     parts = parts.withColumn("_ctype", content_type("_headers")).withColumn("_boundary", boundary_of("_ctype"))
-    b = F.col("_boundary")
-    out = parts.withColumn("subject", subject("_headers")).withColumn(
-        "body",
-        F.when(b.isNotNull() & F.col("_body").isNotNull(), first_part("_body", b)).otherwise(F.col("_body")),
+    b, raw = F.col("_boundary"), F.col("_body")
+    multipart = b.isNotNull() & raw.isNotNull()
+    delim = F.concat(F.lit("--"), b)
+    parts = parts.withColumn("_s", F.when(multipart, F.concat(F.lit("\n"), raw))).withColumn(
+        "_marker", F.concat(F.lit("\n"), delim)
+    )
+    s, marker = F.col("_s"), F.col("_marker")
+    parts = parts.withColumn(
+        "_open", F.when(multipart, F.call_function("locate", marker, s, F.lit(1))).otherwise(F.lit(0))
+    ).withColumn("_dlen", F.length(delim))
+    opened, dlen = F.col("_open"), F.col("_dlen")
+    parts = parts.withColumn("_after", F.when(opened > 0, F.substr(s, opened + dlen + 1, F.lit(2))))
+    after = F.col("_after")
+    parts = parts.withColumn(
+        "_start",
+        # -1: the delimiter is the last line (empty part); NULL: not an exact delimiter line.
+        F.when((after == "") | (after == "\r"), F.lit(-1))
+        .when(after.startswith("\n"), opened + dlen + 2)
+        .when(after == "\r\n", opened + dlen + 3),
+    )
+    start = F.col("_start")
+    parts = parts.withColumn(
+        "_close", F.when(start > 0, F.call_function("locate", marker, s, start - 1)).otherwise(F.lit(0))
+    )
+    close = F.col("_close")
+    body = (
+        F.when(~multipart | (opened == 0), raw)
+        .when(start == -1, F.lit(""))
+        .when(start.isNull(), first_part(raw, b))
+        .when(close > 0, F.substr(s, start, F.greatest(close - start, F.lit(0))))
+        .otherwise(F.substr(s, start))
     )
+    out = parts.withColumn("subject", subject("_headers")).withColumn("body", body)
+    helpers = ["_s", "_marker", "_open", "_dlen", "_after", "_start", "_close"]
+    out = out.drop(*helpers)
     if not keep_parts:
         out = out.drop("_text", "_headers", "_body", "_has_body", "_ctype", "_boundary")
     return out
