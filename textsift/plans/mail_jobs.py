@@ -241,10 +241,14 @@ def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tokenize_with_segmenter(spark: SparkSession, root: str, min_docs: int = 3) -> DataFrame:
-    """Subject terms with Han runs cut into multi-character words learned from all subjects: msg_id, tokens."""
+    """Subject terms with Han runs cut into multi-character words learned from all subjects: msg_id, tokens.
+
+    Subjects are decoded first (Han text usually travels inside encoded
+    words), then segmented with the words learned from the same subjects.
+    """
     from textsift.operators import segmenter
 
-    s = M.subjects(tables(spark, root).mail_files).select("msg_id", F.col("subject").alias("text"))
+    s = M.subjects(tables(spark, root).mail_files, decode=True).select("msg_id", F.col("subject").alias("text"))
     words = segmenter.learn_words(s, min_docs=min_docs)
     return segmenter.segment(s, words)
 
