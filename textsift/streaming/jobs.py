@@ -122,6 +122,8 @@ def run_verdict_counts(spark: SparkSession, source: str, model_dir: str, work: s
     """
     model = TfidfModel.load(spark, model_dir)
     versions = f"{work}/counts"
+    # The version this run wrote last; the first batch of a run finds it by listing.
+    written = {"last": None}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         scored = score_requests(batch, model)
@@ -130,11 +132,16 @@ def run_verdict_counts(spark: SparkSession, source: str, model_dir: str, work: s
             F.count_if(F.col("text") == "").alias("n_blank"),
             F.count_if(F.col("prediction") == 1).alias("n_spam"),
         )
-        previous = _latest_version(spark, versions, batch_id, COUNT_SCHEMA)
+        last = written["last"]
+        if last is not None and last < batch_id:
+            previous = spark.read.schema(COUNT_SCHEMA).parquet(f"{versions}/v={last}")
+        else:
+            previous = _latest_version(spark, versions, batch_id, COUNT_SCHEMA)
         merged = previous.unionByName(batch_counts).groupBy("client", "submit_day").agg(
             *[F.sum(c).cast("long").alias(c) for c in ("n_requests", "n_blank", "n_spam")]
         )
         merged.write.mode("overwrite").parquet(f"{versions}/v={batch_id}")
+        written["last"] = batch_id
 
     stream = unique_requests(read_stream(spark, source, "score_requests", pattern))
     _run(stream.writeStream.foreachBatch(each_batch), f"{work}/checkpoint")
