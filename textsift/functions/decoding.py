@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import base64
 import binascii
-import codecs
 import email
 import email.policy
 import quopri
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -26,15 +26,17 @@ from pyspark.sql.types import StringType
 _ENCODED_WORD = re.compile(r"=\?([^?\s*]+)(?:\*[^?\s]*)?\?([bBqQ])\?([^?\s]*)\?=")
 _BETWEEN_WORDS = re.compile(r"(=\?[^?\s]+\?[bBqQ]\?[^?\s]*\?=)[ \t\r\n]+(?==\?[^?\s]+\?[bBqQ]\?[^?\s]*\?=)")
 _FOLD = re.compile(r"\r?\n(?=[ \t])")
+_BLANK_LINE = re.compile(rb"(\r?\n\r?\n)")
 # An '=' in Q-encoded data that does not start a two-digit hex escape.
 _BAD_Q_ESCAPE = re.compile(r"=(?![0-9A-Fa-f]{2})")
 
 
 def _charset_ok(charset: str) -> bool:
+    """Whether the name is that of a text encoding; it may be any string a mail holds."""
     try:
-        codecs.lookup(charset)
+        b"a".decode(charset, errors="replace")
         return True
-    except LookupError:
+    except (LookupError, UnicodeError, ValueError):
         return False
 
 
@@ -52,7 +54,10 @@ def _decode_word(match: re.Match) -> str:
             raw = quopri.decodestring(data.replace("_", " ").encode("ascii"), header=False)
     except (binascii.Error, ValueError, UnicodeEncodeError):
         return match.group(0)
-    return raw.decode(charset, errors="replace")
+    try:
+        return raw.decode(charset, errors="replace")
+    except (UnicodeError, ValueError):
+        return match.group(0)
 
 
 def decode_subject_value(value: str | None) -> str | None:
@@ -77,11 +82,28 @@ def decoded_subject(raw_subject: Column | str) -> Column:
     return _decoded_subject_udf(c)
 
 
+def _leaves(msg: email.message.Message) -> Iterator[email.message.Message]:
+    """Parts that are not multipart, in order; attached messages are leaves of their own."""
+    if msg.get_content_maintype() != "multipart" or not msg.is_multipart():
+        yield msg
+        return
+    for part in msg.get_payload():
+        yield from _leaves(part)
+
+
+def _without_broken_headers(content: bytes) -> bytes:
+    """The message without header lines that have no colon, where the parser would end the headers."""
+    head, *rest = _BLANK_LINE.split(content, maxsplit=1)
+    if not rest or content.startswith((b"\n", b"\r\n")):  # no headers, or no body
+        return content
+    lines = head.split(b"\n")
+    kept = [line for k, line in enumerate(lines) if b":" in line or line[:1] in b" \t" or not k and line[:5] == b"From "]
+    return b"\n".join(kept) + b"".join(rest)
+
+
 def _first_text_leaf(msg: email.message.Message) -> email.message.Message | None:
     plain = html = None
-    for part in msg.walk():
-        if part.is_multipart():
-            continue
+    for part in _leaves(msg):
         ctype = part.get_content_type() if part.get("Content-Type") else "text/plain"
         if ctype == "text/plain" and plain is None:
             plain = part
@@ -114,8 +136,8 @@ def decode_body_text(content: bytes | None, has_body: bool) -> str | None:
     """
     if content is None or not has_body:
         return None
-    msg = email.message_from_bytes(bytes(content), policy=email.policy.compat32)
-    if not msg.is_multipart():
+    msg = email.message_from_bytes(_without_broken_headers(bytes(content)), policy=email.policy.compat32)
+    if msg.get_content_maintype() != "multipart" or not msg.is_multipart():
         maintype = msg.get_content_maintype() if msg.get("Content-Type") else "text"
         if maintype != "text":
             return None

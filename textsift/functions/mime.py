@@ -108,11 +108,12 @@ def has_body(text: Column | str) -> Column:
 
 
 # A header line named Subject, its value and its continuation lines. (?d) makes
-# \n the only line terminator, so a CR stays part of the line it ends.
+# \n the only line terminator, so a CR stays part of the line it ends. Possessive
+# quantifiers keep headers of any number of lines off the stack.
 _SUBJECT_LINE = r"(?dim)^subject:"
-_SUBJECT_VALUE = r"(?dim)^subject:[ \t]*(.*(?:\n[ \t].*)*)"
+_SUBJECT_VALUE = r"(?dim)^subject:[ \t]*+(.*+(?:\n[ \t].*+)*+)"
 _CONTENT_TYPE_LINE = r"(?dim)^content-type:"
-_CONTENT_TYPE_VALUE = r"(?dim)^content-type:[ \t]*(.*(?:\n[ \t].*)*)"
+_CONTENT_TYPE_VALUE = r"(?dim)^content-type:[ \t]*+(.*+(?:\n[ \t].*+)*+)"
 _BOUNDARY = r'(?is)\bboundary\s*=\s*(?:"([^"]*)"|([^\s";]+))'
 
 

@@ -66,15 +66,14 @@ NAMED_ENTITIES = {
 def html_to_text(html: Column | str) -> Column:
     """Readable text of HTML markup.
 
-    Scripts, styles and comments are removed with their content, every other
-    tag becomes a space, common and numeric entities are decoded (``&amp;``
+    Scripts, styles and comments are removed with their content, so a comment
+    within a word leaves the word whole; every other tag becomes a space, common and numeric entities are decoded (``&amp;``
     last, so ``&amp;lt;`` reads ``&lt;``), and white space runs collapse to one
     space. Text without markup is only whitespace-collapsed.
     """
     t = _c(html)
-    t = F.regexp_replace(t, _SCRIPT, " ")
-    t = F.regexp_replace(t, _STYLE, " ")
-    t = F.regexp_replace(t, _COMMENT, " ")
+    for removed in (_SCRIPT, _STYLE, _COMMENT):
+        t = F.regexp_replace(t, removed, "")
     t = F.regexp_replace(t, _TAG, " ")
     for entity, char in NAMED_ENTITIES.items():
         t = F.replace(t, F.lit(entity), F.lit(char))
@@ -90,8 +89,8 @@ def _decode_numeric_entities(t: Column) -> Column:
     first starts with one; that leading entity is swapped for its character.
     """
     pieces = F.split(t, r"(?=&#[xX]?[0-9A-Fa-f]+;)")
-    dec = r"^&#([0-9]{1,7});"
-    hexa = r"^&#[xX]([0-9A-Fa-f]{1,6});"
+    dec = r"^&#0*([0-9]{1,7});"
+    hexa = r"^&#[xX]0*([0-9A-Fa-f]{1,6});"
 
     def piece(p: Column) -> Column:
         return (

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsift.sources.storage import run_folder
+
 
 def is_correct(label: Column, prediction: Column) -> Column:
     """NULL without a label; otherwise true exactly when the prediction equals it (NULL prediction: false)."""
@@ -75,6 +77,10 @@ def auc(scored: DataFrame, group_col: str = "model", label: str = "label", score
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
     ranged = per_value.repartitionByRange(partitions, group_col, score).withColumn("_part", F.spark_partition_id())
+    # Written once: range bounds come from a sample, and another run could draw others.
+    folder = run_folder(scored.sparkSession, "auc")
+    ranged.write.parquet(folder)
+    ranged = scored.sparkSession.read.schema(ranged.schema).parquet(folder)
     part_totals = ranged.groupBy(group_col, "_part").agg(F.sum("neg").alias("_part_neg"))
     before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.withColumn("_neg_before_part", F.coalesce(F.sum("_part_neg").over(before), F.lit(0)))

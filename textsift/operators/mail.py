@@ -134,10 +134,9 @@ def duplicate_groups(mail_files: DataFrame, salt_buckets: int = 64) -> DataFrame
 
     Messages are keyed by a SHA-256 of their content plus its length, so the
     grouping shuffles 40 bytes per message instead of the bytes themselves.
-    Keys are counted first (a partial aggregation) and only messages whose key
-    occurs twice or more go on to have their ids gathered. A campaign may copy
-    one message thousands of times, so members are gathered per (key, salt)
-    first and only the per-salt partial lists meet in the final group.
+    A campaign may copy one message thousands of times, so members are gathered
+    per (key, salt) first and only the per-salt partial lists meet in the final
+    group.
 
     Columns: first_msg_id, n_messages, msg_ids (ascending), n_train, n_test.
     """
@@ -146,10 +145,8 @@ def duplicate_groups(mail_files: DataFrame, salt_buckets: int = 64) -> DataFrame
         .select("msg_id", "split", F.sha2(F.col("content"), 256).alias("digest"), "length")
         .dropDuplicates(["msg_id"])
     )
-    repeated = msgs.groupBy("digest", "length").count().where(F.col("count") >= 2).select("digest", "length")
-    members = msgs.join(repeated, ["digest", "length"], "left_semi")
     partial = (
-        members.withColumn("salt", F.pmod(F.xxhash64("msg_id"), F.lit(salt_buckets)))
+        msgs.withColumn("salt", F.pmod(F.xxhash64("msg_id"), F.lit(salt_buckets)))
         .groupBy("digest", "length", "salt")
         .agg(
             F.count("*").alias("n"),
@@ -166,7 +163,7 @@ def duplicate_groups(mail_files: DataFrame, salt_buckets: int = 64) -> DataFrame
         F.sum("n_train").alias("n_train"),
         F.sum("n_test").alias("n_test"),
     )
-    return groups.select(
+    return groups.where("n_messages >= 2").select(
         "first_msg_id",
         F.col("n_messages").cast("long"),
         "msg_ids",

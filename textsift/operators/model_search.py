@@ -93,6 +93,8 @@ def dictionary_variants(
     totals = vocab.groupBy("variant").agg(
         F.sum("tc0").alias("t0"), F.sum("tc1").alias("t1"), F.count("*").alias("vocabulary_size")
     )
+    # A variant whose vocabulary is empty scores by the priors alone.
+    totals = settings.select("variant").join(totals, "variant", "left").fillna(0)
     per_variant = F.broadcast(totals.join(doc_stats, "variant"))
     model = vocab.join(per_variant.select("variant", "t0", "t1", "vocabulary_size"), "variant").select(
         "variant",

@@ -99,9 +99,13 @@ def train_models(
     num_features: int = DEFAULT_WIDTH,
     min_df: int = 1,
     alpha: float = 1.0,
+    folder: str | None = None,
 ) -> ModelRun:
-    """Prepare examples, train both models on the 'train' fold, save them and load them back."""
-    folder = run_folder(spark, job)
+    """Prepare examples, train both models on the 'train' fold, save them and load them back.
+
+    They are saved under ``folder``, by default a new one for this run.
+    """
+    folder = folder or run_folder(spark, job)
     ex = materialize(examples(spark, root, view), f"{folder}/examples")
     train = ex.where(F.col("fold") == "train")
     train_dictionary(train, f"{folder}/models/dictionary", alpha=alpha, min_df=min_df)

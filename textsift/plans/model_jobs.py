@@ -11,6 +11,7 @@ from textsift.functions import text as TX
 from textsift.functions.calendar import utc_floor
 from textsift.operators import dataset as D
 from textsift.operators import evaluation as E
+from textsift.operators import labels as L
 from textsift.operators import mail as M
 from textsift.operators.classify import score_both, verdicts
 from textsift.operators.util import top_k
@@ -142,8 +143,11 @@ def score_tfidf_nb(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Train and save both models with their text settings: model, n_train, n_classes, num_features, smoothing."""
-    run = train_models(spark, root, "save_model")
+    """Train and save both models with their text settings: model, n_train, n_classes, num_features, smoothing.
+
+    Later jobs load them from ``<folder>/models``.
+    """
+    run = train_models(spark, root, "save_model", folder=folder)
     d, t = run.dictionary, run.tfidf
     rows = [
         ("dictionary", d.n_docs[0] + d.n_docs[1], 2, d.vocabulary_size, float(d.alpha)),
@@ -236,6 +240,27 @@ def classify_messages(run, mail_files: DataFrame) -> DataFrame:
     return verdicts(run.dictionary, run.tfidf, docs)
 
 
+def train_on_stored_lines(spark: SparkSession, lines: str, categories: DataFrame, models: str) -> None:
+    """Train both models on a folder of 'category, text' lines and save them under ``models``."""
+    stored = LN.read_labeled_line_files(spark, lines).where(F.col("text").isNotNull())
+    names = categories.select(F.col("category").alias("name"), "label")
+    labeled = stored.join(names, L.category_key(stored["category"]) == names["name"])
+    docs = labeled.select("label", TX.normalize("text").alias("text"))
+    train_dictionary(docs, f"{models}/dictionary")
+    train_tfidf(docs, f"{models}/tfidf")
+
+
+def classify_requests(spark: SparkSession, requests: DataFrame, models: str) -> DataFrame:
+    """Verdicts of both models saved under ``models`` for submitted subjects, one row per request_id.
+
+    Nothing is trained: only the saved models and ``requests`` are read.
+    """
+    unique = requests.dropDuplicates(["request_id"])
+    docs = unique.select(F.col("request_id").alias("msg_id"), "subject", TX.normalize("subject").alias("text"))
+    saved = DictionaryModel.load(spark, f"{models}/dictionary"), TfidfModel.load(spark, f"{models}/tfidf")
+    return verdicts(*saved, docs).withColumnRenamed("msg_id", "request_id")
+
+
 def evaluate_on_labeled_lines(spark: SparkSession, root: str) -> DataFrame:
     """Both models trained on the 'training' folder of labeled lines and evaluated on its 'test' folder."""
     t = tables(spark, root)

@@ -3,13 +3,10 @@
 Common design:
 
 * Sources are file streams over a folder of Parquet files (new files are new
-  data). ``maxFilesPerTrigger`` bounds each micro-batch.
-* Repeats are removed with ``dropDuplicatesWithinWatermark`` on the key, with
-  the watermark on the time rows arrive in (``arrived_at``, ``modified_at``).
-  Copies of a row are identical, so they share that time, and the state of a
-  key is dropped once the watermark passes it: state stays bounded while no
-  copy is missed. Event times such as ``submitted_at`` play no part in it, so
-  late requests are never dropped.
+  data). A micro-batch takes new files up to a number of bytes.
+* Repeats are removed with ``dropDuplicates`` on the key and no watermark, so a
+  row is never dropped for being late, be it by months. The state holds every key
+  seen; ``textsift.session`` keeps it in RocksDB, outside the JVM's heap.
 * Sinks are written in ``foreachBatch`` under the batch id with overwrite, so
   a batch replayed after a failure replaces its own output instead of adding
   to it; the query checkpoint records which batches are done.
@@ -32,18 +29,18 @@ from textsift.operators.classify import verdicts
 from textsift.operators.naive_bayes import DictionaryModel, TfidfModel
 from textsift.sources.tables import SCHEMAS
 
-DEDUP_DELAY = "1 day"
-
-
 def read_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (by default the file ``<table>.parquet``)."""
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", pattern or f"{table}.parquet")
-        .parquet(folder)
-    )
+                max_bytes_per_trigger: int = 10 << 30) -> DataFrame:
+    """Stream the rows of ``table`` in ``folder``.
+
+    By default these are in ``<table>.parquet``, a single file or a folder of part
+    files; ``pattern`` names files in ``folder`` itself instead.
+    """
+    stream = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_trigger)
+    if pattern:
+        return stream.option("pathGlobFilter", pattern).parquet(folder)
+    # Streams take a single file only by a glob.
+    return stream.parquet(f"{folder}/{table}.parque[t]")
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -81,9 +78,15 @@ REQUEST_SCHEMA = (
 )
 
 
-def unique_requests(requests: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def unique_requests(requests: DataFrame) -> DataFrame:
     """Drop retried requests (identical rows) from a request stream."""
-    return requests.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+    return requests.dropDuplicates(["request_id"])
+
+
+def latest_requests(batch: DataFrame) -> DataFrame:
+    """The last row to arrive of each request in a batch, which may hold retries."""
+    row = F.struct(*batch.columns)
+    return batch.groupBy("request_id").agg(F.max_by(row, "arrived_at").alias("row")).select("row.*")
 
 
 def score_requests(batch: DataFrame, model: TfidfModel | DictionaryModel) -> DataFrame:
@@ -216,7 +219,7 @@ def run_request_upsert(spark: SparkSession, source: str, model_dir: str, work: s
     table = f"{work}/verdicts"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = score_requests(batch, model).select(
+        scored = score_requests(latest_requests(batch), model).select(
             "request_id", "arrived_at", "client", "p_spam",
             F.when(F.col("prediction") == 1, "spam").otherwise("ham").alias("verdict"),
         )
@@ -292,9 +295,9 @@ def run_label_upsert(spark: SparkSession, source: str, categories: DataFrame, ma
 # ---------------------------------------------------------------- mail
 
 
-def unique_files(files: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def unique_files(files: DataFrame) -> DataFrame:
     """Drop repeated listings of a file (identical rows) from a mail stream."""
-    return files.withWatermark("modified_at", delay).dropDuplicatesWithinWatermark(["msg_id"])
+    return files.dropDuplicates(["msg_id"])
 
 
 def run_ingest_stream(spark: SparkSession, source: str, work: str, pattern: str | None = None) -> DataFrame:
@@ -302,9 +305,11 @@ def run_ingest_stream(spark: SparkSession, source: str, work: str, pattern: str
     sink = f"{work}/messages"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # else the stateful step runs again for the quarantine
         messages, quarantine = M.ingest_mail_files(batch)
         _write_batch(messages, sink, batch_id, ["split"])
         _write_batch(quarantine, f"{work}/quarantine", batch_id)
+        batch.unpersist()
 
     stream = unique_files(read_stream(spark, source, "mail_files", pattern))
     _run(stream.writeStream.foreachBatch(each_batch), f"{work}/checkpoint")
