@@ -9,11 +9,13 @@ of samples form bands; texts that agree on a band are candidates, and their exac
 weighted Jaccard similarity decides.
 
 Candidates are not compared all with all. Texts with equal shingles count as one.
-In every band's bucket one text is compared with the others; texts that link form
-a class, and then members of the smallest classes left in a bucket are compared
-with those of its other classes, until all are one class or have been compared.
-So no link between texts of different classes is lost, and a bucket of thousands
-of copies takes little more than one comparison each.
+In every band's bucket one text is compared with the others, and texts that link
+form a class. Texts of buckets that still hold several classes are then grouped by
+their rarest shingles, of which similar texts share one. In each of these groups
+members of the smallest classes are compared with those of the others, until all
+are one class or have been compared. So no link between candidates is lost, a
+bucket of thousands of copies takes little more than one comparison each, and a
+passage that many texts share does not lead to comparing them all.
 
 Texts of one to four words have a single shingle of all their words. Texts without
 words, null ones included, are alike to nothing and get a class of their own. Rows
@@ -197,32 +199,88 @@ def _similar(couples: DataFrame, shingles: DataFrame, min_similarity: float) ->
     return couples.mapInArrow(compare, "a long, b long")
 
 
-def _link(members: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame:
+def _rare_buckets(shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """``bucket`` and ``doc`` such that any two similar enough texts share a bucket of a rare shingle.
+
+    All texts sort their shingles alike, by how many texts have them. Texts as
+    similar as asked share one among the first that weigh more than what they may
+    differ in (prefix filtering), so common passages bring no texts together.
+    """
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (_mix(keys) >> np.uint64(42)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << 22, np.int64)
+        for batch in batches:
+            keys = np.frombuffer(b"".join(batch.column("keys").to_pylist()), np.uint64)
+            seen += np.bincount(slots(keys), minlength=len(seen))
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], names=["slot", "n"])
+
+    counts = shingles.select("keys").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    table = counts.where("n > 1").toArrow()  # 2**22 rows at most
+    often = np.ones(1 << 22, np.int32)
+    often[table["slot"].to_numpy()] = np.minimum(table["n"].to_numpy(), np.iinfo(np.int32).max)
+    shared = shingles.sparkSession.sparkContext.broadcast(often)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, buckets = [], []
+            for doc, keys, weights in zip(*(batch.column(c).to_pylist() for c in ("doc", "keys", "weights")), strict=True):
+                keys, weights = np.frombuffer(keys, np.uint64), np.frombuffer(weights, np.float32).astype(np.float64)
+                n = shared.value[slots(keys)]
+                order = np.lexsort((keys, n))
+                before = np.cumsum(weights[order]) - weights[order]
+                order = order[before <= (1 - min_similarity + 1e-6) * weights.sum()]
+                own = keys[order][n[order] > 1].view(np.int64)
+                docs.append(np.full(len(own), doc, np.int64))
+                buckets.append(own)
+            if docs:
+                columns = [pa.array(np.concatenate(x)) for x in (buckets, docs)]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "doc"])
+
+    return shingles.mapInArrow(first, "bucket long, doc long")
+
+
+def _mixed(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``members`` (bucket, doc) of buckets that hold several classes, with ``class`` and its ``size`` there."""
+    if roots is None:
+        members = members.withColumn("class", F.col("doc"))
+    else:
+        members = members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+        members = members.select("bucket", "doc", F.coalesce("root", "doc").alias("class"))
+    sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("size"))
+    classes = sizes.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    several = classes.where("low < high").select("bucket")
+    return stored(members.join(several, "bucket").join(sizes, ["bucket", "class"]), "near-members")
+
+
+def _link(members: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame | None:
     """``node`` and ``root`` of all texts linked within the buckets of ``members`` (bucket, doc)."""
-    roots = None
-    leaders = 1
-    members = members.withColumn("class", F.col("doc"))
-    while True:
-        # Only buckets of several classes are left; members of the smallest classes lead.
-        sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("size"))
-        classes = sizes.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-        mixed = members.join(classes.where("low < high").select("bucket"), "bucket").join(sizes, ["bucket", "class"])
-        mixed = stored(mixed, "near-members")
-        if mixed.isEmpty():
-            return roots
+    roots, leaders = None, 1
+    mixed = _mixed(members, roots)
+    while not mixed.isEmpty():
         order = Window.partitionBy("bucket").orderBy("size", F.xxhash64("doc", "bucket"))
         lead = mixed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
         lead = stored(lead.select("bucket", F.col("doc").alias("a"), F.col("class").alias("a_class")), "near-leaders")
         couples = mixed.join(lead, "bucket").where("class <> a_class").select("a", F.col("doc").alias("b"))
         couples = couples.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = _similar(couples, shingles, min_similarity)
-        roots = connected_components(
-            links if roots is None else links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        )
-        rest = mixed.select("bucket", "doc").join(lead.select("bucket", F.col("a").alias("doc")), ["bucket", "doc"], "left_anti")
-        members = rest.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-        members = members.select("bucket", "doc", F.coalesce("root", "doc").alias("class"))
-        leaders *= 8
+        before = roots
+        if before is not None:
+            links = links.union(before.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        roots = connected_components(links)
+        led = lead.select("bucket", F.col("a").alias("doc"))
+        rest = mixed.select("bucket", "doc").join(led, ["bucket", "doc"], "left_anti")
+        if before is None:
+            # What the bands' first texts leave apart meets again over rare shingles.
+            apart = _mixed(mixed.select("bucket", "doc"), roots).select("doc").distinct()
+            rest = _rare_buckets(shingles.join(apart, "doc", "left_semi"), min_similarity)
+        else:
+            leaders *= 4
+        mixed = _mixed(rest, roots)
+    return roots
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
