@@ -9,13 +9,13 @@ of samples form bands; texts that agree on a band are candidates, and their exac
 weighted Jaccard similarity decides.
 
 Candidates are not compared all with all. Texts with equal shingles count as one.
-In every band's bucket one text is compared with the others, and texts that link
-form a class. Texts of buckets that still hold several classes are then grouped by
-their rarest shingles, of which similar texts share one. In each of these groups
-members of the smallest classes are compared with those of the others, until all
-are one class or have been compared. So no link between candidates is lost, a
-bucket of thousands of copies takes little more than one comparison each, and a
-passage that many texts share does not lead to comparing them all.
+Shingles that no other candidate has bound a text's similarity from above, which
+rules most couples out unseen. In every band's bucket the text with the least of
+its own is compared with the others, and texts that link form a class. In buckets
+that still hold several classes, members of the smallest ones are compared with
+those of the others, more in each round, until all are one class or have been
+compared or ruled out. So no link between candidates is lost, and a bucket of
+thousands of copies takes little more than one comparison each.
 
 Texts of one to four words have a single shingle of all their words. Texts without
 words, null ones included, are alike to nothing and get a class of their own. Rows
@@ -76,9 +76,13 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 
 def weighted_shingles(texts: list[str | None], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text, ascending, with their weights, and each text's number of them."""
-    words, counts = hashed_words([t or "" for t in texts])
+    return shingles_of_words(*hashed_words([t or "" for t in texts]), idf)
+
+
+def shingles_of_words(words: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``weighted_shingles`` of texts given as the hashes of all their words and each text's number of words."""
     n = np.where(counts > 0, np.maximum(counts - SHINGLE_WORDS + 1, 1), 0)
-    text = np.repeat(np.arange(len(texts)), n)
+    text = np.repeat(np.arange(len(counts)), n)
     start = np.arange(len(text)) + np.repeat(np.cumsum(counts) - counts - (np.cumsum(n) - n), n)
     end = np.repeat(np.cumsum(counts), n)
     key, weight, size = np.zeros(len(text), np.uint64), np.zeros(len(text), np.float32), np.zeros(len(text), np.float32)
@@ -96,7 +100,7 @@ def weighted_shingles(texts: list[str | None], idf: np.ndarray) -> tuple[np.ndar
     new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
     weight = np.add.reduceat((weight / np.maximum(size, 1))[order], new) if len(key) else weight
     key = key[new]
-    per_text = np.bincount((key >> np.uint64(50)).astype(np.int64), minlength=len(texts))
+    per_text = np.bincount((key >> np.uint64(50)).astype(np.int64), minlength=len(counts))
     return key & np.uint64((1 << 50) - 1), weight, per_text
 
 
@@ -152,22 +156,47 @@ def signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     return docs.mapInArrow(sign_all, "doc_id long, same array<long>, bands array<long>")
 
 
-def _shingled(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """doc_id with its shingles and their weights as binary arrays."""
+def _hashed(docs: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``doc``, ``words`` (their hashes, a third of the size of its shingles) and the ``weight`` of all shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _CHUNK):
                 rows = batch.slice(at, _CHUNK)
-                keys, weights, sizes = weighted_shingles(rows.column("text").to_pylist(), shared.value)
-                ends = np.cumsum(sizes)[:-1]
-                parts = ([x.tobytes() for x in np.split(y, ends)] for y in (keys, weights))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), *(pa.array(p, pa.binary()) for p in parts)], names=["doc", "keys", "weights"]
-                )
+                words, counts = hashed_words([t or "" for t in rows.column("text").to_pylist()])
+                _, weights, sizes = shingles_of_words(words, counts, shared.value)
+                total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights, len(sizes))
+                parts = [w.tobytes() for w in np.split(words.astype(np.uint32), np.cumsum(counts)[:-1])]
+                columns = [rows.column("doc_id"), pa.array(parts, pa.binary()), pa.array(total)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "words", "weight"])
+
+    return docs.mapInArrow(encode, "doc long, words binary, weight double")
+
 
-    return docs.mapInArrow(shingle, "doc long, keys binary, weights binary")
+def _shingles(words: list[bytes], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``weighted_shingles`` of texts in the form of ``_hashed``."""
+    counts = np.fromiter((len(w) // 4 for w in words), np.int64, len(words))
+    return shingles_of_words(np.frombuffer(b"".join(words), np.uint32).astype(np.uint64), counts, idf)
+
+
+def _common_weights(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``doc``, its ``weight`` and ``common``, the weight of those of its shingles that other ``texts`` have too."""
+    shared = texts.sparkSession.sparkContext.broadcast(idf)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _CHUNK):
+                rows = batch.slice(at, _CHUNK)
+                keys, weights, sizes = _shingles(rows.column("words").to_pylist(), shared.value)
+                docs = np.repeat(rows.column("doc").to_numpy(), sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.view(np.int64), docs, weights)], names=["key", "doc", "weight"])
+
+    shingles = texts.select("doc", "words").mapInArrow(weigh, "key long, doc long, weight float")
+    own = shingles.groupBy("key").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"), F.max("weight").alias("own"))
+    own = own.where("doc = last").groupBy("doc").agg(F.sum("own").alias("own"))
+    common = F.col("weight") - F.coalesce("own", F.lit(0.0))
+    return texts.select("doc", "weight").join(own, "doc", "left").select("doc", "weight", common.alias("common"))
 
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -178,108 +207,70 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(shared / (a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64) - shared))
 
 
-def _similar(couples: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame:
+def _similar(couples: DataFrame, texts: DataFrame, idf: np.ndarray, min_similarity: float) -> DataFrame:
     """The ``couples`` (a, b) whose weighted Jaccard similarity is high enough."""
+    shared = couples.sparkSession.sparkContext.broadcast(idf)
+
+    def side(rows: pa.RecordBatch, name: str) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Shingles and weights of one side's texts, worked out once for each text."""
+        _, first, place = np.unique(rows.column(name).to_numpy(), return_index=True, return_inverse=True)
+        keys, weights, sizes = _shingles(rows.column(f"{name}_words").take(pa.array(first)).to_pylist(), shared.value)
+        ends = np.cumsum(sizes)[:-1]
+        texts = list(zip(np.split(keys, ends), np.split(weights, ends), strict=True))
+        return [texts[i] for i in place]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [
-                [
-                    (np.frombuffer(k, np.uint64), np.frombuffer(w, np.float32))
-                    for k, w in zip(batch.column(f"{s}_keys").to_pylist(), batch.column(f"{s}_weights").to_pylist(), strict=True)
-                ]
-                for s in "ab"
-            ]
-            alike = [weighted_jaccard(x, y) >= min_similarity for x, y in zip(*sides, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    for side in "ab":
-        columns = F.col("doc").alias(side), F.col("keys").alias(f"{side}_keys"), F.col("weights").alias(f"{side}_weights")
-        couples = couples.join(shingles.select(*columns), side)
-    return couples.mapInArrow(compare, "a long, b long")
-
-
-def _rare_buckets(shingles: DataFrame, min_similarity: float) -> DataFrame:
-    """``bucket`` and ``doc`` such that any two similar enough texts share a bucket of a rare shingle.
-
-    All texts sort their shingles alike, by how many texts have them. Texts as
-    similar as asked share one among the first that weigh more than what they may
-    differ in (prefix filtering), so common passages bring no texts together.
-    """
-
-    def slots(keys: np.ndarray) -> np.ndarray:
-        return (_mix(keys) >> np.uint64(42)).astype(np.int64)
+            for at in range(0, batch.num_rows, _CHUNK):
+                rows = batch.slice(at, _CHUNK)
+                alike = [weighted_jaccard(x, y) >= min_similarity for x, y in zip(side(rows, "a"), side(rows, "b"), strict=True)]
+                yield rows.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << 22, np.int64)
-        for batch in batches:
-            keys = np.frombuffer(b"".join(batch.column("keys").to_pylist()), np.uint64)
-            seen += np.bincount(slots(keys), minlength=len(seen))
-        found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], names=["slot", "n"])
-
-    counts = shingles.select("keys").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    table = counts.where("n > 1").toArrow()  # 2**22 rows at most
-    often = np.ones(1 << 22, np.int32)
-    often[table["slot"].to_numpy()] = np.minimum(table["n"].to_numpy(), np.iinfo(np.int32).max)
-    shared = shingles.sparkSession.sparkContext.broadcast(often)
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, buckets = [], []
-            for doc, keys, weights in zip(*(batch.column(c).to_pylist() for c in ("doc", "keys", "weights")), strict=True):
-                keys, weights = np.frombuffer(keys, np.uint64), np.frombuffer(weights, np.float32).astype(np.float64)
-                n = shared.value[slots(keys)]
-                order = np.lexsort((keys, n))
-                before = np.cumsum(weights[order]) - weights[order]
-                order = order[before <= (1 - min_similarity + 1e-6) * weights.sum()]
-                own = keys[order][n[order] > 1].view(np.int64)
-                docs.append(np.full(len(own), doc, np.int64))
-                buckets.append(own)
-            if docs:
-                columns = [pa.array(np.concatenate(x)) for x in (buckets, docs)]
-                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "doc"])
-
-    return shingles.mapInArrow(first, "bucket long, doc long")
+    for name in "ab":
+        couples = couples.join(texts.select(F.col("doc").alias(name), F.col("words").alias(f"{name}_words")), name)
+    return couples.mapInArrow(compare, "a long, b long")
 
 
 def _mixed(members: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """``members`` (bucket, doc) of buckets that hold several classes, with ``class`` and its ``size`` there."""
+    """``members`` of buckets that hold several classes, with ``class`` and its ``size`` there."""
     if roots is None:
         members = members.withColumn("class", F.col("doc"))
     else:
         members = members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-        members = members.select("bucket", "doc", F.coalesce("root", "doc").alias("class"))
+        members = members.withColumn("class", F.coalesce("root", "doc")).drop("root")
     sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("size"))
     classes = sizes.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     several = classes.where("low < high").select("bucket")
     return stored(members.join(several, "bucket").join(sizes, ["bucket", "class"]), "near-members")
 
 
-def _link(members: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame | None:
-    """``node`` and ``root`` of all texts linked within the buckets of ``members`` (bucket, doc)."""
+def _link(members: DataFrame, texts: DataFrame, idf: np.ndarray, min_similarity: float) -> DataFrame | None:
+    """``node`` and ``root`` of all texts linked within the buckets of ``members``.
+
+    ``members`` has bucket, band (the bucket's place in ``bands``), doc, bands, weight and common.
+    """
     roots, leaders = None, 1
     mixed = _mixed(members, roots)
     while not mixed.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("size", F.xxhash64("doc", "bucket"))
-        lead = mixed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
-        lead = stored(lead.select("bucket", F.col("doc").alias("a"), F.col("class").alias("a_class")), "near-leaders")
-        couples = mixed.join(lead, "bucket").where("class <> a_class").select("a", F.col("doc").alias("b"))
-        couples = couples.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = _similar(couples, shingles, min_similarity)
-        before = roots
-        if before is not None:
-            links = links.union(before.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        order = Window.partitionBy("bucket").orderBy("size", F.desc(F.col("common") / F.col("weight")), "doc")
+        lead = mixed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders).drop("rank", "band", "size")
+        lead = stored(lead, "near-leaders")
+        a, b = lead.alias("a"), mixed.alias("b")
+        most = F.least("a.common", "b.common")  # what the two may share at most
+        possible = most * (1 + min_similarity) >= (F.col("a.weight") + F.col("b.weight")) * (min_similarity * (1 - 1e-6))
+        near = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.class") != F.col("b.class")) & possible
+        if roots is not None:
+            # Texts that share several buckets are compared in the first of them.
+            before = (F.slice(f"{side}.bands", F.lit(1), F.col("b.band")) for side in "ab")
+            near &= ~F.arrays_overlap(*before)
+        couples = a.join(b, near).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
+        links = _similar(couples, texts, idf, min_similarity)
+        if roots is not None:
+            links = links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = connected_components(links)
-        led = lead.select("bucket", F.col("a").alias("doc"))
-        rest = mixed.select("bucket", "doc").join(led, ["bucket", "doc"], "left_anti")
-        if before is None:
-            # What the bands' first texts leave apart meets again over rare shingles.
-            apart = _mixed(mixed.select("bucket", "doc"), roots).select("doc").distinct()
-            rest = _rare_buckets(shingles.join(apart, "doc", "left_semi"), min_similarity)
-        else:
-            leaders *= 4
+        rest = mixed.drop("class", "size").join(lead.select("bucket", "doc"), ["bucket", "doc"], "left_anti")
         mixed = _mixed(rest, roots)
+        leaders *= 16
     return roots
 
 
@@ -291,12 +282,14 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     # Equal texts count as one, the one with the smallest id.
     equal = signed.groupBy("same").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
     equal = stored(equal, "distinct-texts")
-    buckets = equal.select("doc", F.explode("bands").alias("bucket"))
+    buckets = equal.select("doc", "bands", F.posexplode("bands").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(buckets.join(shared, "bucket"), "buckets")
     candidates = docs.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    shingles = stored(_shingled(candidates, idf), "shingles")
-    roots = _link(members, shingles, min_similarity)
+    texts = stored(_hashed(candidates.dropDuplicates(["doc_id"]), idf), "words")
+    # A text with too much of its own is like no other.
+    weights = _common_weights(texts, idf).where(F.col("common") >= F.col("weight") * (min_similarity * (1 - 1e-6)))
+    roots = _link(members.join(weights, "doc"), texts, idf, min_similarity)
 
     classes = equal.select("same", "doc")
     if roots is not None:
