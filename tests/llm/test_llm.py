@@ -156,6 +156,28 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert empty.count() == 0
 
 
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
+    """Copies with edits of every strength, so that many couples lie on either side of the limit."""
+    rng, texts = random.Random(4), []
+    for group in range(3):
+        base = prose(group, 200).split()
+        for k in range(40):
+            texts.append(" ".join(f"edit{group}x{k}x{i}" if rng.random() < k / 800 else w for i, w in enumerate(base)))
+    docs = documents(spark, texts)
+    keys, weights, sizes = near_duplicates.weighted_shingles(texts, near_duplicates.word_weights(docs))
+    ends = np.cumsum(sizes)[:-1]
+    sides = list(zip(np.split(keys, ends), np.split(weights, ends), strict=True))
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if near_duplicates.weighted_jaccard(sides[a], sides[b]) >= 0.8:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    assert 3 < len(set(expected)) < 110
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [got[k] for k in range(len(texts))] == expected
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     a, b = prose(1, 400), prose(1, 400) + " " + prose(2, 200)
     idf = np.ones(near_duplicates.WORD_SLOTS, np.float32)
