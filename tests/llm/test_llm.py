@@ -96,10 +96,10 @@ def test_toxicity_learns_a_pair_that_only_together_is_toxic(spark):
         one, two = draw.random() < 0.5, draw.random() < 0.5
         words = [prose(draw.randrange(50), 5), "zig" if one else "", "zag" if two else ""]
         rows.append((k, " ".join(words), int(one and two)))
-    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labelled = toxicity.hash_terms(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     machine = toxicity.learn_toxicity(labelled)
     asked = documents(spark, ["a zig zag", "a zig b", "b zag", None, ""])
-    scores = [r.score for r in toxicity.score_toxicity(asked, machine).orderBy("doc_id").collect()]
+    scores = [r.score for r in toxicity.score_toxicity(toxicity.hash_terms(asked), machine).orderBy("doc_id").collect()]
     assert scores[0] > 0.5 > 0.3 > max(scores[1:3])
     assert scores[3] == scores[4]
     assert toxicity.learn_toxicity(labelled.limit(0)).bias < 0

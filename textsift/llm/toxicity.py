@@ -18,10 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.llm.tables import held_out, read
+from textsift.llm.tables import held_out, read, stored
 from textsift.llm.words import hashed_words
 
 BUCKETS = 1 << 20
@@ -52,31 +53,31 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def _terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(text, bucket) couples without repeats."""
-    hashes, counts = hashed_words([t or "" for t in texts])
-    rows = np.repeat(np.arange(len(texts)), counts)
-    couples = np.unique(rows * BUCKETS + (hashes % BUCKETS).astype(np.int64))
-    return couples // BUCKETS, couples % BUCKETS
+def hash_terms(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``terms``, the buckets of the text's distinct words, in place of ``text``."""
+    kept = [c for c in docs.columns if c not in ("text", "terms")]
 
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros((2, BUCKETS), np.int64)
-    for batch in batches:
-        for at in range(0, batch.num_rows, _CHUNK):
-            rows = batch.slice(at, _CHUNK)
-            texts, buckets = _terms(rows.column("text").to_pylist())
-            toxic = np.array(rows.column("toxic").to_pylist())[texts]
-            for label in (0, 1):
-                seen[label] += np.bincount(buckets[toxic == label], minlength=BUCKETS)
-    found = np.flatnonzero(seen.sum(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(s[found]) for s in seen)], names=["bucket", "n0", "n1"])
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _CHUNK):
+                rows = batch.slice(at, _CHUNK)
+                hashes, counts = hashed_words([t or "" for t in rows.column("text").to_pylist()])
+                texts = np.repeat(np.arange(rows.num_rows), counts)
+                couples = np.unique(texts * BUCKETS + (hashes % BUCKETS).astype(np.int64))
+                ends = np.searchsorted(couples, np.arange(rows.num_rows + 1) * BUCKETS).astype(np.int32)
+                buckets = pa.array((couples % BUCKETS).astype(np.int32))
+                lists = pa.ListArray.from_arrays(pa.array(ends), buckets)
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), lists], names=[*kept, "terms"])
+
+    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
+    needed = docs.select(*kept, F.col("text").cast("string"))
+    return needed.mapInArrow(terms, ", ".join([*fields, "terms array<int>"]))
 
 
 def _choose_terms(labelled: DataFrame, totals: list[int]) -> np.ndarray:
     """Buckets whose document counts differ most between the labels."""
-    counts = labelled.mapInArrow(_count, "bucket long, n0 long, n1 long")
-    counts = counts.groupBy("bucket").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    terms = labelled.select("toxic", F.explode("terms").alias("bucket"))
+    counts = terms.groupBy("bucket").agg(F.sum(1 - F.col("toxic")).alias("n0"), F.sum("toxic").alias("n1"))
     n = F.col("n0") + F.col("n1")
     ratio = F.lit(0.0)
     for k, total in enumerate(totals):
@@ -122,12 +123,12 @@ def _fit(x: np.ndarray, y: np.ndarray, factors: int, epochs: int, seed: int) ->
 def learn_toxicity(
     labelled: DataFrame, fit_rows: int = FIT_ROWS, factors: int = 8, epochs: int = 20, seed: int = 0
 ) -> FactorizationMachine:
-    """Fit on ``labelled`` (text, toxic 0 or 1); rows with a null label are left out.
+    """Fit on ``labelled`` (terms, toxic 0 or 1); rows with a null label are left out.
 
     Term counts come from all rows. The machine itself is fitted on ``fit_rows``
     of them at most.
     """
-    labelled = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+    labelled = labelled.select("terms", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     by_label = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     totals = [by_label.get(0, 0), by_label.get(1, 0)]
     feature = np.full(BUCKETS, -1, np.int16)
@@ -137,31 +138,22 @@ def learn_toxicity(
     chosen = _choose_terms(labelled, totals)
     feature[chosen] = np.arange(len(chosen))
 
-    def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, buckets = _terms(batch.column("text").to_pylist())
-            known = feature[buckets] >= 0
-            features = np.split(
-                feature[buckets[known]], np.searchsorted(texts[known], np.arange(1, batch.num_rows)).astype(int)
-            )
-            columns = [batch.column("toxic"), pa.array([f.tolist() for f in features], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["toxic", "features"])
-
     share = fit_rows / sum(totals)
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = labelled.mapInArrow(sparse, "toxic int, features array<int>").limit(fit_rows).collect()
-    rows.sort(key=lambda r: (r["toxic"], r["features"]))  # the same fit whatever order the rows arrive in
+        labelled = labelled.where(F.pmod(F.xxhash64("terms"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = F.array_intersect("terms", F.lit(chosen.tolist()).cast("array<int>"))
+    rows = labelled.select("toxic", F.array_sort(known).alias("terms")).limit(fit_rows).collect()
+    rows.sort(key=lambda r: (r["toxic"], r["terms"]))  # the same fit whatever order the rows arrive in
     x = np.zeros((len(rows), len(chosen)), np.uint8)
     for k, row in enumerate(rows):
-        x[k, row["features"]] = 1
+        x[k, feature[row["terms"]]] = 1
     bias, weights, pairs = _fit(x, np.array([r["toxic"] for r in rows], np.float64), factors, epochs, seed)
     return FactorizationMachine(feature, bias, weights, pairs)
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
-    """``docs`` without its text, with ``score`` (0 to 1) and ``predicted`` (0 or 1)."""
-    kept = [c for c in docs.columns if c not in ("text", "score", "predicted")]
+    """``docs`` without its terms, with ``score`` (0 to 1) and ``predicted`` (0 or 1)."""
+    kept = [c for c in docs.columns if c not in ("terms", "score", "predicted")]
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,21 +161,24 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, _CHUNK):
                 rows = batch.slice(at, _CHUNK)
-                texts, buckets = _terms(rows.column("text").to_pylist())
-                features = model.feature[buckets]
+                terms = rows.column("terms")
+                texts = np.repeat(np.arange(rows.num_rows), pc.list_value_length(terms).to_numpy())
+                features = model.feature[terms.flatten().to_numpy()]
                 known = features >= 0
                 scores = model.score(texts[known], features[known], rows.num_rows)
                 columns = [*(rows.column(c) for c in kept), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, "score", "predicted"])
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    needed = docs.select(*kept, F.col("text").cast("string"))
-    return needed.mapInArrow(score, f"{fields}, score double, predicted int")
+    return docs.select(*kept, "terms").mapInArrow(score, f"{fields}, score double, predicted int")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a quarter of them is held out from learning."""
     docs = read(spark, root, "documents").select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
+    docs = stored(hash_terms(docs), "toxicity-terms")
     labels = read(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    machine = learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    # Labels grow with the documents, so they are merged, not broadcast, at every size.
+    labelled = docs.where(~F.col("held_out")).join(labels.where("toxic IS NOT NULL").hint("merge"), "doc_id")
+    machine = learn_toxicity(stored(labelled.select("terms", "toxic"), "toxicity-labelled"))
     return score_toxicity(docs, machine)
