@@ -117,4 +117,6 @@ def score_documents(docs: DataFrame) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much every document reads like those labelled as good."""
     labels = read(spark, root, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("target"))
-    return score_documents(read(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id", "left"))
+    # Labels grow with the documents, so they are merged, not broadcast, at every size.
+    docs = read(spark, root, "documents").select("doc_id", "text").join(labels.hint("merge"), "doc_id", "left")
+    return score_documents(docs)
