@@ -144,12 +144,13 @@ def test_pipelines_on_mail(spark, sf001, tmp_path):
 
 def test_variants_match_single_models(spark, corpus, models):
     train, test = corpus
-    tr = train.select(F.lit(1).alias("variant"), "label", "text")
+    tr = train.select(F.lit(1).alias("part"), "label", "text")
+    trains_on = spark.createDataFrame([(1, 1)], "variant int, part int")
     te = test.select(F.lit(1).alias("variant"), F.col("doc_id").alias("key"), F.lit(0).cast("long").alias("label"), "text")
     sd = spark.createDataFrame([(1, 1)], "variant int, min_df int")
     st = spark.createDataFrame([(1, 500000)], "variant int, num_features long")
-    d, sizes = dictionary_variants(tr, te, sd)
-    t, _ = tfidf_variants(tr, te, st)
+    d, sizes = dictionary_variants(tr, trains_on, te, sd)
+    t, _ = tfidf_variants(tr, trains_on, te, st)
     assert sizes.collect()[0].vocabulary_size == 6
     for scored, expected in ((d, DICTIONARY), (t, TFIDF)):
         rows = {r.key: r for r in scored.collect()}

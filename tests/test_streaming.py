@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -84,6 +86,31 @@ def test_request_upsert_replay(spark, sf001, models, tmp_path):
     assert {r.request_id: r.arrived_at for r in rows} == expected
 
 
+def test_request_upsert_touches_no_earlier_file_and_replays_alike(spark, sf001, models, tmp_path):
+    src, staged, work = tmp_path / "landing", tmp_path / "staged", tmp_path / "work"
+    src.mkdir()
+    staged.mkdir()
+    files = _land(pq.read_table(f"{sf001}/score_requests.parquet"), staged, "arrived_at", parts=2)
+
+    def run():
+        return sorted(S.run_request_upsert(spark, str(src), models["dictionary"], str(work), pattern="*.parquet").collect())
+
+    def written():
+        return {f: f.stat().st_mtime_ns for f in (work / "verdicts").rglob("*.parquet")}
+
+    files[0].rename(src / files[0].name)
+    run()
+    before = written()
+    files[1].rename(src / files[1].name)
+    table = run()
+    after = written()
+    assert before.items() < after.items()
+    # As if the run had ended before the last batch was marked as done.
+    for mark in ("1", ".1.crc"):
+        (work / "checkpoint" / "commits" / mark).unlink()
+    assert run() == table
+
+
 def test_ingest_stream_equals_batch(spark, sf001, tmp_path):
     table = pq.read_table(f"{sf001}/mail_files.parquet")
     work = str(tmp_path / "work")
@@ -104,8 +131,10 @@ def test_label_upsert_any_order(spark, sf001, tmp_path):
     work = str(tmp_path / "work")
     out = _two_runs(tmp_path, shuffled, "msg_id",
                     lambda src: S.run_label_upsert(spark, src, categories, files, work, pattern="*.parquet"))
-    expected, _ = L.resolve_labels(spark.read.parquet(f"{sf001}/mail_labels.parquet"), categories, files)
+    expected, bad = L.resolve_labels(spark.read.parquet(f"{sf001}/mail_labels.parquet"), categories, files)
     assert sorted(out.collect()) == sorted(expected.collect())
+    quarantined = spark.read.parquet(f"{work}/quarantine").drop("batch_id")
+    assert Counter(quarantined.collect()) == Counter(bad.collect())
 
 
 def test_verdict_counts_restart(spark, sf001, models, tmp_path):

@@ -53,12 +53,8 @@ def resolve_labels(mail_labels: DataFrame, categories: DataFrame, mail_files: Da
     return labels, quarantine
 
 
-def decide(valid: DataFrame, keep_undecided: bool = False) -> DataFrame:
-    """Per msg_id, the label of the latest valid records, or none when they disagree.
-
-    With ``keep_undecided`` a message whose latest records disagree keeps a row
-    with NULL label, category and time.
-    """
+def decide(valid: DataFrame) -> DataFrame:
+    """Per msg_id, the label of the latest valid records; no row when they disagree."""
     latest_hi = F.max(F.struct("labeled_at", "label", "category_name"))
     latest_lo = F.max(F.struct(F.col("labeled_at"), (-F.col("label")).alias("neg_label")))
     agg = valid.groupBy("msg_id").agg(
@@ -66,13 +62,11 @@ def decide(valid: DataFrame, keep_undecided: bool = False) -> DataFrame:
         latest_lo.alias("lo"),
         F.count("*").alias("n_records"),
     )
-    agreed = F.col("hi.label") == -F.col("lo.neg_label")
-    rows = agg if keep_undecided else agg.where(agreed)
-    return rows.select(
+    return agg.where(F.col("hi.label") == -F.col("lo.neg_label")).select(
         "msg_id",
-        F.when(agreed, F.col("hi.label")).alias("label"),
-        F.when(agreed, F.col("hi.category_name")).alias("category"),
-        F.when(agreed, F.col("hi.labeled_at")).alias("labeled_at"),
+        F.col("hi.label").alias("label"),
+        F.col("hi.category_name").alias("category"),
+        F.col("hi.labeled_at").alias("labeled_at"),
         F.col("n_records").cast("long"),
     )
 

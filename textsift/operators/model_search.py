@@ -1,14 +1,11 @@
 """Train and score many Naive Bayes variants in one pass.
 
 Cross-validation folds, learning-curve sizes, minimum document frequencies and
-hash widths are all *variants* of the same model. Instead of a loop of separate
-training jobs, every training document is tagged with the variants it trains
-(one row per variant) and every scored document with the variant that scores
-it; the counts of all variants come from one partial aggregation keyed by
-``(variant, term)`` or ``(variant, bucket)``, and scoring joins on the same
-keys. Per-variant totals (a handful of numbers per variant) travel in a table
-with one row per variant, broadcast because its size is the number of
-variants.
+hash widths are all *variants* of the same model. Training documents fall into
+*parts*, and each variant trains on some of them. Every document is counted once,
+for its part; the counts of a variant are the sums over its parts. Scoring joins
+on ``(variant, term)`` or ``(variant, bucket)``. Tables with one row per variant
+or per variant and part are broadcast: their size is what the caller lists.
 
 The formulas are those of :mod:`textsift.operators.naive_bayes`.
 """
@@ -23,6 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from textsift.functions import text as TX
 from textsift.functions.hashing import TERM_SEED, murmur3_batch
+from textsift.operators.util import occurrences_and_presence
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
@@ -54,10 +52,13 @@ def _check_variants_have_both_classes(doc_stats: DataFrame) -> None:
         raise ValueError(f"variants without documents of both classes: {[r[0] for r in bad]}")
 
 
-def _doc_stats(train: DataFrame, alpha: float) -> DataFrame:
-    stats = train.groupBy("variant").agg(
+def _doc_stats(train: DataFrame, trains_on: DataFrame, alpha: float) -> DataFrame:
+    by_part = train.groupBy("part").agg(
         F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")
     )
+    stats = by_part.join(F.broadcast(trains_on), "part").groupBy("variant").agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1")
+    )
     n = F.col("n0") + F.col("n1")
     return stats.withColumn("log_prior_0", F.log((F.col("n0") + alpha) / (n + 2 * alpha))).withColumn(
         "log_prior_1", F.log((F.col("n1") + alpha) / (n + 2 * alpha))
@@ -65,28 +66,27 @@ def _doc_stats(train: DataFrame, alpha: float) -> DataFrame:
 
 
 def dictionary_variants(
-    train: DataFrame, test: DataFrame, settings: DataFrame, alpha: float = 1.0
+    train: DataFrame, trains_on: DataFrame, test: DataFrame, settings: DataFrame, alpha: float = 1.0
 ) -> tuple[DataFrame, DataFrame]:
     """Train and score dictionary models per variant.
 
-    ``train``: variant, label, text (one row per training document and variant).
+    ``train``: part, label, text. ``trains_on``: variant, part.
     ``test``: variant, key, label, text. ``settings``: variant, min_df.
     Returns ``(scored, sizes)``: scored rows (variant, key, label, ham_score,
     spam_score, p_spam, prediction) and vocabulary sizes (variant,
     vocabulary_size).
     """
-    doc_stats = _doc_stats(train, alpha)
+    doc_stats = _doc_stats(train, trains_on, alpha)
     _check_variants_have_both_classes(doc_stats)
-    toks = train.select("variant", "label", TX.tokenize("text").alias("_t"))
-    occ = toks.select("variant", "label", F.explode("_t").alias("term"), F.lit(1).alias("_occ"), F.lit(0).alias("_doc"))
-    pres = toks.select(
-        "variant", "label", F.explode(F.array_distinct("_t")).alias("term"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc")
-    )
-    counts = occ.unionByName(pres).groupBy("variant", "term").agg(
+    rows = occurrences_and_presence(train, TX.tokenize("text"), "string", "term", ["part", "label"])
+    by_part = rows.where(F.col("term").isNotNull()).groupBy("part", "term").agg(
         _class_sum("_occ", 0).alias("tc0"),
         _class_sum("_occ", 1).alias("tc1"),
         F.sum("_doc").alias("df"),
     )
+    counts = by_part.join(F.broadcast(trains_on), "part").groupBy("variant", "term").agg(
+        *[F.sum(c).alias(c) for c in ("tc0", "tc1", "df")]
+    )
     vocab = counts.join(F.broadcast(settings.select("variant", "min_df")), "variant").where(
         F.col("df") >= F.col("min_df")
     )
@@ -116,30 +116,31 @@ def dictionary_variants(
 
 
 def tfidf_variants(
-    train: DataFrame, test: DataFrame, settings: DataFrame, alpha: float = 1.0
+    train: DataFrame, trains_on: DataFrame, test: DataFrame, settings: DataFrame, alpha: float = 1.0
 ) -> tuple[DataFrame, DataFrame]:
     """Train and score hashed TF-IDF models per variant.
 
-    ``train``: variant, label, text. ``test``: variant, key, label, text.
+    ``train``: part, label, text. ``trains_on``: variant, part.
+    ``test``: variant, key, label, text.
     ``settings``: variant, num_features. Returns ``(scored, sizes)`` with
     sizes = (variant, n_buckets) — the buckets with df > 0.
     """
     widths = F.broadcast(settings.select("variant", F.col("num_features").cast("long")))
-    doc_stats = _doc_stats(train, alpha)
+    doc_stats = _doc_stats(train, trains_on, alpha)
     _check_variants_have_both_classes(doc_stats)
-    hashed = train.select("variant", "label", signed_term_hashes(TX.tokenize("text")).alias("_h")).join(
-        widths, "variant"
-    )
-    b = hashed.select(
-        "variant", "label", F.transform("_h", lambda h: F.pmod(h, F.col("num_features"))).alias("_b")
-    )
-    occ = b.select("variant", "label", F.explode("_b").alias("bucket"), F.lit(1).alias("_occ"), F.lit(0).alias("_doc"))
-    pres = b.select(
-        "variant", "label", F.explode(F.array_distinct("_b")).alias("bucket"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc")
-    )
-    stats = occ.unionByName(pres).groupBy("variant", "bucket").agg(
+    # Terms of a document may share a bucket, so document counts are taken per width.
+    uses = trains_on.join(widths, "variant")
+    hashed = train.select("part", "label", signed_term_hashes(TX.tokenize("text")).alias("_h")).join(
+        F.broadcast(uses.select("part", "num_features").distinct()), "part"
+    )
+    buckets = F.transform("_h", lambda h: F.pmod(h, F.col("num_features")))
+    rows = occurrences_and_presence(hashed, buckets, "bigint", "bucket", ["part", "num_features", "label"])
+    by_part = rows.where(F.col("bucket").isNotNull()).groupBy("part", "num_features", "bucket").agg(
         _class_sum("_occ", 0).alias("c0"), _class_sum("_occ", 1).alias("c1"), F.sum("_doc").alias("df")
     )
+    stats = by_part.join(F.broadcast(uses), ["part", "num_features"]).groupBy("variant", "bucket").agg(
+        *[F.sum(c).alias(c) for c in ("c0", "c1", "df")]
+    )
     n_train = F.col("n0") + F.col("n1")
     weighted = stats.join(F.broadcast(doc_stats.select("variant", "n0", "n1")), "variant").select(
         "variant",

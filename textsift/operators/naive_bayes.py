@@ -40,7 +40,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from textsift.functions import text as TX
 from textsift.functions.hashing import murmur3_batch, TERM_SEED
-from textsift.operators.util import scalar_row
+from textsift.operators.util import occurrences_and_presence, scalar_row
 
 DEFAULT_WIDTH = 500_000
 # Largest bucket table broadcast to every task; a table of width W has at most W rows.
@@ -229,20 +229,14 @@ def term_counts(docs: DataFrame, text_col: str = "text", label_col: str = "label
 def _term_stats(docs: DataFrame, text_col: str, label_col: str, settings: TextSettings | None) -> DataFrame:
     """term_counts plus one row with a NULL term whose doc counts are the class sizes."""
     settings = settings or TextSettings()
-    toks = docs.select(F.col(label_col).alias("_label"), _tokens(F.col(text_col), settings).alias("_tokens"))
-    occ = toks.select("_label", F.explode("_tokens").alias("term"), F.lit(1).alias("_occ"), F.lit(0).alias("_doc"))
-    pres = toks.select(
-        "_label", F.explode(F.array_distinct("_tokens")).alias("term"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc")
-    )
-    # Every document also counts once under a NULL term: the class sizes come
-    # out of the same aggregation, pre-summed on every mapper.
-    per_doc = toks.select("_label", F.lit(None).cast("string").alias("term"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc"))
-    both = occ.unionByName(pres).unionByName(per_doc)
+    # Class sizes come out of the same aggregation, pre-summed on every mapper.
+    labeled = docs.withColumnRenamed(label_col, "_label")
+    rows = occurrences_and_presence(labeled, _tokens(F.col(text_col), settings), "string", "term", ["_label"])
 
     def class_sum(value: str, c: int) -> Column:
         return F.sum(F.when(F.col("_label") == c, F.col(value)).otherwise(0)).cast("long")
 
-    return both.groupBy("term").agg(
+    return rows.groupBy("term").agg(
         class_sum("_occ", 0).alias("term_count_0"),
         class_sum("_occ", 1).alias("term_count_1"),
         class_sum("_doc", 0).alias("doc_count_0"),
@@ -511,20 +505,14 @@ def bucket_stats(docs: DataFrame, num_features: int, text_col: str = "text", lab
     one row with a NULL bucket whose ``df_0``/``df_1`` are the class sizes.
     """
     settings = settings or TextSettings()
-    b = docs.select(
-        F.col(label_col).alias("_label"),
-        bucket_array(_tokens(F.col(text_col), settings), num_features).alias("_b"),
-    )
-    occ = b.select("_label", F.explode("_b").alias("bucket"), F.lit(1).alias("_occ"), F.lit(0).alias("_doc"))
-    pres = b.select(
-        "_label", F.explode(F.array_distinct("_b")).alias("bucket"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc")
-    )
-    per_doc = b.select("_label", F.lit(None).cast("int").alias("bucket"), F.lit(0).alias("_occ"), F.lit(1).alias("_doc"))
+    labeled = docs.withColumnRenamed(label_col, "_label")
+    buckets = bucket_array(_tokens(F.col(text_col), settings), num_features)
+    rows = occurrences_and_presence(labeled, buckets, "int", "bucket", ["_label"])
 
     def class_sum(value: str, c: int) -> Column:
         return F.sum(F.when(F.col("_label") == c, F.col(value)).otherwise(0)).cast("long")
 
-    return occ.unionByName(pres).unionByName(per_doc).groupBy("bucket").agg(
+    return rows.groupBy("bucket").agg(
         F.sum("_doc").cast("long").alias("df"),
         class_sum("_occ", 0).alias("count_0"),
         class_sum("_occ", 1).alias("count_1"),

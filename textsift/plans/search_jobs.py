@@ -37,6 +37,11 @@ def _variant_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataF
     return spark.createDataFrame(rows, schema)
 
 
+def _trains_on(spark: SparkSession, rows: list[tuple[int, int]]) -> DataFrame:
+    """Which parts of the training documents each variant learns from."""
+    return _variant_table(spark, rows, "variant int, part int")
+
+
 def cross_validate_models(spark: SparkSession, root: str, folds: int = CV_FOLDS) -> DataFrame:
     """Five-fold cross-validation of both models over all labeled training mail.
 
@@ -44,13 +49,13 @@ def cross_validate_models(spark: SparkSession, root: str, folds: int = CV_FOLDS)
     k trains on the other folds and scores fold k.
     """
     ex = _examples(spark, root, "cross_validate_models").withColumn("k", (F.col("bucket") % folds).cast("int"))
-    ks = F.array(*[F.lit(k) for k in range(folds)])
-    train = ex.select(F.explode(ks).alias("variant"), "k", "label", "text").where(F.col("variant") != F.col("k"))
+    train = ex.select(F.col("k").alias("part"), "label", "text")
+    others = _trains_on(spark, [(k, part) for k in range(folds) for part in range(folds) if part != k])
     test = ex.select(F.col("k").alias("variant"), "key", "label", "text")
     settings_d = _variant_table(spark, [(k, 1) for k in range(folds)], "variant int, min_df int")
     settings_t = _variant_table(spark, [(k, 500000) for k in range(folds)], "variant int, num_features long")
-    d, _ = dictionary_variants(train.drop("k"), test, settings_d)
-    t, _ = tfidf_variants(train.drop("k"), test, settings_t)
+    d, _ = dictionary_variants(train, others, test, settings_d)
+    t, _ = tfidf_variants(train, others, test, settings_t)
     scored = d.withColumn("model", F.lit("dictionary")).unionByName(t.withColumn("model", F.lit("tfidf")))
     return _metrics(scored.withColumnRenamed("variant", "k"), ["model", "k"]).withColumn("k", F.col("k").cast("int"))
 
@@ -60,10 +65,10 @@ def tune_min_df(spark: SparkSession, root: str, min_dfs: list[int] | None = None
     min_dfs = min_dfs or MIN_DFS
     ex = _examples(spark, root, "tune_min_df")
     variants = F.array(*[F.lit(m) for m in min_dfs])
-    train = ex.where(F.col("fold") == "train").select(F.explode(variants).alias("variant"), "label", "text")
+    train = ex.where(F.col("fold") == "train").select(F.lit(0).alias("part"), "label", "text")
     test = ex.where(F.col("fold") == "test").select(F.explode(variants).alias("variant"), "key", "label", "text")
     settings = _variant_table(spark, [(m, m) for m in min_dfs], "variant int, min_df int")
-    scored, sizes = dictionary_variants(train, test, settings)
+    scored, sizes = dictionary_variants(train, _trains_on(spark, [(m, 0) for m in min_dfs]), test, settings)
     m = _metrics(scored, ["variant"]).join(sizes, "variant")
     return m.select(
         F.col("variant").cast("int").alias("min_df"), "vocabulary_size", "n", "tp", "fp", "fn", "tn",
@@ -76,10 +81,10 @@ def tune_num_features(spark: SparkSession, root: str, widths: list[int] | None =
     widths = widths or WIDTHS
     ex = _examples(spark, root, "tune_num_features")
     variants = F.array(*[F.lit(w) for w in widths])
-    train = ex.where(F.col("fold") == "train").select(F.explode(variants).alias("variant"), "label", "text")
+    train = ex.where(F.col("fold") == "train").select(F.lit(0).alias("part"), "label", "text")
     test = ex.where(F.col("fold") == "test").select(F.explode(variants).alias("variant"), "key", "label", "text")
     settings = _variant_table(spark, [(w, w) for w in widths], "variant int, num_features long")
-    scored, sizes = tfidf_variants(train, test, settings)
+    scored, sizes = tfidf_variants(train, _trains_on(spark, [(w, 0) for w in widths]), test, settings)
     m = _metrics(scored, ["variant"]).join(sizes, "variant")
     return m.select(
         F.col("variant").cast("long").alias("num_features"), "n_buckets", "n", "tp", "fp", "fn", "tn",
@@ -92,15 +97,18 @@ def learning_curve(spark: SparkSession, root: str, train_pcts: list[int] | None
     train_pcts = train_pcts or TRAIN_PCTS
     ex = _examples(spark, root, "learning_curve")
     variants = F.array(*[F.lit(p) for p in train_pcts])
-    train = ex.select(F.explode(variants).alias("variant"), "bucket", "label", "text").where(
-        F.col("bucket") < F.col("variant")
-    ).drop("bucket")
+    # A row's part is the smallest training share that takes it.
+    part = F.array_min(F.filter(variants, lambda p: F.col("bucket") < p))
+    train = ex.select(part.alias("part"), "label", "text").where(F.col("part").isNotNull())
+    up_to = _trains_on(spark, [(p, part) for p in train_pcts for part in train_pcts if part <= p])
     test = ex.where(F.col("bucket") >= 70).select(F.explode(variants).alias("variant"), "key", "label", "text")
-    n_train = train.groupBy("variant").agg(F.count("*").cast("long").alias("n_train"))
+    n_train = train.groupBy("part").count().join(F.broadcast(up_to), "part").groupBy("variant").agg(
+        F.sum("count").alias("n_train")
+    )
     sd = _variant_table(spark, [(p, 1) for p in train_pcts], "variant int, min_df int")
     st = _variant_table(spark, [(p, 500000) for p in train_pcts], "variant int, num_features long")
-    d, _ = dictionary_variants(train, test, sd)
-    t, _ = tfidf_variants(train, test, st)
+    d, _ = dictionary_variants(train, up_to, test, sd)
+    t, _ = tfidf_variants(train, up_to, test, st)
     scored = d.withColumn("model", F.lit("dictionary")).unionByName(t.withColumn("model", F.lit("tfidf")))
     m = _metrics(scored, ["model", "variant"]).join(n_train, "variant")
     return m.select(

@@ -10,6 +10,9 @@ Common design:
 * Sinks are written in ``foreachBatch`` under the batch id with overwrite, so
   a batch replayed after a failure replaces its own output instead of adding
   to it; the query checkpoint records which batches are done.
+* Keyed tables are kept as changes: a batch adds its rows and touches no file of
+  an earlier one, so it costs the same however large the table is. Reading the
+  table picks the row that counts for each key.
 * Models are loaded once per run, before the query starts.
 
 Each ``run_*`` function runs its query until the available input is consumed
@@ -83,10 +86,10 @@ def unique_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def latest_requests(batch: DataFrame) -> DataFrame:
-    """The last row to arrive of each request in a batch, which may hold retries."""
-    row = F.struct(*batch.columns)
-    return batch.groupBy("request_id").agg(F.max_by(row, "arrived_at").alias("row")).select("row.*")
+def latest_requests(requests: DataFrame) -> DataFrame:
+    """The last row to arrive of each request; of rows that arrived together, the greatest."""
+    last = F.max(F.struct("arrived_at", F.struct(*requests.columns).alias("row")))
+    return requests.groupBy("request_id").agg(last.alias("last")).select("last.row.*")
 
 
 def score_requests(batch: DataFrame, model: TfidfModel | DictionaryModel) -> DataFrame:
@@ -173,123 +176,63 @@ def _latest_version(spark: SparkSession, versions: str, before: int | None, sche
 # ---------------------------------------------------------------- keyed upserts
 
 
-def _upsert(spark: SparkSession, table: str, staging: str, batch_id: int, updates: DataFrame, key: str,
-            order_cols: list[str], partitions: int) -> None:
-    """Merge ``updates`` into a keyed table, rewriting only the hash partitions the batch touches.
-
-    For each key the row greatest in ``order_cols`` wins, so merging the same
-    batch twice gives the same table. The merged rows are first written to a
-    staging folder of the batch; a replay finds them there complete and only
-    redoes the rewrite of the touched partitions.
-    """
-    part = F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int")
-    stage = f"{staging}/batch_id={batch_id}"
-    if not _path_exists(spark, f"{stage}/_SUCCESS"):
-        incoming = updates.withColumn("part", part)
-        touched = [r[0] for r in incoming.select("part").distinct().collect()]
-        if not touched:
-            return
-        if _path_exists(spark, table):
-            current = spark.read.parquet(table).where(F.col("part").isin(touched))
-            combined = current.unionByName(incoming)
-        else:
-            combined = incoming
-        ordering = F.struct(
-            *[F.col(c).alias(f"_order{i}") for i, c in enumerate(order_cols)],
-            F.struct(*[F.col(c) for c in combined.columns]).alias("row"),
-        )
-        winner = combined.groupBy("part", key).agg(F.max(ordering).alias("_w")).select("_w.row.*")
-        winner.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
-
-
 VERDICT_COLUMNS = ["request_id", "arrived_at", "client", "p_spam", "verdict"]
 VERDICT_SCHEMA = "request_id long, arrived_at timestamp, client string, p_spam double, verdict string"
 
 
 def run_request_upsert(spark: SparkSession, source: str, model_dir: str, work: str,
-                       pattern: str | None = None, partitions: int = 16) -> DataFrame:
-    """Merge each scored batch of requests into a verdict table keyed by request_id.
+                       pattern: str | None = None) -> DataFrame:
+    """Keep a verdict table keyed by request_id current with each scored batch of requests.
 
     A new request_id is inserted; an existing one is replaced only by a row
     with a later ``arrived_at``; replaying a batch leaves the table unchanged.
     """
     model = DictionaryModel.load(spark, model_dir)
-    table = f"{work}/verdicts"
+    changes = f"{work}/verdicts"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         scored = score_requests(latest_requests(batch), model).select(
             "request_id", "arrived_at", "client", "p_spam",
             F.when(F.col("prediction") == 1, "spam").otherwise("ham").alias("verdict"),
         )
-        _upsert(spark, table, f"{work}/staging", batch_id, scored, "request_id", ["arrived_at"], partitions)
+        _write_batch(scored, changes, batch_id)
 
     stream = read_stream(spark, source, "score_requests", pattern)
     _run(stream.writeStream.foreachBatch(each_batch), f"{work}/checkpoint")
-    return _read_sink(spark, table, VERDICT_COLUMNS, VERDICT_SCHEMA)
+    return latest_requests(_read_sink(spark, changes, VERDICT_COLUMNS, VERDICT_SCHEMA))
 
 
-LABEL_COLUMNS = ["msg_id", "label", "category", "labeled_at", "n_records"]
-LABEL_SCHEMA = "msg_id long, label long, category string, labeled_at timestamp, n_records long"
+RECORD_COLUMNS = ["msg_id", "category", "labeled_at", "labeler", "label", "category_name"]
+RECORD_SCHEMA = (
+    "msg_id long, category string, labeled_at timestamp, labeler string, label long, category_name string"
+)
 
 
 def run_label_upsert(spark: SparkSession, source: str, categories: DataFrame, mail_files: DataFrame, work: str,
-                     pattern: str | None = None, partitions: int = 16) -> DataFrame:
+                     pattern: str | None = None) -> DataFrame:
     """Keep the label table current as label records arrive, in any order.
 
-    Valid records are kept, once each, in a record table partitioned by a hash
-    of msg_id; each batch re-decides the labels of the partitions it touches
-    (latest records decide, disagreement gives none). Invalid and orphan
-    records go to quarantine under the batch id.
+    Each distinct record is kept once, under the batch that brought it first:
+    valid ones in ``records``, invalid and orphan ones in ``quarantine``. The
+    latest valid records of a message decide its label; disagreement gives none.
     """
-    records_table = f"{work}/records"
-    labels_table = f"{work}/labels"
-    known = mail_files.select("msg_id").distinct()
+    known = mail_files.select("msg_id").distinct().withColumn("_known", F.lit(True))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = L.classify_records(batch, categories).join(
-            known.withColumn("_known", F.lit(True)), "msg_id", "left"
-        )
-        bad = classified.where(F.col("label").isNull() | F.col("_known").isNull()).select(
-            F.sha2(F.to_json(F.struct("msg_id", "category", "labeled_at", "labeler")), 256).alias("record_key"),
-            "msg_id", "category", "labeled_at", "labeler",
-            F.when(F.col("label").isNull(), "invalid_category").otherwise("orphan").alias("reason"),
-        )
-        # Keyed by the whole record, so a repeat arriving in a later batch is quarantined once.
-        _upsert(spark, f"{work}/quarantine", f"{work}/staging/quarantine", batch_id, bad, "record_key", [], partitions)
-        valid = classified.where(F.col("label").isNotNull() & F.col("_known").isNotNull()).select(
-            "msg_id", "category", "labeled_at", "labeler", "label", "category_name"
-        )
-        part = F.pmod(F.xxhash64("msg_id"), F.lit(partitions)).cast("int")
-        incoming = valid.withColumn("part", part)
-        touched = [r[0] for r in incoming.select("part").distinct().collect()]
-        if not touched:
-            return
-        stage = f"{work}/staging/batch_id={batch_id}"
-        if not _path_exists(spark, f"{stage}/records/_SUCCESS"):
-            if _path_exists(spark, records_table):
-                current = spark.read.parquet(records_table).where(F.col("part").isin(touched))
-                combined = current.unionByName(incoming)
-            else:
-                combined = incoming
-            combined.dropDuplicates().write.mode("overwrite").parquet(f"{stage}/records")
-        staged = spark.read.parquet(f"{stage}/records")
-        if not _path_exists(spark, f"{stage}/labels/_SUCCESS"):
-            L.decide(staged, keep_undecided=True).withColumn("part", part).write.mode("overwrite").parquet(
-                f"{stage}/labels"
-            )
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(
-            records_table
-        )
-        decided = spark.read.parquet(f"{stage}/labels")
-        decided.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(
-            labels_table
+        batch = batch.persist()  # else the stateful step runs again for the quarantine
+        classified = L.classify_records(batch, categories).join(known, "msg_id", "left")
+        valid = F.col("label").isNotNull() & F.col("_known").isNotNull()
+        reason = F.when(F.col("label").isNull(), "invalid_category").otherwise("orphan").alias("reason")
+        _write_batch(classified.where(valid).select(*RECORD_COLUMNS), f"{work}/records", batch_id)
+        _write_batch(
+            classified.where(~valid).select("msg_id", "category", "labeled_at", "labeler", reason),
+            f"{work}/quarantine", batch_id,
         )
+        batch.unpersist()
 
-    stream = read_stream(spark, source, "mail_labels", pattern)
+    stream = read_stream(spark, source, "mail_labels", pattern).dropDuplicates()
     _run(stream.writeStream.foreachBatch(each_batch), f"{work}/checkpoint")
-    return _read_sink(spark, labels_table, LABEL_COLUMNS, LABEL_SCHEMA).where(F.col("label").isNotNull())
+    return L.decide(_read_sink(spark, f"{work}/records", RECORD_COLUMNS, RECORD_SCHEMA))
 
 
 # ---------------------------------------------------------------- mail
