@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -113,6 +114,41 @@ def test_language_model_prefers_texts_like_the_target(spark):
     assert (got[30].n_words, got[30].score, got[31].score) == (0, 0.0, 0.0)
 
 
+def plain_scores(texts: list[str | None], target: list[bool]) -> list[float]:
+    """Scores by counts in plain dictionaries."""
+    split = [(t or "").split() for t in texts]
+    words, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for ws, model in zip(split, target, strict=True):
+        words[model].update(ws)
+        pairs[model].update(zip(ws, ws[1:]))
+    vocabulary, scores = len(words[0] | words[1]) + 1, []
+    for ws, own in zip(split, target, strict=True):
+        own_words, own_pairs, losses = Counter(ws), Counter(zip(ws, ws[1:])), [0.0, 0.0]
+        for model in (0, 1):
+            mine = own == model
+            total = words[model].total() - len(ws) * mine + vocabulary
+            for k, w in enumerate(ws):
+                p = (words[model][w] - own_words[w] * mine + 1) / total
+                before = words[model][ws[k - 1]] - own_words[ws[k - 1]] * mine if k else 0
+                if before:
+                    pair = ws[k - 1], w
+                    p = 0.6 * min(1, (pairs[model][pair] - own_pairs[pair] * mine) / before) + 0.4 * p
+                losses[model] -= math.log(p) / len(ws)
+        scores.append(losses[0] - losses[1])
+    return scores
+
+
+def test_language_model_counts_every_bigram_of_a_large_vocabulary(spark):
+    """1.2 million distinct bigrams, and texts that share only some of theirs."""
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(60_000)}" for _ in range(4000)) for _ in range(300)]
+    texts += [" ".join(texts[k].split()[:50]) for k in range(0, 300, 3)] + [None, "w1"]
+    target = [k % 2 == 1 for k in range(len(texts))]
+    rows = documents(spark, texts).withColumn("target", F.col("doc_id") % 2 == 1).repartition(3)
+    got = {r.doc_id: r.score for r in language_model.score_documents(rows).collect()}
+    assert [got[k] for k in range(len(texts))] == pytest.approx(plain_scores(texts, target), abs=1e-9)
+
+
 def test_urls_follow_the_longest_rule_and_mined_combinations(spark):
     urls = [
         "http://A.com/x", "https://example.com/en/1", "http://www.example.com/en/1?q", "http://b.net/es/2",

@@ -2,13 +2,16 @@
 
 A target model (of texts one wants more of) and a background model (of all other
 texts) have the same form: word bigrams interpolated with word frequencies over
-one shared vocabulary of hashed words. A document's score is the mean over its
-words of the background model's loss minus the target model's: the higher, the
-more it reads like the target. A document's own counts are taken out of the model
-it belongs to, so none vouches for itself.
+one shared vocabulary. A document's score is the mean over its words of the
+background model's loss minus the target model's: the higher, the more it reads
+like the target. A document's own counts are taken out of the model it belongs to,
+so none vouches for itself.
 
-Words and bigrams are counted in 2**20 slots each, over all documents. The models
-are thus four arrays of fixed size whatever the corpus.
+Every word and bigram of the corpus has a count of its own, under a 64-bit hash. The
+counts are dealt over parts by hash, as many as the corpus needs, and never lie in
+one place together. Documents are handled in groups: a group sends each part its
+distinct words and bigrams with their counts and gets back those of the whole corpus.
+So a word found everywhere is sent once a group, not once a document.
 
 Texts that are null or have no word get score 0. Without target texts the target
 model knows nothing and all words cost it the same.
@@ -19,104 +22,183 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.llm.tables import read
-from textsift.llm.words import hashed_words
+from textsift.llm.tables import read, stored
+from textsift.llm.words import LongWordHashes, hashed_words
 
-SLOTS = 1 << 20
 #: Weight of the bigram estimate against the word frequency.
 BIGRAM_WEIGHT = 0.6
-_CHUNK = 500
+#: Words of a group of documents, and of the groups that one part of the counts answers for.
+GROUP_WORDS, PART_WORDS = 1 << 19, 1 << 22
+MIN_PARTS = 64
+_CHUNK = 100
 
 
-def _slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's number of words, the word slots, and the slots of each word with the one before it."""
-    hashes, counts = hashed_words([t or "" for t in texts])
-    words = hashes % np.uint64(SLOTS)
-    before = np.concatenate([[0], words[:-1]]).astype(np.uint64)
-    starts = (np.cumsum(counts) - counts)[counts > 0]
-    before[starts] = SLOTS  # the start of a text
-    mixed = (before * np.uint64(0x9E3779B97F4A7C15) + words) * np.uint64(0xBF58476D1CE4E5B9)
-    return counts, words.astype(np.int64), (mixed >> np.uint64(44)).astype(np.int64)
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0, compressed byte by byte: all lowest bytes first, then the next ones."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros((2, 2 * SLOTS), np.int64)
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents in groups: their ids and numbers of words, the distinct words, and all words as places among these."""
+
+    def group() -> pa.RecordBatch:
+        places, vocabulary = pd.factorize(np.concatenate([w for _, w, _ in held]))
+        columns = [pa.concat_arrays([i for i, _, _ in held]), pa.array(np.concatenate([n for _, _, n in held]))]
+        columns = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+        columns += [pa.array([_pack(x)], pa.binary()) for x in (vocabulary, places)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array([len(places)])], names=["doc_ids", "counts", "vocabulary", "words", "size"])
+
+    held, size = [], 0
     for batch in batches:
         for at in range(0, batch.num_rows, _CHUNK):
             rows = batch.slice(at, _CHUNK)
-            counts, words, pairs = _slots(rows.column("text").to_pylist())
-            target = np.repeat(np.array(rows.column("target").to_pylist(), np.int64), counts)
-            for model in (0, 1):
-                of_model = target == model
-                np.add.at(seen[model], words[of_model], 1)
-                np.add.at(seen[model], pairs[of_model] + SLOTS, 1)
-    slots = np.flatnonzero(seen.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(slots), *(pa.array(s[slots]) for s in seen)], names=["slot", "n0", "n1"])
-
-
-def count_words(docs: DataFrame) -> np.ndarray:
-    """Counts per model (background, target) and slot: words first, then bigrams."""
-    counts = docs.select(F.col("text").cast("string"), "target").mapInArrow(_count, "slot long, n0 long, n1 long")
-    counts = counts.groupBy("slot").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-    # At most 2 * SLOTS rows.
-    table = counts.toArrow()
-    result = np.zeros((2, 2 * SLOTS), np.int64)
-    result[:, table["slot"].to_numpy()] = table["n0"].to_numpy(), table["n1"].to_numpy()
-    return result
-
-
-def _own(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """How often each key occurs in its own text."""
-    _, inverse, n = np.unique(texts * 2 * SLOTS + keys, return_inverse=True, return_counts=True)
-    return n[inverse]
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
-    """n_words, both models' mean losses and ``score`` for ``docs`` (doc_id, text, target boolean)."""
-    docs = docs.select("doc_id", F.col("text").cast("string"), F.coalesce("target", F.lit(False)).cast("int").alias("target"))
-    shared = docs.sparkSession.sparkContext.broadcast(count_words(docs))
-    names = "n_words", "background_loss", "target_loss", "score"
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = shared.value
-        totals = seen[:, :SLOTS].sum(axis=1)
-        vocabulary = np.count_nonzero(seen[:, :SLOTS].any(axis=0)) + 1
+            words, counts = hashed_words([t or "" for t in rows.column("text").to_pylist()], LongWordHashes)
+            held.append((rows.column("doc_id"), words, counts))
+            size += len(words)
+            if size >= GROUP_WORDS:
+                yield group()
+                held, size = [], 0
+    if held:
+        yield group()
+
+
+class _Grams:
+    """The words and bigrams of a group of documents.
+
+    ``words`` and ``pairs`` give each word, and each word with the one before it, as
+    places in ``keys``, the ascending hashes of all distinct ones. Words have even
+    hashes, bigrams odd ones.
+    """
+
+    def __init__(self, group: dict) -> None:
+        self.counts = np.array(group["counts"], np.int64)
+        self.texts = np.repeat(np.arange(len(self.counts)), self.counts)
+        self.target = np.zeros(len(self.counts), np.int64)
+        self.target[group["targets"] or []] = 1
+        self.starts = (np.cumsum(self.counts) - self.counts)[self.counts > 0]
+        vocabulary, words = _unpack(group["vocabulary"]), _unpack(group["words"]).astype(np.int64)
+        before = np.concatenate([[0], words[:-1]]).astype(np.int64)[: len(words)]
+        before[self.starts] = len(vocabulary)  # the start of a text
+        pairs, distinct = pd.factorize(before * len(vocabulary) + words)
+        first, second = np.divmod(distinct, max(1, len(vocabulary)))
+        mixed = np.append(vocabulary, np.uint64(0))[first] * np.uint64(0x9E3779B97F4A7C15) + vocabulary[second]
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(29)
+        keys = np.concatenate([vocabulary & ~np.uint64(1), mixed | np.uint64(1)])
+        order = np.argsort(keys)
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.arange(len(keys))
+        self.keys, self.words, self.pairs = keys[order], place[words], place[pairs + len(vocabulary)]
+
+
+def _ask(groups: DataFrame, n_parts: int) -> DataFrame:
+    """Each group's distinct hashes and their counts in both models, dealt over the parts."""
+    # Every group asks every part, as each part also tells its share of the totals.
+    bounds = np.array([(k << 64) // n_parts for k in range(1, n_parts)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, _CHUNK):
-                rows = batch.slice(at, _CHUNK)
-                counts, words, pairs = _slots(rows.column("text").to_pylist())
-                texts = np.repeat(np.arange(len(counts)), counts)
-                target = np.array(rows.column("target").to_pylist(), np.int64)[texts]
-                own_words, own_pairs = _own(words, texts), _own(pairs, texts)
-                starts = (np.cumsum(counts) - counts)[counts > 0]
-                losses = []
+            for k in range(batch.num_rows):
+                group = batch.slice(k, 1).to_pylist()[0]
+                grams = _Grams(group)
+                of_model = grams.target[grams.texts]
+                columns = [grams.keys]
                 for model in (0, 1):
-                    mine = target == model
-                    n_words = seen[model, words] - own_words * mine
-                    n_pairs = seen[model, pairs + SLOTS] - own_pairs * mine
-                    frequency = (n_words + 1) / (totals[model] - counts[texts] * mine + vocabulary)
-                    before = np.concatenate([[0], n_words[:-1]])
-                    before[starts] = 0
-                    known = before > 0
-                    weight = np.where(known, BIGRAM_WEIGHT, 0)
-                    p = weight * np.minimum(1, n_pairs / np.maximum(before, 1)) + (1 - weight) * frequency
-                    losses.append(np.bincount(texts, -np.log(p), len(counts)) / np.maximum(counts, 1))
-                columns = [counts, *losses, losses[0] - losses[1]]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), *map(pa.array, columns)], names=["doc_id", *names]
-                )
-
+                    mine = of_model == model
+                    columns.append(sum(np.bincount(x[mine], minlength=len(grams.keys)) for x in (grams.words, grams.pairs)))
+                cuts = np.searchsorted(grams.keys, bounds)
+                packed = [pa.array([_pack(x) for x in np.split(c, cuts)], pa.binary()) for c in columns]
+                ids = [pa.array(np.full(n_parts, group["group"])), pa.array(np.arange(n_parts))]
+                yield pa.RecordBatch.from_arrays([*ids, *packed], names=["group", "part", "keys", "n0", "n1"])
+
+    return groups.mapInArrow(ask, "group long, part long, keys binary, n0 binary, n1 binary")
+
+
+def _answer(rows: pa.Table) -> pa.Table:
+    """For all groups that ask a part: the whole corpus's counts of their hashes, and the part's totals."""
+    keys = [_unpack(k) for k in rows["keys"].to_pylist()]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    words = distinct & np.uint64(1) == 0
+    columns = {"group": rows["group"], "part": rows["part"]}
+    for name in ("n0", "n1"):
+        n = np.concatenate([_unpack(x) for x in rows[name].to_pylist()])
+        n = np.bincount(place, n, len(distinct)).astype(np.int64)
+        columns[name] = pa.array([_pack(x) for x in np.split(n[place], ends)], pa.binary())
+        columns[f"total{name[1]}"] = pa.array(np.full(len(keys), n[words].sum()))
+    columns["vocabulary"] = pa.array(np.full(len(keys), np.count_nonzero(words)))
+    return pa.table(columns)
+
+
+def _losses(grams: _Grams, seen: list[np.ndarray], totals: list[int], vocabulary: int) -> list[np.ndarray]:
+    """Each text's mean loss by both models, given the corpus's counts of ``grams.keys``."""
+
+    def own(places: np.ndarray) -> np.ndarray:
+        """How often each word or bigram occurs in its own text."""
+        couples, distinct = pd.factorize(grams.texts * len(grams.keys) + places)
+        return np.bincount(couples, minlength=len(distinct))[couples]
+
+    own_words, own_pairs = own(grams.words), own(grams.pairs)
+    losses = []
+    for model in (0, 1):
+        mine = grams.target[grams.texts] == model
+        n_words = seen[model][grams.words] - own_words * mine
+        n_pairs = seen[model][grams.pairs] - own_pairs * mine
+        frequency = (n_words + 1) / (totals[model] - grams.counts[grams.texts] * mine + vocabulary)
+        before = np.concatenate([[0], n_words[:-1]])[: len(n_words)]
+        before[grams.starts] = 0
+        weight = np.where(before > 0, BIGRAM_WEIGHT, 0)
+        p = weight * np.minimum(1, n_pairs / np.maximum(before, 1)) + (1 - weight) * frequency
+        losses.append(np.bincount(grams.texts, -np.log(p), len(grams.counts)) / np.maximum(grams.counts, 1))
+    return losses
+
+
+def score_documents(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """n_words, both models' mean losses and ``score`` for ``docs`` (doc_id, text).
+
+    ``labels`` (doc_id, target boolean) tells the target texts; without it, ``docs`` has the column ``target``.
+    """
     ids = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(score, f"doc_id {ids}, n_words long, background_loss double, target_loss double, score double")
+    schema = f"doc_ids array<{ids}>, counts array<long>, vocabulary binary, words binary, size long"
+    groups = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(_group, schema)
+    groups = stored(groups.withColumn("group", F.monotonically_increasing_id()), "word-groups")
+    n_parts = max(MIN_PARTS, (groups.agg(F.sum("size")).first()[0] or 0) // PART_WORDS)
+
+    # Labels grow with the documents, so they are merged, not broadcast, at every size.
+    wanted = (docs if labels is None else labels).where("target").select("doc_id").distinct()
+    targets = groups.select("group", F.posexplode("doc_ids").alias("place", "doc_id")).join(wanted.hint("merge"), "doc_id")
+    targets = targets.groupBy("group").agg(F.collect_list("place").alias("targets"))
+    groups = groups.join(targets.hint("merge"), "group", "left")
+    answers = _ask(groups, n_parts).groupBy("part").applyInArrow(
+        _answer, "group long, part long, n0 binary, total0 long, n1 binary, total1 long, vocabulary long"
+    )
+
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = _Grams(group.to_pylist()[0])
+        answers = answers.sort_by("part")
+        seen = [np.concatenate([_unpack(x) for x in answers[n].to_pylist()]).astype(np.int64) for n in ("n0", "n1")]
+        totals = [sum(answers[n].to_pylist()) for n in ("total0", "total1")]
+        losses = _losses(grams, seen, totals, sum(answers["vocabulary"].to_pylist()) + 1)
+        doc_ids = group["doc_ids"].combine_chunks().flatten()
+        names = ["doc_id", "n_words", "background_loss", "target_loss", "score"]
+        return pa.table([doc_ids, *map(pa.array, [grams.counts, *losses, losses[0] - losses[1]])], names=names)
+
+    scored = groups.groupBy("group").cogroup(answers.groupBy("group"))
+    return scored.applyInArrow(score, f"doc_id {ids}, n_words long, background_loss double, target_loss double, score double")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much every document reads like those labelled as good."""
     labels = read(spark, root, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("target"))
-    # Labels grow with the documents, so they are merged, not broadcast, at every size.
-    docs = read(spark, root, "documents").select("doc_id", "text").join(labels.hint("merge"), "doc_id", "left")
-    return score_documents(docs)
+    return score_documents(read(spark, root, "documents"), labels)

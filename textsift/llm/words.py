@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
@@ -20,9 +21,20 @@ class WordHashes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= self.capacity:
             self.clear()
-        value = self[word] = crc32(word.encode("utf-8", "surrogatepass"))
+        value = self[word] = self.hash_of(word.encode("utf-8", "surrogatepass"))
         return value
 
+    @staticmethod
+    def hash_of(word: bytes) -> int:
+        return crc32(word)
+
+
+class LongWordHashes(WordHashes):
+    """Word to 64-bit hash, which tells apart the words of any corpus."""
+
+    @staticmethod
+    def hash_of(word: bytes) -> int:
+        return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
 
 
 def words_of(text: str) -> list[str]:
@@ -30,9 +42,9 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (unsigned 32-bit values in 64 bits) of all words in order, and each text's number of words."""
+def hashed_words(texts: list[str], hashes: type[WordHashes] = WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (unsigned, 32-bit values in 64 bits by default) of all words in order, and each text's number of words."""
     words = [words_of(t) for t in texts]
     counts = np.fromiter(map(len, words), np.int64, len(words))
-    hash_of = kept_by_worker("word hashes", WordHashes).__getitem__
+    hash_of = kept_by_worker(hashes.__name__, hashes).__getitem__
     return np.fromiter((h for ws in words for h in map(hash_of, ws)), np.uint64, int(counts.sum())), counts
