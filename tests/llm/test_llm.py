@@ -28,6 +28,7 @@ from textsift.llm import (
     url_rules,
 )
 from textsift.llm.components import connected_components
+from textsift.llm.words import hashed_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -181,6 +182,26 @@ def test_benchmark_items_are_found_verbatim_and_edited(spark):
     assert got[0, 0] == 1 and 0.7 < got[1, 1] < 1
 
 
+def test_every_edited_copy_that_aligns_is_found(spark):
+    """Copies with 15 to 25 % of their words replaced, among verbatim ones that make the items' trigrams common."""
+    rng = random.Random(9)
+    items = [prose(700 + k, 15 + k % 30) for k in range(60)]
+    texts, expected = [*items, *items], {(k, k % 60) for k in range(120)}
+    for share in (0.15, 0.2, 0.25):
+        for k, item in enumerate(items * 4):
+            copy = [f"new{rng.randrange(10**6)}" if rng.random() < share else w for w in item.split()]
+            words, _ = hashed_words([item, " ".join(copy)])
+            half = len(copy)
+            score, _ = decontamination.align([words[:half].astype(np.int64)], [words[half:].astype(np.int64)])
+            kept = any(copy[i : i + 3] == item.split()[i : i + 3] for i in range(half - 2))
+            if score[0] >= half and kept:
+                expected.add((len(texts), k % 60))
+            texts.append(" ".join(copy))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_items(documents(spark, texts), benchmark).collect()
+    assert len(expected) > 700 and {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_near_duplicates_share_a_class_and_others_do_not(spark):
     base = prose(5, 300).split()
     copies = [" ".join([*base[: 5 * k], f"new{k}", *base[5 * k + 1 :]]) for k in range(40)]

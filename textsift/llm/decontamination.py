@@ -1,11 +1,10 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: n-gram seeds, then local alignment.
 
-Seeds are word trigrams of the benchmark items. In every stretch of an item's
-trigrams the one that is rarest in the corpus becomes a seed, so each part of an
-item has one however common its words are, and copies of an item in the corpus,
-few or many, do not take its seeds away. Passages of documents around seeds are
-joined to the items and aligned word by word with the Smith-Waterman algorithm,
-which scores copies with words changed, added or dropped.
+Seeds are all word trigrams of the benchmark items, common ones included: an edited
+copy may have kept no other. Passages of documents around seeds are joined to the
+items and aligned word by word with the Smith-Waterman algorithm, which scores copies
+with words changed, added or dropped. Passages with too few of an item's words to
+reach the score in any order are not aligned with it.
 
 An item is found in a document if the best alignment reaches ``MIN_SCORE`` of the
 item's score against itself. Items of fewer than three words, null items and null
@@ -19,14 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.llm.tables import read, stored
 from textsift.llm.words import hashed_words
 
-#: Trigrams of an item among which one seed is chosen.
-STRETCH = 4
 #: Words kept on both sides of seed hits; items longer than this are aligned in part by other hits.
 MARGIN = 100
 MIN_SCORE = 0.5
@@ -73,22 +70,6 @@ def _slot_filter(grams: DataFrame) -> np.ndarray:
     return item_filter
 
 
-def _document_counts(docs: DataFrame, item_filter: np.ndarray) -> DataFrame:
-    """In how many documents each trigram occurs, of those that pass ``item_filter``: gram, n."""
-    shared = docs.sparkSession.sparkContext.broadcast(item_filter)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            once = []
-            for at in range(0, batch.num_rows, _CHUNK):
-                _, _, grams, _, doc = _hits(batch.column("text").slice(at, _CHUNK).to_pylist(), shared.value)
-                once += [np.unique(g) for g in np.split(grams, np.flatnonzero(np.diff(doc)) + 1)]
-            grams, n = np.unique(np.concatenate(once) if once else np.zeros(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
-
-    return docs.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
 def _passages(docs: DataFrame, seed_filter: np.ndarray) -> DataFrame:
     """The stretches of words around trigrams that pass ``seed_filter``, with these trigrams."""
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
@@ -146,15 +127,28 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, end
 
 
-def _align_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        order = batch["words"].map(len).sort_values(kind="stable").index
-        batch = batch.loc[order]
-        for at in range(0, len(batch), 64):
-            rows = batch.iloc[at : at + 64]
-            score, end = align(list(rows["item_words"]), list(rows["words"]))
-            share = score / (MATCH * rows["item_words"].map(len).to_numpy())
-            yield rows[["doc_id", "item_id"]].assign(score=share, last_word=rows["first_word"].to_numpy() + end - 1)
+def _may_reach(item: np.ndarray, passage: np.ndarray, min_score: float) -> bool:
+    """Whether the passage has enough of the item's words: only these add to the score."""
+    return np.count_nonzero(np.isin(item, passage)) >= min_score * len(item)
+
+
+def _align_all(couples: DataFrame, min_score: float) -> DataFrame:
+    """The best alignment of each item with its passage, where it reaches ``min_score``."""
+
+    def align_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            both = zip(batch["item_words"], batch["words"], strict=True)
+            batch = batch[np.fromiter((_may_reach(i, p, min_score) for i, p in both), bool, len(batch))]
+            order = batch["words"].map(len).sort_values(kind="stable").index
+            batch = batch.loc[order]
+            for at in range(0, len(batch), 64):
+                rows = batch.iloc[at : at + 64]
+                score, end = align(list(rows["item_words"]), list(rows["words"]))
+                share = score / (MATCH * rows["item_words"].map(len).to_numpy())
+                yield rows[["doc_id", "item_id"]].assign(score=share, last_word=rows["first_word"].to_numpy() + end - 1)
+
+    aligned = couples.mapInPandas(align_batches, "doc_id long, item_id long, score double, last_word long")
+    return aligned.where(F.col("score") >= min_score)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -167,13 +161,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
     items = stored(items.mapInArrow(_item_grams, "item_id long, item_words array<long>, grams array<long>"), "items")
-    grams = items.select("item_id", F.posexplode("grams").alias("at", "gram"))
-
-    # Seeds: within each stretch of an item, the trigram that the fewest documents hold.
-    held = _document_counts(docs, _slot_filter(grams))
-    stretch = Window.partitionBy("item_id", F.floor(F.col("at") / STRETCH)).orderBy(F.coalesce("n", F.lit(0)), "at")
-    seeds = grams.join(held, "gram", "left").withColumn("rank", F.row_number().over(stretch)).where("rank = 1")
-    seeds = stored(seeds.select("gram", "item_id").distinct(), "seeds")
+    seeds = stored(items.select(F.explode("grams").alias("gram"), "item_id").distinct(), "seeds")
     passages = stored(_passages(docs, _slot_filter(seeds)), "passages")
 
     place = ["doc_id", "first_word"]
@@ -181,9 +169,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     couples = couples.select(*place, "item_id").distinct()
     couples = couples.join(passages.select(*place, "words"), place)
     couples = couples.join(items.select("item_id", "item_words"), "item_id")
-    aligned = couples.mapInPandas(_align_batches, "doc_id long, item_id long, score double, last_word long")
     best = F.max(F.struct("score", "last_word")).alias("best")
-    found = aligned.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(best)
+    found = _align_all(couples, min_score).groupBy("doc_id", "item_id").agg(best)
     return found.select("doc_id", "item_id", "best.score", "best.last_word")
 
 
