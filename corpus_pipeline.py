@@ -3,6 +3,9 @@
 Every stage takes (spark, docs, root) and returns a DataFrame that is written out
 and read back as the next one's ``docs``. ``root`` is the folder of the input tables.
 All stages but the last return the columns they were given.
+
+Ids may be repeated or null. Rows with the same id and text are one document, present
+several times; all others are documents of their own, with or without an id.
 """
 
 from __future__ import annotations
@@ -21,6 +24,16 @@ from textsift.llm.token_files import encode_documents
 MIN_LANGUAGE_SCORE = 0.3
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which tells documents apart where ids do not."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """``keyed`` documents with their keys for ids."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text", "source")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in one of the corpus's languages; texts without letters or in no known language go."""
     known = predict_language(docs, learn_languages(docs))
@@ -28,15 +41,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row, the one with the smallest id, of each group of near duplicates; rows without an id come last."""
+    keyed = _keyed(docs)
+    classes = near_duplicate_classes(_by_key(keyed)).withColumnRenamed("doc_id", "_row")
+    members = keyed.select("_row", "doc_id").distinct().join(classes, "_row")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "_row")
+    first = members.groupBy("class_id").agg(F.min_by("_row", order).alias("_row")).select("_row")
+    return keyed.dropDuplicates(["_row"]).join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no item of the ``benchmark`` table."""
-    found = find_items(docs, read(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    found = find_items(_by_key(keyed), read(spark, root, "benchmark")).select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,9 +63,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     A source with more words than its target gives some of its documents, one with
     fewer repeats them, three times at most.
     """
-    taken, _ = mix_sources(docs)
-    times = taken.where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    copies = docs.join(times.where("_times > 0"), "doc_id")
+    keyed = _keyed(docs)
+    taken, _ = mix_sources(_by_key(keyed))
+    # What is taken of a repeated row is the sum over all its copies, which share it.
+    share = F.round(F.max("taken") / F.sum("size")).cast("int")
+    times = taken.where("taken > 0").groupBy(F.col("doc_id").alias("_row")).agg(share.alias("_times"))
+    copies = keyed.join(times.where("_times > 0"), "_row")
     return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 

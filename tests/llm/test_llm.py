@@ -342,6 +342,26 @@ def test_pipeline_applies_every_decision(spark, tmp_path):
     assert [r.doc_id for r in tokens] == list(range(60)) and tokens[0].start == 0
 
 
+def test_pipeline_takes_repeated_rows_and_rows_without_an_id(spark, tmp_path):
+    item, root = prose(500, 40), str(tmp_path)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    clean = [(k if k < 10 else None, prose(k, 128)) for k in range(20)] + [(5, prose(30, 128))]
+    repeated = [*clean, clean[3], clean[3], clean[12]]
+    copies = [(None, prose(40, 60) + " " + item), (4, prose(41, 60) + " " + item)]
+    rows = [(k, t, "en", "s", len(t)) for k, t in repeated + copies]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{root}/documents.parquet")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+
+    def texts(stage, rows):
+        return Counter((r.doc_id, r.text) for r in stage(spark, rows, root).collect())
+
+    assert texts(corpus_pipeline.drop_near_duplicates, docs) == Counter(clean + copies)
+    assert texts(corpus_pipeline.drop_benchmark_copies, docs) == Counter(repeated)
+    assert texts(corpus_pipeline.mix_to_weights, docs) == Counter(repeated + copies)
+    tokens = corpus_pipeline.run(spark, root).collect()
+    assert Counter(r.doc_id for r in tokens) == Counter(k for k, _ in clean)
+
+
 def test_held_out_documents_follow_the_checksum(spark):
     from textsift.llm.tables import held_out
 
