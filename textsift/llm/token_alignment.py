@@ -61,11 +61,16 @@ class ByteEncoder:
     """A byte-level BPE tokenizer from its JSON file. Special tokens in texts are plain text.
 
     Its ids follow the order of its merges, which lets a faster library that takes
-    ids for ranks give the same ones; other files are refused.
+    ids for ranks give the same ones; other files are refused. That library fails on very
+    long runs of white space, so words of such length go to the one the file is made for.
     """
 
+    long_word = 10_000
+
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tiktoken
+        from tokenizers import Tokenizer
 
         model, letters = json.loads(tokenizer_json)["model"], _byte_of_letter()
         special = {t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
@@ -78,9 +83,14 @@ class ByteEncoder:
         for token, k in ids.items():
             self.tokens[k] = token
         self._encode = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ids, special_tokens={}).encode_ordinary
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.encode_special_tokens = True
+
+    def _encode_long(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
     def __call__(self, words: list[str]) -> list[list[int]]:
-        return list(map(self._encode, words))
+        return [self._encode(w) if len(w) < self.long_word else self._encode_long(w) for w in words]
 
 
 class PieceEncoder:
