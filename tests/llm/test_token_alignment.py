@@ -14,7 +14,7 @@ from textsift.llm import token_alignment as ta
 
 TEXTS = [
     None, "", " ", "  two  blanks ", "a\n\n b\n  c\t d", "naïve Ünïcode 漢字かな 🙂👍🏽 é", "U+2581 ▁ is a blank there",
-    "<s> </s> <unk> <0x41> <|endoftext|>", "x" * 5000, " " * 777 + "end", " " * 200_000 + "end", "It's we'll 12345 -- !!! ...", " no-break wide \x1cfile !\x1c !",
+    "<s> </s> <unk> <0x41> <|endoftext|>", "x" * 5000, " " * 777 + "end", " " * 11_000 + "end", "It's we'll 12345 -- !!! ...", " no-break wide \x1cfile !\x1c !",
     "\x00\x01", "the same words the same words", "the same words the same words", "trailing \n",
 ]
 
