@@ -35,9 +35,16 @@ def _by_key(keyed: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without letters or in no known language go."""
-    known = predict_language(docs, learn_languages(docs))
-    return known.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    """Documents in one of the corpus's languages; texts without letters or in no known language go.
+
+    If no document has a ``lang`` to learn from, all of them stay.
+    """
+    filters = learn_languages(docs)
+    if not filters.languages:
+        return docs
+    rows = docs.select("text", F.struct(*docs.columns).alias("_row"))
+    known = predict_language(rows, filters).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return known.select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
