@@ -367,3 +367,15 @@ def test_held_out_documents_follow_the_checksum(spark):
 
     got = spark.range(50).select(held_out(F.col("id")).alias("out")).collect()
     assert [r.out for r in got] == [zlib.crc32(str(k).encode()) % 4 == 2 for k in range(50)]
+
+
+def test_language_stage_keeps_columns_of_any_name_and_corpora_without_languages(spark, tmp_path):
+    rows = [(k, prose(k, 80), "en" if k % 2 else "de", 0.123, "kept") for k in range(8)] + [(9, None, "en", 0.5, "gone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string")
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {(r.score, r.lang_pred) for r in kept.collect()} == {(0.123, "kept")}
+    upper = docs.withColumnRenamed("score", "Score")
+    assert corpus_pipeline.identify_language(spark, upper, str(tmp_path)).count() == 8
+    unknown = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unknown, str(tmp_path)).count() == 9

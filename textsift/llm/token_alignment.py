@@ -27,6 +27,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -68,12 +69,10 @@ class ByteEncoder:
     long_word = 10_000
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tiktoken
-        from tokenizers import Tokenizer
 
-        model, letters = json.loads(tokenizer_json)["model"], _byte_of_letter()
-        special = {t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+        file, letters = json.loads(tokenizer_json), _byte_of_letter()
+        model, special = file["model"], {t["id"] for t in file["added_tokens"]}
         ids = {bytes(map(letters.__getitem__, t)): k for t, k in model["vocab"].items() if k not in special}
         merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
         order = [model["vocab"][t] for t in merged]
@@ -83,8 +82,16 @@ class ByteEncoder:
         for token, k in ids.items():
             self.tokens[k] = token
         self._encode = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ids, special_tokens={}).encode_ordinary
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._json = tokenizer_json
+
+    @cached_property
+    def _tokenizer(self):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self._json)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def _encode_long(self, word: str) -> list[int]:
         return self._tokenizer.encode(word, add_special_tokens=False).ids
