@@ -63,7 +63,7 @@ def body(content: bytes):
     s = starts[0] + 1
     for j in range(s, len(lines)):
         if _strip(lines[j]).startswith(delim):
-            return "\n".join(lines[s:j])
+            return _strip("\n".join(lines[s:j]))
     return "\n".join(lines[s:])
 
 

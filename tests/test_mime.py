@@ -30,7 +30,10 @@ CASES = [
     (b"\n\nonly body", None, "\nonly body"),
     (b"SUBJECT:   spaced\t\r\n\r\n", "spaced\t", ""),
     (b"Subject: caf\xe9 bad\n\nb\xffody", "caf� bad", "b�ody"),
-    (b"Content-Type: MULTIPART/mixed;\n boundary=zz\nSubject: t\n\n--zz\r\nA\r\n--zz\r\nB\r\n", "t", "A\r"),
+    (b"Content-Type: MULTIPART/mixed;\n boundary=zz\nSubject: t\n\n--zz\r\nA\r\n--zz\r\nB\r\n", "t", "A"),
+    (b"Content-Type: multipart/mixed; boundary=b\nSubject: y\n\n--b\nX: y\n\none\n--b", "y", "X: y\n\none"),
+    (b"Content-Type: multipart/mixed; boundary=b\r\nSubject: z\r\n\r\n--b\r\nX: y\r\n\r\none\r\n--b", "z", "X: y\r\n\r\none"),
+    (b"Content-Type: multipart/mixed; boundary=b\nSubject: s\n\n--bX\r\n--b\r\nA\r\r\n--b--\r\n", "s", "A\r"),
     # A longer line starting like the delimiter comes first: the exact line is found later.
     (b"Content-Type: multipart/mixed; boundary=b\nSubject: u\n\n--bX\n--b\nA\n--b--\n", "u", "A"),
     (b"Content-Type: multipart/mixed; boundary=b\nSubject: v\n\nintro\n--b", "v", ""),

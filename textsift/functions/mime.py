@@ -165,14 +165,14 @@ def first_part(body: Column | str, boundary: Column | str) -> Column:
     """First part of a multipart body, with its own part headers.
 
     The part is the text after the first line equal to ``--boundary`` up to the
-    line break before the next line starting with ``--boundary``, or to the end
-    of the body when none follows. Lines are compared without a trailing CR. A
+    line break (LF or CR LF) before the next line starting with ``--boundary``, or
+    to the end of the body when none follows. Lines are compared without a trailing CR. A
     body with no opening delimiter line is returned whole.
     """
     b = _c(body)
     delim = _quoted(F.concat(F.lit("--"), _c(boundary)))
     pattern = F.concat(
-        F.lit(r"(?s)(?:\A|\n)"), delim, F.lit(r"\r?(?:\n(.*?))?(?:\n"), delim, F.lit(r"|\z)")
+        F.lit(r"(?s)(?:\A|\n)"), delim, F.lit(r"\r?(?:\n(.*?))?(?:\r?\n"), delim, F.lit(r"|\z)")
     )
     found = F.call_function("regexp_like", b, pattern)
     return F.when(found, F.call_function("regexp_extract", b, pattern, F.lit(1))).otherwise(b)
@@ -219,7 +219,7 @@ def with_views(df: DataFrame, content: str = "content", keep_parts: bool = False
         F.when(~multipart | (opened == 0), raw)
         .when(start == -1, F.lit(""))
         .when(start.isNull(), first_part(raw, b))
-        .when(close > 0, F.substr(s, start, F.greatest(close - start, F.lit(0))))
+        .when(close > 0, _drop_one_trailing_cr(F.substr(s, start, F.greatest(close - start, F.lit(0)))))
         .otherwise(F.substr(s, start))
     )
     out = parts.withColumn("subject", subject("_headers")).withColumn("body", body)
