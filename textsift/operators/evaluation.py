@@ -7,6 +7,7 @@ prediction counts as the wrong class. A ratio is NULL when its denominator is 0.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +60,44 @@ def confusion(df: DataFrame, group_cols: list[str], label: str = "label", predic
     return with_ratios(counts)
 
 
+RESAMPLES = 100_000
+RESAMPLING_SEED = 42
+
+
+def resampled_metrics(outcomes: list[tuple[int, int, int, int]], resamples: int = RESAMPLES) -> list[tuple]:
+    """Metrics of two models with 95% bootstrap intervals: (model, metric, value, low, high).
+
+    ``outcomes`` counts documents by (label, first prediction, second prediction, n). A
+    Poisson bootstrap counts each document k times, k drawn with mean 1; the sum of n
+    such draws is one draw with mean n. So it is enough to draw a number for each of the
+    eight outcomes, whatever the number of documents. Models are 'dictionary', 'tfidf' and
+    'difference', the first minus the second; both see the same resamples. Resamples in
+    which a metric has no value are left out; without a value of its own it has no interval.
+    """
+    counts = np.array([o[3] for o in outcomes], np.int64).reshape(1, -1)
+    drawn = np.random.default_rng(RESAMPLING_SEED).poisson(counts, (resamples, counts.shape[1]))
+    counts = np.concatenate([counts, drawn])  # the documents as they are come first
+    spam = np.array([o[0] == 1 for o in outcomes], bool)
+    flagged = [np.array([o[side] == 1 for o in outcomes], bool) for side in (1, 2)]
+
+    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        total = counts[:, whole].sum(axis=1)
+        return np.where(total > 0, counts[:, part & whole].sum(axis=1) / np.maximum(total, 1), np.nan)
+
+    rows = []
+    for metric in ("accuracy", "precision", "recall"):
+        wholes = {"accuracy": [np.ones(len(spam), bool)] * 2, "precision": flagged, "recall": [spam] * 2}[metric]
+        parts = [f == spam if metric == "accuracy" else f & spam for f in flagged]
+        first, second = (share(p, w) for p, w in zip(parts, wholes, strict=True))
+        for model, values in (("dictionary", first), ("tfidf", second), ("difference", first - second)):
+            if np.isnan(values[0]):
+                rows.append((model, metric, None, None, None))
+                continue
+            low, high = np.nanquantile(values[1:], [0.025, 0.975])
+            rows.append((model, metric, float(values[0]), float(low), float(high)))
+    return rows
+
+
 METRIC_COLUMNS = ["n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall"]
 
 

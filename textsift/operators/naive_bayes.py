@@ -95,7 +95,7 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _write_settings(spark: SparkSession, path: str, settings: dict) -> None:
+def write_settings(spark: SparkSession, path: str, settings: dict) -> None:
     """Write the model settings as one small JSON file through the Hadoop file system (no Spark job)."""
     p, fs = _fs_path(spark, f"{path}/settings.json")
     out = fs.create(p, True)
@@ -105,7 +105,7 @@ def _write_settings(spark: SparkSession, path: str, settings: dict) -> None:
         out.close()
 
 
-def _read_settings(spark: SparkSession, path: str) -> dict:
+def read_settings(spark: SparkSession, path: str) -> dict:
     p, fs = _fs_path(spark, f"{path}/settings.json")
     stream = fs.open(p)
     try:
@@ -199,7 +199,7 @@ class DictionaryModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DictionaryModel":
-        s = _read_settings(spark, path)
+        s = read_settings(spark, path)
         if s.get("model") != "dictionary":
             raise ValueError(f"{path} does not hold a dictionary model")
         return cls(
@@ -310,7 +310,7 @@ def _finish_dictionary(spark: SparkSession, path: str, alpha: float, min_df: int
     t0, t1, v = int(totals["t0"]), int(totals["t1"]), int(totals["v"])
     priors = log_priors(n_docs, alpha)
     elapsed = time.perf_counter() - started
-    _write_settings(
+    write_settings(
         spark,
         path,
         {
@@ -480,7 +480,7 @@ class TfidfModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TfidfModel":
-        s = _read_settings(spark, path)
+        s = read_settings(spark, path)
         if s.get("model") != "tfidf":
             raise ValueError(f"{path} does not hold a TF-IDF model")
         return cls(
@@ -587,7 +587,7 @@ def _finish_tfidf(spark: SparkSession, path: str, alpha: float, num_features: in
     weight_total = {c: math.log(n + 1) * float(totals[f"a{c}"]) - float(totals[f"b{c}"]) for c in (0, 1)}
     priors = log_priors(n_docs, alpha)
     elapsed = time.perf_counter() - started
-    _write_settings(
+    write_settings(
         spark,
         path,
         {

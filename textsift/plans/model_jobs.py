@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsift.functions import text as TX
@@ -14,6 +14,7 @@ from textsift.operators import evaluation as E
 from textsift.operators import labels as L
 from textsift.operators import mail as M
 from textsift.operators.classify import score_both, verdicts
+from textsift.operators.logistic import LogisticModel, train_logistic
 from textsift.operators.util import top_k
 from textsift.operators.naive_bayes import (
     DEFAULT_WIDTH,
@@ -250,6 +251,22 @@ def train_on_stored_lines(spark: SparkSession, lines: str, categories: DataFrame
     train_tfidf(docs, f"{models}/tfidf")
 
 
+def saved_model_rows(spark: SparkSession, models: str) -> DataFrame:
+    """What both models saved under ``models`` have learned: model, feature, label, doc_count, log_theta, log_prior.
+
+    A feature is a term of the dictionary model or a bucket number of the TF-IDF model.
+    """
+    dictionary, tfidf = DictionaryModel.load(spark, f"{models}/dictionary"), TfidfModel.load(spark, f"{models}/tfidf")
+    terms = dictionary.rows().select(F.lit("dictionary").alias("model"), F.col("term").alias("feature"), "label", "doc_count", "log_theta", "log_prior")
+    stats = spark.read.parquet(f"{models}/tfidf/stats").where(F.col("bucket").isNotNull())
+    per_label = F.array(*[F.struct(F.lit(c).cast("long").alias("label"), F.col(f"df_{c}").alias("doc_count")) for c in (0, 1)])
+    docs = stats.select("bucket", F.explode(per_label).alias("r")).select("bucket", "r.*")
+    buckets = tfidf.rows().select("bucket", "label", "log_theta", "log_prior").join(docs, ["bucket", "label"])
+    return terms.unionByName(
+        buckets.select(F.lit("tfidf").alias("model"), F.col("bucket").cast("string").alias("feature"), "label", "doc_count", "log_theta", "log_prior")
+    )
+
+
 def classify_requests(spark: SparkSession, requests: DataFrame, models: str) -> DataFrame:
     """Verdicts of both models saved under ``models`` for submitted subjects, one row per request_id.
 
@@ -261,6 +278,45 @@ def classify_requests(spark: SparkSession, requests: DataFrame, models: str) ->
     return verdicts(*saved, docs).withColumnRenamed("msg_id", "request_id")
 
 
+def train_logistic_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Train and save a logistic regression, and score the test fold: msg_id, label, p_spam, prediction."""
+    folder = folder or run_folder(spark, "train_logistic_model")
+    ex = materialize(examples(spark, root), f"{folder}/examples")
+    train_logistic(ex.where(F.col("fold") == "train"), f"{folder}/logistic")
+    model = LogisticModel.load(spark, f"{folder}/logistic")
+    return model.score(ex.where(F.col("fold") == "test"), ["msg_id", "label"])
+
+
+def explain_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """How much each known term of a TEST-split subject speaks for spam under the dictionary model.
+
+    Columns: msg_id, term, occurrences, contribution and verdict. A positive contribution
+    speaks for spam. With the difference of the class priors the contributions of a
+    message add up to its spam score minus its ham score, which decides the verdict.
+    """
+    model = train_dictionary(_train_docs(spark, root), f"{run_folder(spark, 'explain_verdicts')}/dictionary")
+    subjects = M.subjects(tables(spark, root).mail_files.where(F.col("split") == "TEST"))
+    terms = subjects.select("msg_id", F.explode(TX.tokenize(TX.normalize("subject"))).alias("term"))
+    found = terms.groupBy("msg_id", "term").agg(F.count("*").alias("occurrences"))
+    weights = model.terms.select("term", (F.col("log_theta_1") - F.col("log_theta_0")).alias("weight"))
+    found = found.join(weights, "term").withColumn("contribution", F.col("occurrences") * F.col("weight"))
+    total = F.sum("contribution").over(Window.partitionBy("msg_id")) + (model.log_prior[1] - model.log_prior[0])
+    return found.select("msg_id", "term", "occurrences", "contribution", F.when(total > 0, "spam").otherwise("ham").alias("verdict"))
+
+
+def metric_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, precision and recall of both models on the test fold, and their difference, with 95% intervals.
+
+    Columns: model, metric, value, low, high. Where the interval of the difference holds
+    0, the test fold doesn't tell which model is better.
+    """
+    run = train_models(spark, root, "metric_confidence_intervals")
+    predictions = "label", "dictionary_prediction", "tfidf_prediction"
+    outcomes = _paired(run, run.test, ["msg_id", "label"]).groupBy(*predictions).count().orderBy(*predictions)
+    rows = E.resampled_metrics([tuple(r) for r in outcomes.collect()])  # eight rows at most
+    return spark.createDataFrame(rows, "model string, metric string, value double, low double, high double")
+
+
 def evaluate_on_labeled_lines(spark: SparkSession, root: str) -> DataFrame:
     """Both models trained on the 'training' folder of labeled lines and evaluated on its 'test' folder."""
     t = tables(spark, root)
