@@ -22,10 +22,10 @@ def category_key(col):
     return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
-def classify_records(mail_labels: DataFrame, categories: DataFrame) -> DataFrame:
-    """Distinct label records with the matched ``label`` and ``category_name`` (NULL when invalid)."""
+def classify_records(mail_labels: DataFrame, categories: DataFrame, repeats: bool = False) -> DataFrame:
+    """Distinct label records (all with ``repeats``) with the matched ``label`` and ``category_name`` (NULL when invalid)."""
     cats = categories.select(F.col("category").alias("category_name"), F.col("label"))
-    records = mail_labels.dropDuplicates()
+    records = mail_labels if repeats else mail_labels.dropDuplicates()
     return records.join(cats, category_key(records["category"]) == cats["category_name"], "left")
 
 

@@ -71,6 +71,17 @@ CATEGORIES = T.StructType(
     ]
 )
 
+DELIVERY_LOG = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("sender", T.StringType()),
+        T.StructField("recipients", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "mail_files": MAIL_FILES,
     "mail_labels": MAIL_LABELS,
@@ -78,6 +89,7 @@ SCHEMAS = {
     "class_lines": CLASS_LINES,
     "score_requests": SCORE_REQUESTS,
     "categories": CATEGORIES,
+    "delivery_log": DELIVERY_LOG,
 }
 
 

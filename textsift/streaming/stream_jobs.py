@@ -50,3 +50,8 @@ def stream_label_upsert(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     work = run_folder(spark, "stream_label_upsert")
     return S.run_label_upsert(spark, root, t.categories, t.mail_files, work)
+
+
+def sender_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Senders that suddenly send many messages, noticed while deliveries are still coming in."""
+    return S.run_sender_bursts(spark, root, run_folder(spark, "sender_bursts"))
