@@ -379,3 +379,17 @@ def test_language_stage_keeps_columns_of_any_name_and_corpora_without_languages(
     assert corpus_pipeline.identify_language(spark, upper, str(tmp_path)).count() == 8
     unknown = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.identify_language(spark, unknown, str(tmp_path)).count() == 9
+
+
+def test_mix_meets_the_targets_of_small_sources(spark):
+    sizes = {"a": [4000, 1000], "b": [10], "c": [40, 40], "d": [100], "e": [1999, 1], "f": []}
+    rows = [(10 * k + i, prose(k, n), name) for k, (name, ns) in enumerate(sizes.items()) for i, n in enumerate(ns)]
+    docs, mix = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = docs.collect()
+    for name in "abcde":
+        rows = [r for r in found if r.source == name]
+        assert sum(r.taken for r in rows) == round(rows[0].target)
+        assert all(r.taken <= 3 * r.size for r in rows)
+    slots = mix.groupBy("slot").agg(F.sum("words").alias("words")).collect()
+    assert max(r.words for r in slots) == source_mix.BLOCK_WORDS
+    assert sum(r.words < source_mix.BLOCK_WORDS for r in slots) <= 5

@@ -4,8 +4,9 @@ The mix is a sequence of slots, each filled with a block of equally many words.
 Slot i belongs to the source in whose stretch of the cumulated target shares the
 point i * 0.618... (mod 1) falls, so every stretch of the schedule, however
 short, holds the sources close to their shares. A source's documents are
-shuffled and cut into blocks; its n-th slot takes its n-th block and starts over
-when the blocks run out.
+shuffled, repeated as often as its target asks for and cut into blocks; its n-th slot
+takes its n-th block. Sources that the schedule leaves a block short get it at the end,
+so each gives its target to the word.
 
 Sources count by code point, null last, and weigh 5, 2, 1, 5, 2, 1, ... of all
 words. No source is repeated more than three times: what a target has above
@@ -91,29 +92,38 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFr
     # One row per source. Spark orders strings by their UTF-8 bytes, which is code point order.
     totals = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     wanted = targets([r["size"] for r in totals])
-    rows = [(k, r["source"], r["size"], t) for k, (r, t) in enumerate(zip(totals, wanted, strict=True))]
-    sources = spark.createDataFrame(rows, "source_index int, source string, source_size long, target double")
+    rows = [(k, r["source"], r["size"], t, round(t)) for k, (r, t) in enumerate(zip(totals, wanted, strict=True))]
+    sources = spark.createDataFrame(rows, "source_index int, source string, source_size long, target double, wanted long")
     sized = sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
 
     # A source's documents in shuffled order, as one run of words cut into blocks.
     mixed = F.xxhash64(F.col("doc_id").cast("string"), "size")
-    words = sized.where("size > 0").select("doc_id", "source_index", "source_size", "size", mixed.alias("shuffle"))
+    words = sized.where("size > 0").select("doc_id", "source_index", "source_size", "wanted", "size", mixed.alias("shuffle"))
     words = words.withColumn("part", F.pmod("shuffle", F.lit(PARTS)))
     words = _running_start(words, "source_index", "size", "part", ["shuffle", "doc_id"], "start")
-    last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
+    # The run is repeated as long as the target lasts; no block ends where the run does.
+    words = words.withColumn("again", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
+    words = words.withColumn("start", F.col("start") + F.col("again") * F.col("source_size"))
+    words = words.withColumn("end", F.least(F.col("start") + F.col("size"), F.col("wanted"))).where("start < end")
+    last = F.floor((F.col("end") - 1) / block_words)
     pieces = words.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), last)))
     low = F.greatest(F.col("start"), F.col("block") * block_words)
-    high = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
+    high = F.least(F.col("end"), (F.col("block") + 1) * block_words)
     pieces = pieces.select(
         "source_index", "block", "doc_id", (low - F.col("start")).alias("first"), (high - low).alias("words")
     )
 
-    slots = schedule(spark, wanted, round(sum(wanted) / block_words)).join(F.broadcast(sources), "source_index")
-    blocks = F.ceil(F.col("source_size") / block_words)
-    # Chance may give a source with a full target a slot more than its repeats have blocks.
-    slots = slots.where(F.col("rank") < MAX_REPEATS * blocks)
-    slots = slots.select("slot", "source_index", F.pmod("rank", blocks).alias("block"))
-    mix = slots.join(pieces, ["source_index", "block"]).select("slot", "doc_id", "first", "words")
+    # The schedule gives a source a slot more or less than its target has blocks. What is over stays empty,
+    # and what is missing follows at the end.
+    n_slots = round(sum(wanted) / block_words)
+    blocks = sources.select("source_index", F.ceil(F.col("wanted") / block_words).alias("blocks"))
+    slots = schedule(spark, wanted, n_slots)
+    given = slots.groupBy("source_index").agg(F.count("*").alias("given"))
+    short = blocks.join(given, "source_index", "left").fillna(0, ["given"]).where("given < blocks")
+    more = short.select("source_index", F.explode(F.sequence("given", F.col("blocks") - 1)).alias("rank"), "given")
+    place = F.lit(n_slots) + (F.col("rank") - F.col("given")) * max(1, len(rows)) + F.col("source_index")
+    slots = slots.select("slot", "source_index", "rank").unionByName(more.select(place.alias("slot"), "source_index", "rank"))
+    mix = slots.withColumnRenamed("rank", "block").join(pieces, ["source_index", "block"]).select("slot", "doc_id", "first", "words")
 
     taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     result = sized.join(taken, "doc_id", "left").fillna(0, ["taken"])
