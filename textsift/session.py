@@ -8,6 +8,7 @@
   holds at most 2,000 rows, so whole messages of up to ~100 kB keep a
   Python worker's batch near 200 MB.
 * Streams keep the keys they have seen in RocksDB, outside the JVM's heap.
+* Session windows are merged in each task first, so a hot key sends few rows on.
 * ``spark.checkpoint.dir`` must name a folder every executor can reach: jobs
   write their tables, models and stream checkpoints under it.
 """
@@ -24,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

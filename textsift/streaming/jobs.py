@@ -392,9 +392,9 @@ def run_sender_bursts(spark: SparkSession, source: str, work: str, pattern: str
 
     Deliveries are session windows that grow and merge as rows come in, however late,
     so every batch reports bursts that still last and corrects earlier ones. Repeated
-    records are left out by a first query, whose output the second one reads. Tasks merge
-    the sessions they see before the shuffle, so a sender of a large share of all mail
-    sends few rows on.
+    records are left out by a first query, whose output the second one reads. With the settings of
+    :mod:`textsift.session` tasks merge the sessions they see before the shuffle, so a
+    sender of a large share of all mail sends few rows on.
     """
     unique = f"{work}/deliveries"
     stream = read_stream(spark, source, "delivery_log", pattern).dropDuplicates(["delivery_id"])
