@@ -160,6 +160,7 @@ class AlignedWords:
             flat.append(np.fromiter((k for ids in kept for k in ids), np.int64, int(counts[-1].sum())))
             ends.append(np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens))[flat[-1]]))
             word.append(np.repeat(np.arange(len(words)), counts[-1]))
+        del sides, coded, kept  # lists of numbers, several times the size of the arrays
         self.n_a, self.n_b = counts
         if not len(flat[0]):
             self.n_groups, self.n_pairs = np.zeros((2, len(words)), np.int64)
