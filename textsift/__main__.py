@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from textsift.plans import campaign_jobs, filter_jobs, io_jobs, mail_jobs, model_jobs, search_jobs
+from textsift.plans import campaign_jobs, filter_jobs, history_jobs, io_jobs, mail_jobs, model_jobs, search_jobs
 from textsift.streaming import stream_jobs
 
-MODULES = (mail_jobs, campaign_jobs, filter_jobs, io_jobs, model_jobs, search_jobs, stream_jobs)
+MODULES = (mail_jobs, campaign_jobs, history_jobs, filter_jobs, io_jobs, model_jobs, search_jobs, stream_jobs)
 
 
 def jobs() -> dict:

@@ -141,6 +141,19 @@ def content_type(headers: Column | str) -> Column:
     return header_value(headers, _CONTENT_TYPE_LINE, _CONTENT_TYPE_VALUE)
 
 
+# A text type whose charset is missing or UTF-8.
+_UTF8_TEXT_TYPE = r'(?is)^text/[\w.+-]+\s*(;(?!.*charset).*|;\s*charset\s*=\s*"?utf-8"?\s*)?$'
+_TRANSFER_ENCODING_LINE = r"(?im)^content-transfer-encoding:"
+_LONE_CR = r"\r(?!\n|\z)"
+
+
+def is_plain_text(headers: Column | str) -> Column:
+    """True when the body is readable text as it stands: UTF-8, without parts or a transfer encoding."""
+    h, ctype = _c(headers), content_type(headers)
+    readable = ctype.isNull() | ctype.rlike(_UTF8_TEXT_TYPE)
+    return readable & ~h.rlike(_TRANSFER_ENCODING_LINE) & ~h.rlike(_LONE_CR)
+
+
 def multipart_boundary(headers: Column | str) -> Column:
     """Boundary of a multipart top-level Content-Type, or NULL."""
     return boundary_of(content_type(headers))

@@ -85,8 +85,11 @@ def bodies(mail_files: DataFrame, decode: bool = False) -> DataFrame:
         from textsift.functions.decoding import decoded_body
 
         files = mail_files.select("msg_id", "split", "content").dropDuplicates(["msg_id"])
-        flagged = files.withColumn("_has_body", mime.has_body(mime.utf8_text("content")))
-        return flagged.select("msg_id", "split", decoded_body("content", "_has_body").alias("body"))
+        parts = mime.with_parts(files).withColumn("_plain", mime.is_plain_text("_headers") & F.col("_has_body"))
+        # Python gets the messages that need decoding; of the others it sees nothing but a NULL.
+        encoded = F.when(~F.col("_plain"), F.col("content"))
+        body = F.when(F.col("_plain"), F.col("_body")).otherwise(decoded_body(encoded, "_has_body"))
+        return parts.select("msg_id", "split", body.alias("body"))
     views = mime.with_views(mail_files.select("msg_id", "split", "content"))
     return views.select("msg_id", "split", "body").dropDuplicates(["msg_id"])
 

@@ -82,6 +82,15 @@ DELIVERY_LOG = T.StructType(
     ]
 )
 
+FILTER_RELEASES = T.StructType(
+    [
+        T.StructField("release_id", T.LongType()),
+        T.StructField("filter_name", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("released_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "mail_files": MAIL_FILES,
     "mail_labels": MAIL_LABELS,
@@ -90,6 +99,7 @@ SCHEMAS = {
     "score_requests": SCORE_REQUESTS,
     "categories": CATEGORIES,
     "delivery_log": DELIVERY_LOG,
+    "filter_releases": FILTER_RELEASES,
 }
 
 
