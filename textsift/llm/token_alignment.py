@@ -39,7 +39,7 @@ from textsift.llm.tables import read, stored
 from textsift.llm.worker import kept_by_worker
 
 #: Bytes of text in a chunk, if it has more than one document.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 #: Before each blank that follows a word and precedes another.
 _WORD_START = re.compile(r"(?<=\S)(?= +\S)")
 #: How the byte-level tokenizer cuts texts before it joins bytes.
