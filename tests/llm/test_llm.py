@@ -77,6 +77,21 @@ def test_token_files_read_back_what_the_tokenizer_gives(spark, tokenizer_file, t
     assert token_files.token_at(spark, str(tmp_path / "t"), start) is None
 
 
+def test_words_encoded_piece_by_piece_have_the_tokenizers_ids(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encode = token_files.WordEncoder(f.read(), capacity=500)
+    draw = random.Random(3)
+    # Made-up strings of Latin characters, contractions, other scripts and special tokens.
+    parts = [*map(chr, range(0x300)), *(["'s", "'LL", "ab", " ", "e\u0301", "\u03a3", "\u4e2d", "<|", "<|endoftext|>"] * 40)]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=12))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode([text]) == [np.array(ids, "<u4").tobytes()]
+
+
 def test_languages_are_told_apart_and_odd_texts_defined(spark):
     kinds = {"xx": "abcdef", "yy": "uvwxyz"}
     texts = [prose(k, 80, kinds["xx" if k % 2 else "yy"]) for k in range(40)]

@@ -24,11 +24,15 @@ gives files without rows.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,45 +87,86 @@ def id_at(levels: list[bytes], bitmaps: list[bytes], ranks: list[bytes], positio
     return value
 
 
+#: Characters that lower-casing or composing may change beyond what ``str.lower`` does.
+_BEYOND_LATIN = re.compile("[\u0300-\U0010ffff]")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The character by which byte-level vocabularies write each byte: itself if it prints, else one from U+0100 on."""
+    printed = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printed]
+    return {b: b for b in printed} | {b: 256 + k for k, b in enumerate(others)}
+
+
 class WordEncoder:
     """Token ids of texts, each distinct word encoded once.
 
-    Only for tokenizers that drop white space, where a text's ids are those of
-    its words in order. Two generations of words are kept, at most
-    ``2 * capacity`` of them, so frequent words stay and memory is bounded.
+    Only for tokenizers that lower-case texts, cut them by a pattern that drops
+    white space, and encode each piece by its bytes, so that a text's ids are
+    those of its words in order. Words of Latin characters are cut here, and their pieces
+    go straight to the tokenizer's model; all others go through the whole tokenizer.
+    Two generations of words and pieces are kept, about ``2 * capacity`` of them, so
+    frequent ones stay and memory is bounded.
     """
 
-    def __init__(self, tokenizer, capacity: int = 400_000):
-        self.tokenizer, self.capacity = tokenizer, capacity
+    def __init__(self, tokenizer_json: str, capacity: int = 400_000):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.capacity = Tokenizer.from_str(tokenizer_json), capacity
+        self.model = self.tokenizer.model
+        split = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
+        self.cut = regex.compile(split["pattern"]["Regex"]).findall
+        self.byte_letters = _byte_letters()
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        # Lower-casing ASCII first changes no id, but makes more words equal;
+        # Lower-casing first changes no id, but makes more words equal;
         # texts that may hold a special token keep their case.
-        texts = [t.lower() if t.isascii() and "<|" not in t else t for t in texts]
+        texts = [t if "<|" in t or _BEYOND_LATIN.search(t) else t.lower() for t in texts]
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.young) > self.capacity:
             self.young, self.old = {}, self.young
-        young, old = self.young, self.old
-        new = {w for ws in words for w in ws if w not in young}
-        known = {w: old[w] for w in new if w in old}
-        young.update(known)
-        new = [w for w in new if w not in known]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            young[w] = np.array(e.ids, "<u4").tobytes()
+        young = self.young
+        for word in {w for ws in words for w in ws if w not in young}:
+            young[word] = self._kept(word, self._word)
         return [b"".join(map(young.__getitem__, ws)) for ws in words]
 
+    def _kept(self, key: str, encode: Callable[[str], bytes]) -> bytes:
+        ids = self.young.get(key)
+        if ids is None:
+            ids = self.old.get(key)
+        return encode(key) if ids is None else ids
+
+    def _word(self, word: str) -> bytes:
+        if "<|" in word or _BEYOND_LATIN.search(word):
+            return _little_endian(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        word = word.lower()
+        if word.isalpha():
+            return self._piece(word)
+        coded = []
+        for piece in self.cut(word):
+            ids = self.young[piece] = self._kept(piece, self._piece)
+            coded.append(ids)
+        return b"".join(coded)
+
+    def _piece(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self.byte_letters)
+        return _little_endian([t.id for t in self.model.tokenize(letters)])
+
+
+def _little_endian(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def _encoder(tokenizer_json: str, by_word: bool) -> Callable[[list[str]], list[bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
     if by_word:
-        return WordEncoder(tokenizer)
-    encode = tokenizer.encode_batch_fast
-    return lambda texts: [np.array(e.ids, "<u4").tobytes() for e in encode(texts, add_special_tokens=False)]
+        return WordEncoder(tokenizer_json)
+    encode = Tokenizer.from_str(tokenizer_json).encode_batch_fast
+    return lambda texts: [_little_endian(e.ids) for e in encode(texts, add_special_tokens=False)]
 
 
 def _segments(tokenizer_json: str, by_word: bool, end_id: int, segment_tokens: int):
@@ -170,8 +215,8 @@ def write_tokens(
 ) -> None:
     """Encode ``docs`` (doc_id, text) in ascending ``doc_id`` order into ``folder``.
 
-    ``end_id`` follows each document. ``by_word`` says that the tokenizer drops
-    white space, which lets each distinct word be encoded once.
+    ``end_id`` follows each document. ``by_word`` says that the tokenizer is
+    one that ``WordEncoder`` can serve, which lets each distinct word be encoded once.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
