@@ -89,7 +89,7 @@ def _keep(docs: DataFrame, key: str, text_col: str, keep: list[str] | None) -> l
     return cols if key in cols else [key, *cols]
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -97,7 +97,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def write_settings(spark: SparkSession, path: str, settings: dict) -> None:
     """Write the model settings as one small JSON file through the Hadoop file system (no Spark job)."""
-    p, fs = _fs_path(spark, f"{path}/settings.json")
+    p, fs = fs_path(spark, f"{path}/settings.json")
     out = fs.create(p, True)
     try:
         out.write(bytearray(json.dumps(settings, sort_keys=True).encode("utf-8")))
@@ -106,7 +106,7 @@ def write_settings(spark: SparkSession, path: str, settings: dict) -> None:
 
 
 def read_settings(spark: SparkSession, path: str) -> dict:
-    p, fs = _fs_path(spark, f"{path}/settings.json")
+    p, fs = fs_path(spark, f"{path}/settings.json")
     stream = fs.open(p)
     try:
         jvm = spark.sparkContext._jvm
@@ -269,7 +269,7 @@ def train_dictionary(
     settings = settings or TextSettings()
     started = time.perf_counter()
     _term_stats(docs, text_col, label_col, settings).write.mode("overwrite").parquet(f"{path}/stats")
-    return _finish_dictionary(docs.sparkSession, path, alpha, min_df, settings, started)
+    return finish_dictionary(docs.sparkSession, path, alpha, min_df, settings, started)
 
 
 def update_dictionary(model: DictionaryModel, docs: DataFrame, path: str, text_col: str = "text",
@@ -288,10 +288,10 @@ def update_dictionary(model: DictionaryModel, docs: DataFrame, path: str, text_c
         *[F.sum(c).cast("long").alias(c) for c in ("term_count_0", "term_count_1", "doc_count_0", "doc_count_1")]
     )
     summed.write.mode("overwrite").parquet(f"{path}/stats")
-    return _finish_dictionary(spark, path, model.alpha, model.min_df, model.text, started)
+    return finish_dictionary(spark, path, model.alpha, model.min_df, model.text, started)
 
 
-def _finish_dictionary(spark: SparkSession, path: str, alpha: float, min_df: int, settings: TextSettings,
+def finish_dictionary(spark: SparkSession, path: str, alpha: float, min_df: int, settings: TextSettings,
                        started: float) -> DictionaryModel:
     """Read the totals of a saved statistics table and write the model settings."""
     saved = spark.read.parquet(f"{path}/stats")
@@ -305,9 +305,9 @@ def _finish_dictionary(spark: SparkSession, path: str, alpha: float, min_df: int
             F.coalesce(F.sum(F.when(F.col("term").isNull(), F.col("doc_count_1"))), F.lit(0)).alias("n1"),
         )
     )
-    n_docs = {0: int(totals["n0"]), 1: int(totals["n1"])}
+    n_docs = {0: totals["n0"], 1: totals["n1"]}
     _check_two_classes(n_docs[0], n_docs[1])
-    t0, t1, v = int(totals["t0"]), int(totals["t1"]), int(totals["v"])
+    t0, t1, v = totals["t0"], totals["t1"], totals["v"]
     priors = log_priors(n_docs, alpha)
     elapsed = time.perf_counter() - started
     write_settings(

@@ -27,9 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from textsift.sources.storage import stored
+
 # Han runs kept whole, other letters in runs, numbers in runs.
 SEGMENT_PATTERN = r"[\p{IsHan}&&[\p{L}\p{N}]]+|[\p{L}&&[^\p{IsHan}]]+|\p{N}+"
-HAN_RUN = r"^[\p{IsHan}&&[\p{L}\p{N}]]+$"
+HAN = r"[\p{IsHan}&&[\p{L}\p{N}]]+"
+HAN_RUN = f"^{HAN}$"
 
 
 def _pieces(text: Column) -> Column:
@@ -63,6 +66,49 @@ def learn_words(docs: DataFrame, text_col: str = "text", key: str = "msg_id", ma
     )
 
 
+def discover_words(texts: DataFrame, max_len: int = 4, min_occurrences: int = 5, min_cohesion: float = 3.0,
+                   min_freedom: float = 1.0) -> DataFrame:
+    """Multi-character Han words of ``texts`` (text), by how they hold together and what stands around them.
+
+    Columns: word, occurrences, cohesion, freedom. Cohesion is the least pointwise mutual
+    information over all ways to cut the word in two: low if its parts meet by chance.
+    Freedom is the lower entropy of the characters before and after it, the edge of a Han
+    run being one of them: low if the string is only a piece of a longer word. Repeated
+    and NULL texts don't count.
+    """
+    distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
+    runs = distinct.select(F.explode(F.regexp_extract_all("text", F.lit(HAN), F.lit(0))).alias("run"))
+
+    def place(i: Column, n: Column) -> Column:
+        before = F.when(i > 1, F.substring("run", i - 1, F.lit(1))).otherwise("")
+        sides = F.array(F.concat(F.lit("<"), before), F.concat(F.lit(">"), F.substring("run", i + n, F.lit(1))))
+        return F.struct(F.substring("run", i, n).alias("gram"), sides.alias("sides"))
+
+    places = F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(max_len), F.length("run"))),
+            lambda n: F.transform(F.sequence(F.lit(1), F.length("run") - n + 1), lambda i: place(i, n)),
+        )
+    )
+    beside = runs.select(F.explode(places).alias("p")).select("p.gram", F.explode("p.sides").alias("beside"))
+    beside = beside.groupBy("gram", "beside").agg(F.count("*").alias("c"))
+    entropy = F.log(F.sum("c")) - F.sum(F.col("c") * F.log("c")) / F.sum("c")
+    sides = beside.groupBy("gram", F.left("beside", F.lit(1)).alias("side")).agg(F.sum("c").alias("n"), entropy.alias("entropy"))
+    grams = stored(sides.groupBy("gram").agg(F.max("n").alias("n"), F.min("entropy").alias("freedom")), "han-strings")
+
+    n_chars = grams.where(F.length("gram") == 1).agg(F.sum("n")).first()[0] or 0
+    enough = (F.length("gram") > 1) & (F.col("n") >= min_occurrences) & (F.col("freedom") >= min_freedom)
+    cuts = grams.where(enough).select("*", F.explode(F.sequence(F.lit(1), F.length("gram") - 1)).alias("k"))
+    cuts = cuts.select("gram", "n", "freedom", F.left("gram", F.col("k")).alias("a"), F.expr("substring(gram, k + 1)").alias("b"))
+    for part in "ab":
+        cuts = cuts.join(grams.select(F.col("gram").alias(part), F.col("n").alias(f"n_{part}")), part)
+    together = F.log(F.col("n") * F.lit(float(n_chars)) / (F.col("n_a") * F.col("n_b")))
+    words = cuts.groupBy("gram", "n", "freedom").agg(F.min(together).alias("cohesion"))
+    return words.where(F.col("cohesion") >= min_cohesion).select(
+        F.col("gram").alias("word"), F.col("n").alias("occurrences"), "cohesion", "freedom"
+    )
+
+
 @F.pandas_udf(ArrayType(StringType()))
 def _greedy_cut(runs: pd.Series, matches: pd.Series) -> pd.Series:
     out = []

@@ -240,16 +240,28 @@ def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return L.label_conflicts(t.mail_labels, t.categories, t.mail_files)
 
 
-def tokenize_with_segmenter(spark: SparkSession, root: str, min_docs: int = 3) -> DataFrame:
-    """Subject terms with Han runs cut into multi-character words learned from all subjects: msg_id, tokens.
+def discover_han_words(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Multi-character words of Chinese subjects: word, occurrences, cohesion, freedom.
+
+    They are written to ``<folder>/dictionary``, which ``tokenize_with_segmenter`` takes.
+    """
+    from textsift.operators import segmenter
+
+    words = segmenter.discover_words(tables(spark, root).han_subjects.select(F.col("subject").alias("text")))
+    return materialize(words, f"{folder or run_folder(spark, 'discover_han_words')}/dictionary")
+
+
+def tokenize_with_segmenter(spark: SparkSession, root: str, min_docs: int = 3, dictionary: str | None = None) -> DataFrame:
+    """Subject terms with Han runs cut into multi-character words: msg_id, tokens.
 
     Subjects are decoded first (Han text usually travels inside encoded
-    words), then segmented with the words learned from the same subjects.
+    words), then segmented with the words of the folder ``dictionary``, or
+    without one with words learned from the same subjects.
     """
     from textsift.operators import segmenter
 
     s = M.subjects(tables(spark, root).mail_files, decode=True).select("msg_id", F.col("subject").alias("text"))
-    words = segmenter.learn_words(s, min_docs=min_docs)
+    words = spark.read.parquet(dictionary) if dictionary else segmenter.learn_words(s, min_docs=min_docs)
     return segmenter.segment(s, words)
 
 

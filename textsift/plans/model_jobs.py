@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import time
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from textsift.operators import labels as L
 from textsift.operators import mail as M
 from textsift.operators.classify import score_both, verdicts
 from textsift.operators.logistic import LogisticModel, train_logistic
+from textsift.operators.model_versions import put_into_use, version_in_use
+from textsift.operators.semi_supervised import train_semi_supervised
 from textsift.operators.util import top_k
 from textsift.operators.naive_bayes import (
     DEFAULT_WIDTH,
@@ -30,6 +34,8 @@ from textsift.plans.filter_jobs import latest_verdicts
 from textsift.sources import lines as LN
 from textsift.sources.storage import run_folder
 
+MODEL_KINDS = {"dictionary": DictionaryModel, "tfidf": TfidfModel}
+
 
 def prepare_training_set(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Labeled, normalized subject examples with folds, stored as 'category, text' lines and per-class text.
@@ -270,14 +276,61 @@ def saved_model_rows(spark: SparkSession, models: str) -> DataFrame:
 def classify_requests(spark: SparkSession, requests: DataFrame, models: str) -> DataFrame:
     """Verdicts of both models saved under ``models`` for submitted subjects, one row per request_id.
 
-    Nothing is trained: only the saved models and ``requests`` are read.
+    Nothing is trained: only the versions in use of the saved models and ``requests`` are read.
     """
     unique = requests.dropDuplicates(["request_id"])
     docs = unique.select(F.col("request_id").alias("msg_id"), "subject", TX.normalize("subject").alias("text"))
-    saved = DictionaryModel.load(spark, f"{models}/dictionary"), TfidfModel.load(spark, f"{models}/tfidf")
+    saved = [kind.load(spark, version_in_use(spark, models, name)) for name, kind in MODEL_KINDS.items()]
     return verdicts(*saved, docs).withColumnRenamed("msg_id", "request_id")
 
 
+def refresh_models(spark: SparkSession, root: str, models: str) -> DataFrame:
+    """Train new versions of the models saved under ``models`` and put those into use that are better.
+
+    Both versions score the test fold; the new one replaces the old one only if it gets more
+    messages right. One row per model and version ('old', 'candidate'): model, version, n, tp,
+    fp, fn, tn, accuracy, precision, recall, and in_use after the job. If training fails, the
+    old versions stay in use.
+    """
+    candidates = f"versions/{uuid.uuid4().hex[:12]}"
+    run = train_models(spark, root, "refresh_models", folder=f"{models}/{candidates}")
+    scored = []
+    for name, kind in MODEL_KINDS.items():
+        old = kind.load(spark, version_in_use(spark, models, name))
+        for version, model in (("old", old), ("candidate", run.model(name))):
+            found = model.score(run.test, "msg_id", keep=["msg_id", "label"])
+            scored.append(found.select(F.lit(name).alias("model"), F.lit(version).alias("version"), "label", "prediction"))
+    # Four rows at most; none for an empty test fold.
+    quality = E.confusion(reduce(DataFrame.unionByName, scored), ["model", "version"]).collect()
+    quality = {(r.model, r.version): r.asDict() for r in quality}
+    counts, ratios = ("n", "tp", "fp", "fn", "tn"), ("accuracy", "precision", "recall")
+    rows = []
+    for name in MODEL_KINDS:
+        old, new = (quality.get((name, v), dict.fromkeys(counts, 0)) for v in ("old", "candidate"))
+        better = new["tp"] + new["tn"] > old["tp"] + old["tn"]
+        if better:
+            put_into_use(spark, models, name, f"{candidates}/models/{name}")
+        for version, q, in_use in (("old", old, not better), ("candidate", new, better)):
+            rows.append((name, version, *map(q.get, counts + ratios), in_use))
+    types = [f"{c} long" for c in counts] + [f"{c} double" for c in ratios]
+    return spark.createDataFrame(rows, ", ".join(["model string", "version string", *types, "in_use boolean"]))
+
+
+def train_semi_supervised_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Dictionary model that also learns from unlabeled mail, saved and applied to the test fold.
+
+    Columns: msg_id, label, ham_score, spam_score, p_spam, prediction. Unlabeled are all
+    messages of either split without a decided label, so test messages never change the model.
+    """
+    folder = folder or run_folder(spark, "train_semi_supervised_model")
+    ex = materialize(examples(spark, root), f"{folder}/examples")
+    t = tables(spark, root)
+    labeled = L.decided_labels(t.mail_labels, t.categories, t.mail_files).select("msg_id")
+    unlabeled = M.subjects(t.mail_files).join(labeled, "msg_id", "left_anti").select(TX.normalize("subject").alias("text"))
+    model = train_semi_supervised(ex.where(F.col("fold") == "train"), unlabeled, f"{folder}/dictionary")
+    return model.score(ex.where(F.col("fold") == "test"), "msg_id", keep=["msg_id", "label"])
+
+
 def train_logistic_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Train and save a logistic regression, and score the test fold: msg_id, label, p_spam, prediction."""
     folder = folder or run_folder(spark, "train_logistic_model")

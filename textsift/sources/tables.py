@@ -91,6 +91,8 @@ FILTER_RELEASES = T.StructType(
     ]
 )
 
+HAN_SUBJECTS = T.StructType([T.StructField("subject_id", T.LongType()), T.StructField("subject", T.StringType())])
+
 SCHEMAS = {
     "mail_files": MAIL_FILES,
     "mail_labels": MAIL_LABELS,
@@ -100,6 +102,7 @@ SCHEMAS = {
     "categories": CATEGORIES,
     "delivery_log": DELIVERY_LOG,
     "filter_releases": FILTER_RELEASES,
+    "han_subjects": HAN_SUBJECTS,
 }
 
 
