@@ -165,6 +165,17 @@ def test_language_model_counts_every_bigram_of_a_large_vocabulary(spark):
     assert [got[k] for k in range(len(texts))] == pytest.approx(plain_scores(texts, target), abs=1e-9)
 
 
+def test_language_model_counts_over_several_steps(spark):
+    """30 groups of which four meet in one place: two steps further, and the same scores."""
+    rng = random.Random(9)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(300)) for _ in range(60)] + [None, "", "w1"]
+    target = [k % 3 == 1 for k in range(len(texts))]
+    rows = documents(spark, texts).withColumn("target", F.col("doc_id") % 3 == 1).repartition(30)
+    got = {r.doc_id: r.score for r in language_model.score_documents(rows, fan=4).collect()}
+    assert [got[k] for k in range(len(texts))] == pytest.approx(plain_scores(texts, target), abs=1e-9)
+    assert language_model.score_documents(rows.where("false"), fan=4).count() == 0
+
+
 def test_urls_follow_the_longest_rule_and_mined_combinations(spark):
     urls = [
         "http://A.com/x", "https://example.com/en/1", "http://www.example.com/en/1?q", "http://b.net/es/2",

@@ -7,11 +7,14 @@ background model's loss minus the target model's: the higher, the more it reads
 like the target. A document's own counts are taken out of the model it belongs to,
 so none vouches for itself.
 
-Every word and bigram of the corpus has a count of its own, under a 64-bit hash. The
-counts are dealt over parts by hash, as many as the corpus needs, and never lie in
-one place together. Documents are handled in groups: a group sends each part its
-distinct words and bigrams with their counts and gets back those of the whole corpus.
-So a word found everywhere is sent once a group, not once a document.
+Every word and bigram of the corpus has a count of its own, under a 64-bit hash, and
+the counts never lie in one place together. Documents are handled in groups: a group
+cuts its distinct words and bigrams by hash into ``FAN`` parts, sends off each with its
+counts and gets back those of the whole corpus. So a word found everywhere is sent once
+a group, not once a document. Where there are more than ``FAN`` groups, at most about
+that many meet in one place, which asks on for all of them in the same way, with finer
+parts. So a group sends ``FAN`` rows however large the corpus is, and a place holds no
+more than a few groups do; a corpus ``FAN`` times as large takes one more such step.
 
 Texts that are null or have no word get score 0. Without target texts the target
 model knows nothing and all words cost it the same.
@@ -32,9 +35,10 @@ from textsift.llm.words import LongWordHashes, hashed_words
 
 #: Weight of the bigram estimate against the word frequency.
 BIGRAM_WEIGHT = 0.6
-#: Words of a group of documents, and of the groups that one part of the counts answers for.
-GROUP_WORDS, PART_WORDS = 1 << 19, 1 << 22
-MIN_PARTS = 64
+#: Words of a group of documents.
+GROUP_WORDS = 1 << 19
+#: Parts that a group's words and bigrams are cut into, and groups that meet in one place.
+FAN = 1 << 10
 _CHUNK = 100
 
 
@@ -57,7 +61,7 @@ def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [pa.concat_arrays([i for i, _, _ in held]), pa.array(np.concatenate([n for _, _, n in held]))]
         columns = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
         columns += [pa.array([_pack(x)], pa.binary()) for x in (vocabulary, places)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([len(places)])], names=["doc_ids", "counts", "vocabulary", "words", "size"])
+        return pa.RecordBatch.from_arrays(columns, names=["doc_ids", "counts", "vocabulary", "words"])
 
     held, size = [], 0
     for batch in batches:
@@ -102,10 +106,24 @@ class _Grams:
         self.keys, self.words, self.pairs = keys[order], place[words], place[pairs + len(vocabulary)]
 
 
-def _ask(groups: DataFrame, n_parts: int) -> DataFrame:
-    """Each group's distinct hashes and their counts in both models, dealt over the parts."""
-    # Every group asks every part, as each part also tells its share of the totals.
-    bounds = np.array([(k << 64) // n_parts for k in range(1, n_parts)], np.uint64)
+_ASKED = "group long, part long, keys binary, n0 binary, n1 binary"
+_TOLD = "group long, part long, n0 binary, total0 long, n1 binary, total1 long, vocabulary long"
+
+
+def _cut(group: int, part: int, fan: int, width: int, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """Ascending hashes of a part and their counts in both models, cut into ``fan`` finer parts.
+
+    ``width`` is the range of hashes of a finer part. Empty parts are sent too, as each
+    also tells its share of the totals.
+    """
+    parts = np.arange(part * fan, part * fan + fan)
+    cuts = np.searchsorted(columns[0], parts[1:].astype(np.uint64) * np.uint64(width))
+    packed = [pa.array([_pack(x) for x in np.split(c, cuts)], pa.binary()) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(np.full(fan, group)), pa.array(parts), *packed], names=["group", "part", "keys", "n0", "n1"])
+
+
+def _ask(groups: DataFrame, fan: int) -> DataFrame:
+    """Each group's distinct hashes and their counts in both models, in parts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,28 +135,63 @@ def _ask(groups: DataFrame, n_parts: int) -> DataFrame:
                 for model in (0, 1):
                     mine = of_model == model
                     columns.append(sum(np.bincount(x[mine], minlength=len(grams.keys)) for x in (grams.words, grams.pairs)))
-                cuts = np.searchsorted(grams.keys, bounds)
-                packed = [pa.array([_pack(x) for x in np.split(c, cuts)], pa.binary()) for c in columns]
-                ids = [pa.array(np.full(n_parts, group["group"])), pa.array(np.arange(n_parts))]
-                yield pa.RecordBatch.from_arrays([*ids, *packed], names=["group", "part", "keys", "n0", "n1"])
-
-    return groups.mapInArrow(ask, "group long, part long, keys binary, n0 binary, n1 binary")
-
-
-def _answer(rows: pa.Table) -> pa.Table:
-    """For all groups that ask a part: the whole corpus's counts of their hashes, and the part's totals."""
-    keys = [_unpack(k) for k in rows["keys"].to_pylist()]
-    ends = np.cumsum([len(k) for k in keys])[:-1]
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    words = distinct & np.uint64(1) == 0
-    columns = {"group": rows["group"], "part": rows["part"]}
-    for name in ("n0", "n1"):
-        n = np.concatenate([_unpack(x) for x in rows[name].to_pylist()])
-        n = np.bincount(place, n, len(distinct)).astype(np.int64)
-        columns[name] = pa.array([_pack(x) for x in np.split(n[place], ends)], pa.binary())
-        columns[f"total{name[1]}"] = pa.array(np.full(len(keys), n[words].sum()))
-    columns["vocabulary"] = pa.array(np.full(len(keys), np.count_nonzero(words)))
-    return pa.table(columns)
+                yield _cut(group["group"], 0, fan, 2**64 // fan, columns)
+
+    return groups.mapInArrow(ask, _ASKED)
+
+
+class _Meeting:
+    """What several groups ask of one part: their distinct hashes and the sums of their counts."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows = rows
+        keys = [_unpack(k) for k in rows["keys"].to_pylist()]
+        self.ends = np.cumsum([len(k) for k in keys])[:-1]
+        self.keys, self.place = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = [np.concatenate([_unpack(x) for x in rows[n].to_pylist()]) for n in ("n0", "n1")]
+        self.counts = [np.bincount(self.place, n, len(self.keys)).astype(np.int64) for n in counts]
+
+    def tell(self, counts: list[np.ndarray], totals: list[int], vocabulary: int) -> pa.Table:
+        """For each group, the corpus's counts of its hashes, and the part's totals."""
+        columns = {"group": self.rows["group"], "part": self.rows["part"]}
+        for model, n in enumerate(counts):
+            columns[f"n{model}"] = pa.array([_pack(x) for x in np.split(n[self.place], self.ends)], pa.binary())
+            columns[f"total{model}"] = pa.array(np.full(self.rows.num_rows, totals[model]))
+        return pa.table({**columns, "vocabulary": pa.array(np.full(self.rows.num_rows, vocabulary))})
+
+
+def _told(answers: pa.Table) -> tuple[list[np.ndarray], list[int], int]:
+    """The corpus's counts of all hashes that a group asked for, in ascending order, and the totals."""
+    answers = answers.sort_by("part")
+    counts = [np.concatenate([_unpack(x) for x in answers[n].to_pylist()]).astype(np.int64) for n in ("n0", "n1")]
+    return counts, [sum(answers[n].to_pylist()) for n in ("total0", "total1")], sum(answers["vocabulary"].to_pylist())
+
+
+def _corpus_counts(asked: DataFrame, n_groups: int, fan: int, width: int) -> DataFrame:
+    """Answers to what ``n_groups`` groups ask of each part; ``width`` is the range of hashes of a part."""
+
+    def answer(rows: pa.Table) -> pa.Table:
+        meeting = _Meeting(rows)
+        words = meeting.keys & np.uint64(1) == 0
+        return meeting.tell(meeting.counts, [int(n[words].sum()) for n in meeting.counts], np.count_nonzero(words))
+
+    if n_groups <= fan or width < fan:
+        return asked.groupBy("part").applyInArrow(answer, _TOLD)
+
+    def ask_on(key: tuple, rows: pa.Table) -> pa.Table:
+        meeting = _Meeting(rows.drop_columns("place"))
+        return pa.Table.from_batches([_cut(key[0].as_py(), rows["part"][0].as_py(), fan, width // fan, [meeting.keys, *meeting.counts])])
+
+    def pass_on(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Meeting(rows.drop_columns("place")).tell(*_told(answers))
+
+    # Each part has as many places as its groups need; a place then asks as one group.
+    n_places = -(-n_groups // fan)
+    place = F.col("part") * n_places + F.pmod(F.xxhash64("group"), F.lit(n_places))
+    asked = stored(asked.withColumn("place", place), "asked-counts")
+    further = stored(asked.groupBy("place").applyInArrow(ask_on, _ASKED), "merged-counts")
+    answers = _corpus_counts(further, n_places, fan, width // fan)
+    return asked.groupBy("place").cogroup(answers.groupBy("group")).applyInArrow(pass_on, _TOLD)
 
 
 def _losses(grams: _Grams, seen: list[np.ndarray], totals: list[int], vocabulary: int) -> list[np.ndarray]:
@@ -164,32 +217,29 @@ def _losses(grams: _Grams, seen: list[np.ndarray], totals: list[int], vocabulary
     return losses
 
 
-def score_documents(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame | None = None, fan: int = FAN) -> DataFrame:
     """n_words, both models' mean losses and ``score`` for ``docs`` (doc_id, text).
 
     ``labels`` (doc_id, target boolean) tells the target texts; without it, ``docs`` has the column ``target``.
+    ``fan``, a power of two, is explained above; scores don't depend on it.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_ids array<{ids}>, counts array<long>, vocabulary binary, words binary, size long"
+    schema = f"doc_ids array<{ids}>, counts array<long>, vocabulary binary, words binary"
     groups = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(_group, schema)
     groups = stored(groups.withColumn("group", F.monotonically_increasing_id()), "word-groups")
-    n_parts = max(MIN_PARTS, (groups.agg(F.sum("size")).first()[0] or 0) // PART_WORDS)
+    n_groups = groups.count()
 
     # Labels grow with the documents, so they are merged, not broadcast, at every size.
     wanted = (docs if labels is None else labels).where("target").select("doc_id").distinct()
     targets = groups.select("group", F.posexplode("doc_ids").alias("place", "doc_id")).join(wanted.hint("merge"), "doc_id")
     targets = targets.groupBy("group").agg(F.collect_list("place").alias("targets"))
     groups = groups.join(targets.hint("merge"), "group", "left")
-    answers = _ask(groups, n_parts).groupBy("part").applyInArrow(
-        _answer, "group long, part long, n0 binary, total0 long, n1 binary, total1 long, vocabulary long"
-    )
+    answers = _corpus_counts(_ask(groups, fan), n_groups, fan, 2**64 // fan)
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         grams = _Grams(group.to_pylist()[0])
-        answers = answers.sort_by("part")
-        seen = [np.concatenate([_unpack(x) for x in answers[n].to_pylist()]).astype(np.int64) for n in ("n0", "n1")]
-        totals = [sum(answers[n].to_pylist()) for n in ("total0", "total1")]
-        losses = _losses(grams, seen, totals, sum(answers["vocabulary"].to_pylist()) + 1)
+        seen, totals, vocabulary = _told(answers)
+        losses = _losses(grams, seen, totals, vocabulary + 1)
         doc_ids = group["doc_ids"].combine_chunks().flatten()
         names = ["doc_id", "n_words", "background_loss", "target_loss", "score"]
         return pa.table([doc_ids, *map(pa.array, [grams.counts, *losses, losses[0] - losses[1]])], names=names)
