@@ -228,6 +228,40 @@ def test_every_edited_copy_that_aligns_is_found(spark):
     assert len(expected) > 700 and {(r.doc_id, r.item_id) for r in found} == expected
 
 
+def plain_alignment(item: list[str], text: list[str]) -> float:
+    """Smith-Waterman over the whole text, cell by cell, as a share of the item's score against itself."""
+    row, best = [0] * (len(text) + 1), 0
+    for word in item:
+        fresh = [0]
+        for k, other in enumerate(text):
+            fresh.append(max(0, row[k] + (2 if word == other else -1), row[k + 1] - 1, fresh[k] - 1))
+        row, best = fresh, max(best, *fresh)
+    return best / (2 * len(item))
+
+
+def test_items_with_everyday_phrases_are_found_by_their_rare_trigrams(spark):
+    """Every text holds phrases of every item; copies have up to 25 % of their words replaced."""
+    rng = random.Random(12)
+    phrases = ["one of the most", "at the end of", "in the case that"]
+    items = [" ".join([phrases[k % 3], prose(900 + k, 12), phrases[(k + 1) % 3], prose(950 + k, 12)]) for k in range(12)]
+    texts = [" ".join(f"{prose(2000 + 3 * k + j, 15)} {p}" for j, p in enumerate(phrases)) for k in range(240)]
+    for share in (0, 0.15, 0.2, 0.25):
+        for item in items * 2:
+            copy = " ".join(f"new{rng.randrange(10**6)}" if rng.random() < share else w for w in item.split())
+            texts.append(f"{prose(len(texts), 20)} {copy} {prose(len(texts) + 1, 20)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    split = [t.split() for t in texts]
+    plain = {(d, i): plain_alignment(item.split(), text) for d, text in enumerate(split) for i, item in enumerate(items)}
+    expected = {couple: score for couple, score in plain.items() if score >= 0.5}
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_items(documents(spark, texts), benchmark).collect()}
+    assert len(expected) > 80 and found == pytest.approx(expected)
+
+    grams = spark.createDataFrame([(k, 0) for k in range(9)], "gram long, item_id long")
+    counts = spark.createDataFrame([(0, 5000), (1, 100), (2, 30), *((k, 7) for k in range(3, 8))], "gram long, n long")
+    assert {r.gram for r in decontamination.rare_seeds(grams, counts).collect()} == set(range(1, 9))
+    assert decontamination.rare_seeds(grams.where("gram < 6"), counts).count() == 6
+
+
 def test_near_duplicates_share_a_class_and_others_do_not(spark):
     base = prose(5, 300).split()
     copies = [" ".join([*base[: 5 * k], f"new{k}", *base[5 * k + 1 :]]) for k in range(40)]
