@@ -1,13 +1,16 @@
 """Benchmark decontamination: n-gram seeds, then local alignment.
 
-Seeds are the rare word trigrams of the benchmark items. A trigram is too common if far
-more documents hold it than hold the rarer two thirds of its item's trigrams, so phrases
-of everyday language do not join every document to every item, and an item that is
-copied everywhere keeps its seeds. Passages of documents around seeds are joined to the
-items and aligned word by word with the Smith-Waterman algorithm, which scores copies
-with words changed, added or dropped. Passages with too few of an item's words to
-reach the score in any order are not aligned with it. An edited copy that kept none of
-an item's seeds is not found; one that kept half of the item word for word always is.
+Seeds are the rare word trigrams of the benchmark items. Passages of documents around
+any of the items' trigrams are cut out first, and they tell how common each is: it is no
+seed if far more passages hold it than hold the rarer two thirds of its item's trigrams.
+So phrases of everyday language do not join every document to every item, and an item
+that is copied everywhere keeps its seeds. Passages with a seed are joined to its items
+and aligned word by word with the Smith-Waterman algorithm, which scores copies with
+words changed, added or dropped. Passages with too few of an item's words to reach the
+score in any order are not aligned with it.
+
+An edited copy that kept none of an item's seeds is not found. One that kept half of the
+item in one piece has a seed, unless the item repeats itself.
 
 An item is found in a document if the best alignment reaches ``MIN_SCORE`` of the
 item's score against itself. Items of fewer than three words, null items and null
@@ -31,7 +34,7 @@ from textsift.llm.words import hashed_words
 MARGIN = 100
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
-#: Times by which more documents may hold a seed than the rarer two thirds of its item's trigrams.
+#: Times by which more passages may hold a seed than the rarer two thirds of its item's trigrams.
 COMMON = 20
 #: Items with no more trigrams than this keep all of them as seeds.
 FEW_TRIGRAMS = 6
@@ -77,23 +80,8 @@ def _slot_filter(grams: DataFrame) -> np.ndarray:
     return item_filter
 
 
-def _document_counts(docs: DataFrame, item_filter: np.ndarray) -> DataFrame:
-    """In how many documents each trigram that passes ``item_filter`` occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(item_filter)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, _CHUNK):
-                _, _, grams, _, doc = _hits(batch.slice(at, _CHUNK).column("text").to_pylist(), shared.value)
-                held = pd.DataFrame({"gram": grams, "doc": doc}).drop_duplicates()
-                distinct, n = np.unique(held["gram"].to_numpy(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n.astype(np.int64))], names=["gram", "n"])
-
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
 def rare_seeds(grams: DataFrame, counts: DataFrame) -> DataFrame:
-    """The ``grams`` (gram, item_id) that are rare enough for seeds, given in how many documents (gram, n) each occurs."""
+    """The ``grams`` (gram, item_id) that are rare enough for seeds, given in how many passages (gram, n) each occurs."""
     held = grams.join(counts, "gram", "left").select("gram", "item_id", F.coalesce("n", F.lit(0)).alias("n"))
     usual = F.expr("percentile_disc(2 / 3) WITHIN GROUP (ORDER BY n)")
     items = held.groupBy("item_id").agg(F.count("*").alias("size"), F.greatest(usual, F.lit(1)).alias("usual"))
@@ -101,23 +89,17 @@ def rare_seeds(grams: DataFrame, counts: DataFrame) -> DataFrame:
     return held.join(items, "item_id").where(rare).select("gram", "item_id")
 
 
-def _passages(docs: DataFrame, item_filter: np.ndarray, seed_filter: np.ndarray) -> DataFrame:
-    """The stretches of words around trigrams that pass ``item_filter``, where some pass ``seed_filter``, with these."""
-    # An item's common trigrams tell how far a copy of it may reach.
-    shared = docs.sparkSession.sparkContext.broadcast((item_filter, seed_filter))
+def _passages(docs: DataFrame, item_filter: np.ndarray) -> DataFrame:
+    """The stretches of words around trigrams that pass ``item_filter``, with these trigrams."""
+    shared = docs.sparkSession.sparkContext.broadcast(item_filter)
 
     def cut(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        item_filter, seed_filter = shared.value
-        words, counts, grams, hits, doc = _hits(rows.column("text").to_pylist(), item_filter)
-        is_seed = seed_filter[grams >> (64 - _FILTER_BITS)]
-        if not is_seed.any():
+        words, counts, grams, hits, doc = _hits(rows.column("text").to_pylist(), shared.value)
+        if not len(hits):
             return
         # A passage ends where the next hit is too far away to align with the same copy of an item.
         new = np.concatenate([[0], np.flatnonzero((np.diff(hits) > MARGIN) | (np.diff(doc) > 0)) + 1])
         last = np.append(new[1:], len(hits)) - 1
-        seeds = np.split(grams[is_seed], np.cumsum(np.add.reduceat(is_seed.astype(np.int64), new))[:-1])
-        seeded = np.array([len(g) > 0 for g in seeds])
-        new, last = new[seeded], last[seeded]
         starts = (np.cumsum(counts) - counts)[doc[new]]
         low = np.maximum(hits[new] - MARGIN, starts)
         high = np.minimum(hits[last] + 3 + MARGIN, starts + counts[doc[new]])
@@ -127,7 +109,7 @@ def _passages(docs: DataFrame, item_filter: np.ndarray, seed_filter: np.ndarray)
                 rows.column("doc_id").take(pa.array(doc[new])),
                 pa.array(low - starts),
                 pa.array([words[a:b].astype(np.int64) for a, b in zip(low, high, strict=True)], hashes),
-                pa.array([np.unique(g) for g in seeds if len(g)], hashes),
+                pa.array([np.unique(g) for g in np.split(grams, new[1:])], hashes),
             ],
             names=["doc_id", "first_word", "words", "grams"],
         )
@@ -199,12 +181,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
     items = stored(items.mapInArrow(_item_grams, "item_id long, item_words array<long>, grams array<long>"), "items")
     grams = stored(items.select(F.explode("grams").alias("gram"), "item_id").distinct(), "trigrams")
-    item_filter = _slot_filter(grams)
-    seeds = stored(rare_seeds(grams, _document_counts(docs, item_filter)), "seeds")
-    passages = stored(_passages(docs, item_filter, _slot_filter(seeds)), "passages")
+    passages = stored(_passages(docs, _slot_filter(grams)), "passages")
 
     place = ["doc_id", "first_word"]
-    couples = passages.select(*place, F.explode("grams").alias("gram")).join(seeds, "gram")
+    held = passages.select(*place, F.explode("grams").alias("gram"))
+    seeds = stored(rare_seeds(grams, held.groupBy("gram").agg(F.count("*").alias("n"))), "seeds")
+    couples = held.join(seeds, "gram")
     couples = couples.select(*place, "item_id").distinct()
     couples = couples.join(passages.select(*place, "words"), place)
     couples = couples.join(items.select("item_id", "item_words"), "item_id")
