@@ -53,7 +53,7 @@ def test_auc_over_many_distinct_scores(spark):
 def test_every_minimum_has_a_row_even_without_a_vocabulary(spark):
     docs = spark.createDataFrame([(1, 1, "buy now"), (2, 0, "see you"), (3, 0, "you there")], "key long, label long, text string")
     settings = spark.createDataFrame([(1, 1), (2, 1000)], "variant int, min_df int")
-    rows = docs.crossJoin(settings.select("variant"))
+    rows = docs.withColumn("variants", F.array(F.lit(1), F.lit(2)))
     trains_on = spark.createDataFrame([(1, 0), (2, 0)], "variant int, part int")
     scored, sizes = dictionary_variants(docs.withColumn("part", F.lit(0)), trains_on, rows, settings)
     assert sorted(map(tuple, sizes.collect()))[1] == (2, 0)

@@ -146,7 +146,7 @@ def test_variants_match_single_models(spark, corpus, models):
     train, test = corpus
     tr = train.select(F.lit(1).alias("part"), "label", "text")
     trains_on = spark.createDataFrame([(1, 1)], "variant int, part int")
-    te = test.select(F.lit(1).alias("variant"), F.col("doc_id").alias("key"), F.lit(0).cast("long").alias("label"), "text")
+    te = test.select(F.array(F.lit(1)).alias("variants"), F.col("doc_id").alias("key"), F.lit(0).cast("long").alias("label"), "text")
     sd = spark.createDataFrame([(1, 1)], "variant int, min_df int")
     st = spark.createDataFrame([(1, 500000)], "variant int, num_features long")
     d, sizes = dictionary_variants(tr, trains_on, te, sd)

@@ -3,7 +3,8 @@
 Cross-validation folds, learning-curve sizes, minimum document frequencies and
 hash widths are all *variants* of the same model. Training documents fall into
 *parts*, and each variant trains on some of them. Every document is counted once,
-for its part; the counts of a variant are the sums over its parts. Scoring joins
+for its part; the counts of a variant are the sums over its parts. A test document
+names the ``variants`` that score it; its terms are taken once for all of them. Scoring joins
 on ``(variant, term)`` or ``(variant, bucket)``. Tables with one row per variant
 or per variant and part are broadcast: their size is what the caller lists.
 
@@ -71,7 +72,7 @@ def dictionary_variants(
     """Train and score dictionary models per variant.
 
     ``train``: part, label, text. ``trains_on``: variant, part.
-    ``test``: variant, key, label, text. ``settings``: variant, min_df.
+    ``test``: variants, key, label, text. ``settings``: variant, min_df.
     Returns ``(scored, sizes)``: scored rows (variant, key, label, ham_score,
     spam_score, p_spam, prediction) and vocabulary sizes (variant,
     vocabulary_size).
@@ -102,7 +103,9 @@ def dictionary_variants(
         (F.log(F.col("tc0") + alpha) - F.log(F.col("t0") + alpha * F.col("vocabulary_size"))).alias("_t0"),
         (F.log(F.col("tc1") + alpha) - F.log(F.col("t1") + alpha * F.col("vocabulary_size"))).alias("_t1"),
     )
-    test_toks = test.select("variant", "key", "label", F.explode_outer(TX.tokenize("text")).alias("term")).withColumn(
+    tokens = test.select("variants", "key", "label", TX.tokenize("text").alias("terms"))
+    tokens = tokens.select(F.explode("variants").alias("variant"), "key", "label", "terms")
+    test_toks = tokens.select("variant", "key", "label", F.explode_outer("terms").alias("term")).withColumn(
         "term", F.coalesce(F.col("term"), F.concat(F.lit("\u0000"), F.col("key").cast("string")))
     )
     sums = test_toks.join(model, ["variant", "term"], "left").groupBy("variant", "key", "label").agg(
@@ -121,7 +124,7 @@ def tfidf_variants(
     """Train and score hashed TF-IDF models per variant.
 
     ``train``: part, label, text. ``trains_on``: variant, part.
-    ``test``: variant, key, label, text.
+    ``test``: variants, key, label, text.
     ``settings``: variant, num_features. Returns ``(scored, sizes)`` with
     sizes = (variant, n_buckets) — the buckets with df > 0.
     """
@@ -166,9 +169,8 @@ def tfidf_variants(
         (F.col("idf") * (F.log(F.col("s0") + alpha) - F.col("d0"))).alias("_w0"),
         (F.col("idf") * (F.log(F.col("s1") + alpha) - F.col("d1"))).alias("_w1"),
     )
-    test_h = test.select("variant", "key", "label", signed_term_hashes(TX.tokenize("text")).alias("_h")).join(
-        widths, "variant"
-    )
+    hashes = test.select("variants", "key", "label", signed_term_hashes(TX.tokenize("text")).alias("_h"))
+    test_h = hashes.select(F.explode("variants").alias("variant"), "key", "label", "_h").join(widths, "variant")
     test_b = test_h.select(
         "variant",
         "key",

@@ -57,7 +57,7 @@ def _out_of_fold(spark: SparkSession, ex: DataFrame, folds: int) -> DataFrame:
     ex = ex.withColumn("k", (F.col("bucket") % folds).cast("int"))
     train = ex.select(F.col("k").alias("part"), "label", "text")
     others = _trains_on(spark, [(k, part) for k in range(folds) for part in range(folds) if part != k])
-    test = ex.select(F.col("k").alias("variant"), "key", "label", "text")
+    test = ex.select(F.array("k").alias("variants"), "key", "label", "text")
     settings_d = _variant_table(spark, [(k, 1) for k in range(folds)], "variant int, min_df int")
     settings_t = _variant_table(spark, [(k, 500000) for k in range(folds)], "variant int, num_features long")
     d, _ = dictionary_variants(train, others, test, settings_d)
@@ -151,7 +151,7 @@ def backtest_by_month(spark: SparkSession, root: str) -> DataFrame:
     sizes = uses.groupBy("variant").agg(F.sum("n").alias("n_train"), F.sum("n_spam").alias("n_spam")).where("n_spam between 1 and n_train - 1")
     sizes = stored(sizes.drop("n_spam"), "backtest-sizes")
     trains_on = uses.join(F.broadcast(sizes), "variant").select("variant", "part")
-    test = test.join(F.broadcast(sizes.select("variant")), "variant")
+    test = test.join(F.broadcast(sizes.select("variant")), "variant").select(F.array("variant").alias("variants"), "key", "label", "text")
     d, _ = dictionary_variants(train, trains_on, test, sizes.select("variant", F.lit(1).alias("min_df")))
     h, _ = tfidf_variants(train, trains_on, test, sizes.select("variant", F.lit(500000).cast("long").alias("num_features")))
     scored = d.withColumn("model", F.lit("dictionary")).unionByName(h.withColumn("model", F.lit("tfidf")))
@@ -167,7 +167,7 @@ def tune_min_df(spark: SparkSession, root: str, min_dfs: list[int] | None = None
     ex = _examples(spark, root, "tune_min_df")
     variants = F.array(*[F.lit(m) for m in min_dfs])
     train = ex.where(F.col("fold") == "train").select(F.lit(0).alias("part"), "label", "text")
-    test = ex.where(F.col("fold") == "test").select(F.explode(variants).alias("variant"), "key", "label", "text")
+    test = ex.where(F.col("fold") == "test").select(variants.alias("variants"), "key", "label", "text")
     settings = _variant_table(spark, [(m, m) for m in min_dfs], "variant int, min_df int")
     scored, sizes = dictionary_variants(train, _trains_on(spark, [(m, 0) for m in min_dfs]), test, settings)
     m = _metrics(scored, ["variant"]).join(sizes, "variant")
@@ -183,7 +183,7 @@ def tune_num_features(spark: SparkSession, root: str, widths: list[int] | None =
     ex = _examples(spark, root, "tune_num_features")
     variants = F.array(*[F.lit(w) for w in widths])
     train = ex.where(F.col("fold") == "train").select(F.lit(0).alias("part"), "label", "text")
-    test = ex.where(F.col("fold") == "test").select(F.explode(variants).alias("variant"), "key", "label", "text")
+    test = ex.where(F.col("fold") == "test").select(variants.alias("variants"), "key", "label", "text")
     settings = _variant_table(spark, [(w, w) for w in widths], "variant int, num_features long")
     scored, sizes = tfidf_variants(train, _trains_on(spark, [(w, 0) for w in widths]), test, settings)
     m = _metrics(scored, ["variant"]).join(sizes, "variant")
@@ -202,7 +202,7 @@ def learning_curve(spark: SparkSession, root: str, train_pcts: list[int] | None
     part = F.array_min(F.filter(variants, lambda p: F.col("bucket") < p))
     train = ex.select(part.alias("part"), "label", "text").where(F.col("part").isNotNull())
     up_to = _trains_on(spark, [(p, part) for p in train_pcts for part in train_pcts if part <= p])
-    test = ex.where(F.col("bucket") >= 70).select(F.explode(variants).alias("variant"), "key", "label", "text")
+    test = ex.where(F.col("bucket") >= 70).select(variants.alias("variants"), "key", "label", "text")
     n_train = train.groupBy("part").count().join(F.broadcast(up_to), "part").groupBy("variant").agg(
         F.sum("count").alias("n_train")
     )
