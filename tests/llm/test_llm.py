@@ -228,6 +228,14 @@ def test_every_edited_copy_that_aligns_is_found(spark):
     assert len(expected) > 700 and {(r.doc_id, r.item_id) for r in found} == expected
 
 
+def test_benchmark_search_without_documents_or_items_finds_nothing(spark):
+    docs = documents(spark, ODD_TEXTS)
+    benchmark = spark.createDataFrame([(0, ODD_TEXTS[6])], "item_id long, text string")
+    assert decontamination.find_items(docs.limit(0), benchmark).count() == 0
+    assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
+    assert decontamination.find_items(docs, benchmark).count() == 2
+
+
 def plain_alignment(item: list[str], text: list[str]) -> float:
     """Smith-Waterman over the whole text, cell by cell, as a share of the item's score against itself."""
     row, best = [0] * (len(text) + 1), 0
