@@ -14,26 +14,14 @@ The formulas are those of :mod:`textsift.operators.naive_bayes`.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from textsift.functions import text as TX
-from textsift.functions.hashing import TERM_SEED, murmur3_batch
+from textsift.functions.hashing import murmur3_terms
 from textsift.operators.util import occurrences_and_presence
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def signed_term_hashes(tokens: pd.Series) -> pd.Series:
-    """Signed MurmurHash3 x86-32 (seed 42) of every token, in order."""
-    lengths = tokens.map(lambda a: 0 if a is None else len(a)).to_numpy()
-    flat = [t.encode("utf-8") for a in tokens if a is not None for t in a]
-    hashed = murmur3_batch(flat, TERM_SEED)
-    out = np.split(hashed, np.cumsum(lengths)[:-1]) if len(lengths) else []
-    return pd.Series([list(x) for x in out], index=tokens.index, dtype=object)
-
-
 def _score_cols(ham: Column, spam: Column) -> list[Column]:
     return [
         ham.alias("ham_score"),
@@ -133,7 +121,7 @@ def tfidf_variants(
     _check_variants_have_both_classes(doc_stats)
     # Terms of a document may share a bucket, so document counts are taken per width.
     uses = trains_on.join(widths, "variant")
-    hashed = train.select("part", "label", signed_term_hashes(TX.tokenize("text")).alias("_h")).join(
+    hashed = train.select("part", "label", murmur3_terms(TX.tokenize("text")).alias("_h")).join(
         F.broadcast(uses.select("part", "num_features").distinct()), "part"
     )
     buckets = F.transform("_h", lambda h: F.pmod(h, F.col("num_features")))
@@ -169,7 +157,7 @@ def tfidf_variants(
         (F.col("idf") * (F.log(F.col("s0") + alpha) - F.col("d0"))).alias("_w0"),
         (F.col("idf") * (F.log(F.col("s1") + alpha) - F.col("d1"))).alias("_w1"),
     )
-    hashes = test.select("variants", "key", "label", signed_term_hashes(TX.tokenize("text")).alias("_h"))
+    hashes = test.select("variants", "key", "label", murmur3_terms(TX.tokenize("text")).alias("_h"))
     test_h = hashes.select(F.explode("variants").alias("variant"), "key", "label", "_h").join(widths, "variant")
     test_b = test_h.select(
         "variant",
