@@ -66,6 +66,18 @@ def test_logistic_model_is_the_minimum_of_its_loss(spark):
         assert found[k].prediction == int(found[k].p_spam > 0.5)
 
 
+def test_logistic_regression_moves_only_buckets_in_use(spark):
+    docs = made_up_mail(3, 100)
+    model = train_logistic(spark.createDataFrame(docs, "label long, text string"), run_folder(spark, "in-use"))
+    assert model.pipeline.stages[-1].numFeatures == len({j for _, text in docs for j in P.buckets(text)})
+
+
+def test_logistic_model_of_texts_without_terms_is_its_intercept(spark):
+    docs = spark.createDataFrame([(1, ""), (0, ""), (0, None), (0, "!")], "label long, text string")
+    model = train_logistic(docs, run_folder(spark, "no-terms"))
+    assert [r.p_spam for r in model.score(docs, ["label"]).collect()] == pytest.approx([0.25] * 4, rel=0.01)
+
+
 def test_logistic_model_needs_both_classes(spark):
     with pytest.raises(ValueError, match="both classes"):
         train_logistic(spark.createDataFrame([(1, "a")], "label long, text string"), run_folder(spark, "one-class"))

@@ -3,9 +3,10 @@
 Features are those of the TF-IDF model (same text preparation, term hash and IDF). The
 model is the minimum of the mean logistic loss plus ``penalty`` / 2 times the sum of
 squared weights, with a free intercept. MLlib finds it by L-BFGS: every step is one pass
-over the sparse training vectors, summed in a tree, and moves at most ``num_features``
-numbers however large the corpus is. Features are not standardized, so the penalty
-acts on the weights as stated and a bucket that no training message fills weighs 0.
+over the sparse training vectors, summed in a tree. Features are not standardized, so the
+penalty acts on the weights as stated. A bucket whose value never varies in training, as
+one that no message fills, weighs 0 at the minimum: a selector leaves these out, so that a
+step moves one number for each bucket in use instead of ``num_features``.
 
 The saved folder is a ``PipelineModel``, which prepares raw text by itself, with the
 text and label settings beside it.
@@ -17,6 +18,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +61,20 @@ def train_logistic(docs: DataFrame, path: str, penalty: float = PENALTY, num_fea
     if not classes.ham or not classes.spam:
         raise ValueError(f"training needs documents of both classes, got {classes.ham} ham and {classes.spam} spam")
     features = tfidf_pipeline(num_features=num_features).getStages()[:-1]
+    in_use = VarianceThresholdSelector(featuresCol="features", outputCol="in_use", varianceThreshold=0.0)
+    train = docs.select(F.col("label").cast("double").alias("label"), "text")
+    stages = Pipeline(stages=[*features, in_use]).fit(train).stages
+    if not stages[-1].selectedFeatures:  # a regression needs features, even if all are 0
+        stages = stages[:-1]
     regression = LogisticRegression(
-        regParam=penalty, elasticNetParam=0.0, standardization=False, tol=_TOLERANCE, maxIter=_MAX_STEPS
+        featuresCol=stages[-1].getOutputCol(),
+        regParam=penalty,
+        elasticNetParam=0.0,
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=_MAX_STEPS,
     )
-    train = docs.select(F.col("label").cast("double").alias("label"), "text")
-    pipeline = Pipeline(stages=[*features, regression]).fit(train)
+    pipeline = PipelineModel([*stages, regression.fit(PipelineModel(stages).transform(train))])
     pipeline.write().overwrite().save(f"{path}/pipeline")
     settings = TextSettings()
     write_settings(
