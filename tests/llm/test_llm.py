@@ -344,9 +344,26 @@ def test_text_statistics():
 
 
 def test_language_model_probabilities_sum_to_one():
-    grams = np.unique(np.random.default_rng(0).integers(0, 64**4, 5000))
-    p = np.exp(perplexity_rules.kneser_ney(grams, np.arange(len(grams)) % 9 + 1).log_probabilities().astype(np.float64))
-    assert np.allclose(p.reshape(-1, 64).sum(axis=1), 1, atol=1e-3)
+    draw = np.random.default_rng(0)
+    grams = np.unique(np.concatenate([draw.integers(0, 256**4, 5000), draw.integers(0, 6, (5000, 4)) @ 256 ** np.arange(4)]))
+    model = perplexity_rules.kneser_ney(grams, np.arange(len(grams)) % 9 + 1)
+    contexts = np.unique(np.concatenate([grams // 256, grams // 256 + 1, draw.integers(0, 256**3, 5000)]))
+    p = np.exp(model.log_probabilities((contexts[:, None] * 256 + np.arange(256)).ravel()))
+    assert np.allclose(p.reshape(-1, 256).sum(axis=1), 1, atol=1e-3)
+
+
+def test_quality_tells_letters_of_every_script_apart(spark):
+    """Made-up Greek, Han and Cyrillic prose stays; the same letters in random order go."""
+    scripts = {"el": "αεινρ", "zh": "一丄丈丌丐", "ru": "адимр"}
+    texts, langs = [], []
+    for lang, letters in scripts.items():
+        words = ["".join(letters[(k + j) % 5] for j in range(n)) for k in range(5) for n in range(4, 12)]
+        texts += [" ".join(random.Random(k).choices(words, k=80)) for k in range(40)]
+        draw = random.Random(0)
+        texts.append(" ".join("".join(draw.choices(letters, k=6)) for _ in range(80)))
+        langs += [lang] * 41
+    kept = {r.doc_id: r.kept for r in perplexity_rules.judge_quality(documents(spark, texts, langs)).collect()}
+    assert sorted(k for k in kept if not kept[k]) == [40, 81, 122]
 
 
 def test_quality_rejects_random_marks_and_keeps_prose(spark):

@@ -1,9 +1,11 @@
 """Quality rules: text statistics and bands of n-gram perplexity per language.
 
-Spark counts the corpus's character 4-grams over an alphabet of 64 symbols. A
-modified Kneser-Ney model made from the counts is kept as one sorted array of
-n-gram keys per order with their values, at most 2**24 keys whatever the size of
-the corpus. Each document gets its perplexity per letter under the model, so
+Spark counts the 4-grams of the texts' UTF-8 bytes, which tell apart the characters
+of every script. A modified Kneser-Ney model made from the counts is kept as one
+sorted array of n-gram keys per order with their values, where n-grams are found by
+binary search. It holds all n-grams of the corpus; so few bytes follow each other in
+written text that their number levels off as the corpus grows. Each document gets its
+perplexity per letter under the model, so
 that marks between the words raise it however regular they are. For every
 language the median logarithm and its median absolute deviation set a lower and
 an upper bound; documents outside are rejected: shouting, symbols between words
@@ -25,11 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsift.llm.language_id import letters
 from textsift.llm.tables import read, stored
 from textsift.llm.worker import kept_by_worker
 
 ORDER = 4
-BITS = 6
+BITS = 8
 SYMBOLS = 1 << BITS
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -41,67 +44,48 @@ _MARKS = b"#*$%&|<>"
 _CHUNK = 500
 
 
-def _alphabet() -> np.ndarray:
-    """Symbol of every code point up to U+FFFF; those above count as U+FFFF.
-
-    0 starts a text, 1 is a blank, 2 a digit; the letters a-z and A-Z have their
-    own symbols; punctuation has four, other small letters four, the rest one.
-    """
-    symbols = np.full(0x10000, 63, np.uint8)
-    for c in range(0x10000):
-        if (char := chr(c)).isspace():
-            symbols[c] = 1
-        elif char.isdigit():
-            symbols[c] = 2
-        elif "a" <= char <= "z":
-            symbols[c] = 3 + c - ord("a")
-        elif "A" <= char <= "Z":
-            symbols[c] = 29 + c - ord("A")
-        elif char in ".,;:'\"?-()":
-            symbols[c] = 55 if char in ".,;:" else 56
-        elif c < 128:
-            symbols[c] = 57 if char == "!" else 58
-        elif char.islower() or char.isalpha() and not char.isupper():
-            symbols[c] = 59 + c % 4
-    return symbols
-
-
-_IS_LETTER = np.isin(np.arange(SYMBOLS), [*range(3, 55), *range(59, 63)])
-
-
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the 4-grams that end at each character, and the texts' ends."""
-    start = "\x00" * (ORDER - 1)
-    codes = np.frombuffer((start + start.join(texts)).encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = kept_by_worker("symbols", _alphabet)[np.minimum(codes, 0xFFFF)].astype(np.uint32)
-    lengths = np.array([len(t) for t in texts], np.int64)
+    """Keys of the 4-grams that end at each byte, and the texts' ends."""
+    encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
+    start = bytes(ORDER - 1)
+    symbols = np.frombuffer(start + start.join(encoded), np.uint8).astype(np.uint32)
+    lengths = np.array([len(t) for t in encoded], np.int64)
     begins = np.cumsum(lengths + len(start)) - lengths
-    padding = (begins[:, None] - np.arange(1, ORDER)).ravel()
-    symbols[padding] = 0
     keys = np.zeros(len(symbols) - len(start), np.uint32)
     for k in range(ORDER):
         keys = keys << np.uint32(BITS) | symbols[k : k + len(keys)]
     inside = np.ones(len(symbols), bool)
-    inside[padding] = False
+    inside[(begins[:, None] - np.arange(1, ORDER)).ravel()] = False
     return keys[inside[len(start) :]], np.cumsum(lengths)
 
 
+def _letter_counts(texts: list[str]) -> np.ndarray:
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    before = np.concatenate([[0], np.cumsum(kept_by_worker("letters", letters)[codes])])
+    return np.diff(before[np.cumsum([len(t) for t in texts])], prepend=0)
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
-    """How often each character 4-gram occurs in all texts: gram, n."""
+    """How often each 4-gram of bytes occurs in all texts: gram, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, _CHUNK):
                 grams, n = np.unique(_grams(batch.column(0).slice(at, _CHUNK).to_pylist())[0], return_counts=True)
-                total[grams] += n
-        grams = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(total[grams])], names=["gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], names=["gram", "n"])
 
     texts = docs.select(F.col("text").cast("string")).dropna()
     return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, otherwise: float) -> np.ndarray:
+    """The values of ``wanted`` in a table with sorted keys."""
+    if not len(keys):
+        return np.full(len(wanted), otherwise)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], otherwise)
+
+
 @dataclass
 class KneserNey:
     """Per order, from 1: sorted n-gram keys, what they add to the shorter n-gram's share, and
@@ -112,18 +96,14 @@ class KneserNey:
     contexts: list[np.ndarray]
     backoff: list[np.ndarray]
 
-    def log_probabilities(self) -> np.ndarray:
-        """ln P(last symbol | the ones before) for each possible 4-gram key."""
-        p = np.full(SYMBOLS, 1 / SYMBOLS)
-        for order, (keys, added, contexts, backoff) in enumerate(
-            zip(self.keys, self.added, self.contexts, self.backoff, strict=True)
-        ):
-            weight = np.ones(SYMBOLS**order, np.float32)
-            weight[contexts] = backoff
-            shorter = p.astype(np.float32).reshape(1, -1) if order else p.astype(np.float32)
-            p = (weight.reshape(SYMBOLS, -1, 1) * shorter.reshape(1, -1, SYMBOLS)).ravel() if order else weight * shorter
-            p[keys] += added
-        return np.log(p, out=p)
+    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """ln P(last symbol | the ones before) for each 4-gram key, seen in training or not."""
+        p = np.full(len(grams), 1 / SYMBOLS)
+        tables = zip(self.keys, self.added, self.contexts, self.backoff, strict=True)
+        for order, (keys, added, contexts, backoff) in enumerate(tables, 1):
+            gram = grams.astype(np.int64) % SYMBOLS**order
+            p = p * _looked_up(gram // SYMBOLS, contexts, backoff, 1.0) + _looked_up(gram, keys, added, 0.0)
+        return np.log(p)
 
 
 def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> KneserNey:
@@ -184,16 +164,14 @@ def measure(docs: DataFrame, model: KneserNey) -> DataFrame:
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_p = None
         for batch in batches:
-            log_p = shared.value.log_probabilities() if log_p is None else log_p
             for at in range(0, batch.num_rows, _CHUNK):
                 rows = batch.slice(at, _CHUNK)
                 texts = [t or "" for t in rows.column("text").to_pylist()]
                 grams, ends = _grams(texts)
-                sums = np.concatenate([[0], np.cumsum(log_p[grams], dtype=np.float64)])[ends]
-                letters = np.concatenate([[0], np.cumsum(_IS_LETTER[grams % SYMBOLS])])[ends]
-                loss = -np.diff(sums, prepend=0) / np.maximum(np.diff(letters, prepend=0), 1)
+                distinct, which = np.unique(grams, return_inverse=True)
+                sums = np.concatenate([[0], np.cumsum(shared.value.log_probabilities(distinct)[which])])[ends]
+                loss = -np.diff(sums, prepend=0) / np.maximum(_letter_counts(texts), 1)
                 columns = list(zip(*map(text_statistics, texts), strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("lang")]
@@ -226,8 +204,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     words lie in repeated 3-word windows; ``kept`` also asks for a perplexity
     within the language's band.
     """
-    counts = count_grams(docs).toPandas().sort_values("gram")
-    model = kneser_ney(counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
+    counts = count_grams(docs).toArrow().sort_by("gram")
+    model = kneser_ney(counts["gram"].to_numpy(), counts["n"].to_numpy())
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     measured = measure(docs, model).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeated)
     measured = stored(measured, "perplexity")
