@@ -478,3 +478,13 @@ def test_mix_meets_the_targets_of_small_sources(spark):
     slots = mix.groupBy("slot").agg(F.sum("words").alias("words")).collect()
     assert max(r.words for r in slots) == source_mix.BLOCK_WORDS
     assert sum(r.words < source_mix.BLOCK_WORDS for r in slots) <= 5
+
+
+def test_language_stage_hands_each_text_over_once(spark, monkeypatch):
+    handed = []
+    predict = corpus_pipeline.predict_language
+    monkeypatch.setattr(corpus_pipeline, "predict_language", lambda rows, filters: handed.append(rows) or predict(rows, filters))
+    docs = documents(spark, [prose(k, 60, "abcde") for k in range(20)], ["en"] * 20)
+    assert sorted(corpus_pipeline.identify_language(spark, docs, "").collect()) == sorted(docs.collect())
+    assert len(handed[0].columns) == len(docs.columns)
+    assert not any(kind.startswith("struct") for _, kind in handed[0].dtypes)
